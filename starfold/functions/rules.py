@@ -224,11 +224,9 @@ def expiry_text(c: str | Column) -> Column:
 def time_of_day(c: str | Column) -> Column:
     """``H:m:s`` with hour 0-23 and minute, second 0-59 as zero-padded ``HH:mm:ss``; else NULL."""
     c = col(c)
-    h = F.regexp_extract(c, TIME_TEXT, 1).try_cast("int")
-    m = F.regexp_extract(c, TIME_TEXT, 2).try_cast("int")
-    s = F.regexp_extract(c, TIME_TEXT, 3).try_cast("int")
-    ok = c.rlike(TIME_TEXT) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(ok, F.format_string("%02d:%02d:%02d", h, m, s))
+    parts = F.split(F.when(c.rlike(TIME_TEXT), c), ":")
+    h, m, s = (parts.getItem(i).try_cast("int") for i in range(3))
+    return F.when((h <= 23) & (m <= 59) & (s <= 59), F.format_string("%02d:%02d:%02d", h, m, s))
 
 
 def availability_flag(c: str | Column) -> Column:

@@ -61,25 +61,25 @@ def top_localities(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def top_sales_months(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The six calendar months with the highest revenue, all years pooled."""
     s = star_from_feeds(spark, feeds_dir)
-    return reports.top_sales_months(s.orders, s.products, s.date_times)
+    return reports.top_sales_months(s)
 
 
 def sales_by_channel(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Order lines and units through the web shop against all other stores."""
     s = star_from_feeds(spark, feeds_dir)
-    return reports.sales_by_channel(s.orders, s.stores, s.products)
+    return reports.sales_by_channel(s)
 
 
 def sales_share_by_store_type(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Revenue per store type and its percentage of the total."""
     s = star_from_feeds(spark, feeds_dir)
-    return reports.sales_share_by_store_type(s.orders, s.stores, s.products)
+    return reports.sales_share_by_store_type(s)
 
 
 def top_year_months(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The ten highest-revenue (year, month) pairs."""
     s = star_from_feeds(spark, feeds_dir)
-    return reports.top_year_months(s.orders, s.products, s.date_times)
+    return reports.top_year_months(s)
 
 
 def staff_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def staff_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def country_sales_by_store_type(spark: SparkSession, feeds_dir: str, country: str = "DE") -> DataFrame:
     """Revenue per store type within one country (default DE), lowest first."""
     s = star_from_feeds(spark, feeds_dir)
-    return reports.country_sales_by_store_type(s.orders, s.stores, s.products, country)
+    return reports.country_sales_by_store_type(s, country)
 
 
 def sales_velocity(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -101,4 +101,4 @@ def sales_velocity(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def best_month_per_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The highest-revenue month within each year."""
     s = star_from_feeds(spark, feeds_dir)
-    return reports.best_month_per_year(s.orders, s.products, s.date_times)
+    return reports.best_month_per_year(s)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.functions import rules as R
-from starfold.operators.joins import small_side
 from starfold.plans.sales import money, priced_by, rollup, with_dimension
+from starfold.plans.star import Star
 
 
 def stores_by_country(stores: DataFrame) -> DataFrame:
@@ -28,29 +28,28 @@ def top_localities(stores: DataFrame, k: int = 7) -> DataFrame:
             .limit(k))
 
 
-def _sales_by_date_columns(orders: DataFrame, products: DataFrame, date_times: DataFrame,
-                           columns: list[str]) -> DataFrame:
-    per_sale = priced_by(orders, products, ["date_uuid"])
-    return rollup(with_dimension(per_sale, date_times, "date_uuid", columns), columns)
+def sales_by_date_columns(star: Star, columns: list[str]) -> DataFrame:
+    """Unrounded lines, units and revenue per value of sale-time ``columns``."""
+    per_sale = priced_by(star, ["date_uuid"])
+    return rollup(with_dimension(per_sale, star, "dim_date_times", "date_uuid", columns), columns)
 
 
-def top_sales_months(orders: DataFrame, products: DataFrame, date_times: DataFrame, k: int = 6) -> DataFrame:
+def top_sales_months(star: Star, k: int = 6) -> DataFrame:
     """The ``k`` calendar months with most revenue, all years pooled."""
-    by_month = _sales_by_date_columns(orders, products, date_times, ["month"])
+    by_month = sales_by_date_columns(star, ["month"])
     return (by_month.orderBy(F.desc_nulls_first("revenue"), F.asc("month")).limit(k)
             .select(money("revenue").alias("total_sales"), "month"))
 
 
-def sales_by_channel(orders: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+def sales_by_channel(star: Star) -> DataFrame:
     """Order lines and units through the web shop against all other stores, fewest lines first.
 
-    The product join only tests that the product exists, so it is a semi-join on distinct codes.
+    The product join only tests that the product exists, so it is a semi-join.
     """
-    codes = small_side(products.select("product_code").distinct())
-    lines = orders.join(codes, "product_code", "left_semi")
+    lines = star.orders.join(star.dim("dim_products", "product_code"), "product_code", "left_semi")
     per_store = lines.groupBy("store_code").agg(F.count(F.lit(1)).alias("order_lines"),
                                                 F.sum("product_quantity").alias("units"))
-    joined = with_dimension(per_store, stores, "store_code", ["store_type"])
+    joined = with_dimension(per_store, star, "dim_store_details", "store_code", ["store_type"])
     return (joined.groupBy(R.sales_channel("store_type").alias("location"))
             .agg(F.sum("order_lines").alias("number_of_sales"),
                  F.sum("units").alias("product_quantity_count"))
@@ -58,18 +57,18 @@ def sales_by_channel(orders: DataFrame, stores: DataFrame, products: DataFrame)
             .select("number_of_sales", "product_quantity_count", "location"))
 
 
-def revenue_by_store_type(orders: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Unrounded revenue and lines per store type (NULL type is a group)."""
-    per_store = priced_by(orders, products, ["store_code"])
-    return rollup(with_dimension(per_store, stores, "store_code", ["store_type"]), ["store_type"])
+def sales_by_store_columns(star: Star, columns: list[str], stores: DataFrame | None = None) -> DataFrame:
+    """Unrounded lines, units and revenue per value of store ``columns`` (NULL is a group)."""
+    per_store = priced_by(star, ["store_code"])
+    return rollup(with_dimension(per_store, star, "dim_store_details", "store_code", columns, stores), columns)
 
 
-def sales_share_by_store_type(orders: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+def sales_share_by_store_type(star: Star) -> DataFrame:
     """Revenue per store type and its percentage of all revenue, largest first.
 
     The share divides unrounded sums; the window over all groups sees one row per store type.
     """
-    by_type = revenue_by_store_type(orders, stores, products)
+    by_type = sales_by_store_columns(star, ["store_type"])
     total = F.sum("revenue").over(Window.partitionBy())
     share = F.try_divide(F.col("revenue") * 100, total)
     return (by_type.select("store_type", "revenue", money(share).alias("percentage_total(%)"))
@@ -77,9 +76,9 @@ def sales_share_by_store_type(orders: DataFrame, stores: DataFrame, products: Da
             .select("store_type", money("revenue").alias("total_sales"), "percentage_total(%)"))
 
 
-def top_year_months(orders: DataFrame, products: DataFrame, date_times: DataFrame, k: int = 10) -> DataFrame:
+def top_year_months(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` (year, month) pairs with most revenue; a year may appear several times."""
-    by_ym = _sales_by_date_columns(orders, products, date_times, ["year", "month"])
+    by_ym = sales_by_date_columns(star, ["year", "month"])
     return (by_ym.orderBy(F.desc_nulls_first("revenue"), F.asc("year"), F.asc("month")).limit(k)
             .select(money("revenue").alias("total_sales"), "year", "month"))
 
@@ -91,12 +90,10 @@ def staff_by_country(stores: DataFrame) -> DataFrame:
             .select("total_staff_numbers", "country_code"))
 
 
-def country_sales_by_store_type(orders: DataFrame, stores: DataFrame, products: DataFrame,
-                                country: str = "DE") -> DataFrame:
+def country_sales_by_store_type(star: Star, country: str = "DE") -> DataFrame:
     """Revenue per store type among the stores of one country, lowest first."""
-    local = stores.where(F.col("country_code") == country)
-    per_store = priced_by(orders, products, ["store_code"])
-    by_type = rollup(with_dimension(per_store, local, "store_code", ["store_type"]), ["store_type"])
+    local = star.stores.where(F.col("country_code") == country)
+    by_type = sales_by_store_columns(star, ["store_type"], local)
     return (by_type.orderBy(F.asc_nulls_last("revenue"), F.asc_nulls_last("store_type"))
             .select(money("revenue").alias("total_sales"), "store_type",
                     F.lit(country).alias("country_code")))
@@ -148,14 +145,9 @@ def sales_velocity(date_times: DataFrame, k: int = 5) -> DataFrame:
             .select("year", format_gap("mean_ms").alias("time_difference")))
 
 
-def year_month_revenue(orders: DataFrame, products: DataFrame, date_times: DataFrame) -> DataFrame:
-    """Unrounded revenue per (year, month) text pair."""
-    return _sales_by_date_columns(orders, products, date_times, ["year", "month"])
-
-
-def best_month_per_year(orders: DataFrame, products: DataFrame, date_times: DataFrame) -> DataFrame:
+def best_month_per_year(star: Star) -> DataFrame:
     """The month with most revenue in each year (ties to the smaller month), years ascending."""
-    by_ym = year_month_revenue(orders, products, date_times)
+    by_ym = sales_by_date_columns(star, ["year", "month"])
     month_num = F.col("month").try_cast("decimal(38,0)")
     rank = F.row_number().over(Window.partitionBy("year").orderBy(
         F.desc_nulls_last("revenue"), F.asc(month_num), F.asc("month")))

@@ -4,10 +4,10 @@ Revenue is catalogue price times quantity, summed as exact decimals (NULL terms
 half away from zero only at the end. A fact line joins every product row with its code, as an inner
 join does.
 
-Plan shape: the fact joins the products (broadcast behind a size check), then a partial aggregate
-collapses the lines to one row per key (store, sale, customer, card) before the shuffle, so a key that
-holds a large share of all lines (the web shop) costs no more than any other. The reports then join
-that keyed result to the dimension and aggregate again to their own grain.
+Plan shape: the fact joins the products (broadcast when the catalogue is proven small), then a
+partial aggregate collapses the lines to one row per key (store, sale, customer, card) before the
+shuffle, so a key that holds a large share of all lines (the web shop) costs no more than any other.
+Reports then join that keyed result to the dimension and aggregate again to their own grain.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfold.operators.joins import has_at_most, join_dimension
-from starfold.session import broadcast_row_limit
+from starfold.plans.star import Star
 
 MONEY = "decimal(38,2)"
 
@@ -29,22 +28,25 @@ def money(c: str | Column) -> Column:
     return F.round(c, 2).cast(MONEY)
 
 
-def priced_by(orders: DataFrame, products: DataFrame, keys: Sequence[str],
-              product_columns: Sequence[str] = ()) -> DataFrame:
+def priced_by(star: Star, keys: Sequence[str], product_columns: Sequence[str] = (),
+              orders: DataFrame | None = None) -> DataFrame:
     """Fact lines aggregated to ``keys`` (+ ``product_columns`` of the product row), with
-    ``order_lines``, ``units`` (NULL when every quantity is NULL) and unrounded ``revenue``."""
+    ``order_lines``, ``units`` (NULL when every quantity is NULL) and unrounded ``revenue``.
+
+    ``orders`` replaces the star's fact, for reports over a filtered or streamed set of lines.
+    """
     keys = list(keys)
-    prods = products.select("product_code", "product_price", *product_columns)
-    lines = orders.select(*dict.fromkeys([*keys, "product_code", "product_quantity"]))
-    limit = broadcast_row_limit(orders.sparkSession)
-    if has_at_most(prods, limit):
-        priced = lines.join(F.broadcast(prods), "product_code")
+    facts = star.orders if orders is None else orders
+    lines = facts.select(*dict.fromkeys([*keys, "product_code", "product_quantity"]))
+    prods = star.dim("dim_products", "product_code", "product_price", *product_columns)
+    if star.is_small("dim_products"):
+        priced = lines.join(prods, "product_code")
         return priced.groupBy(*keys, *product_columns).agg(
             F.count(F.lit(1)).alias("order_lines"),
             F.sum("product_quantity").alias("units"),
             F.sum(F.col("product_price") * F.col("product_quantity")).alias("revenue"))
     # A large catalogue: collapse the lines to (keys, product) first, so the join shuffles one row per
-    # pair instead of one per line; adaptive execution splits any product that is still skewed.
+    # pair instead of one per line; adaptive execution splits a product that is still skewed.
     grain = list(dict.fromkeys([*keys, "product_code"]))
     per_product = lines.groupBy(*grain).agg(F.count(F.lit(1)).alias("n"), F.sum("product_quantity").alias("q"))
     priced = per_product.join(prods, "product_code")
@@ -63,6 +65,15 @@ def rollup(df: DataFrame, keys: Sequence[str | Column], extra: Sequence[Column]
         *extra)
 
 
-def with_dimension(keyed: DataFrame, dim: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Join keyed sales to the dimension rows with the same key (every matching row)."""
-    return join_dimension(keyed, dim.select(key, *[c for c in columns if c != key]), key)
+def with_dimension(keyed: DataFrame, star: Star, name: str, key: str, columns: Sequence[str],
+                   dim: DataFrame | None = None) -> DataFrame:
+    """Join keyed sales to every row of dimension ``name`` with the same key.
+
+    ``dim`` replaces the star's dimension (for example a filtered one); it is broadcast only when the
+    star's dimension is proven small, since filtering never adds rows.
+    """
+    cols = [key, *[c for c in columns if c != key]]
+    if dim is None:
+        return keyed.join(star.dim(name, *cols), key)
+    side = dim.select(*cols)
+    return keyed.join(F.broadcast(side) if star.is_small(name) else side, key)

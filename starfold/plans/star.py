@@ -1,18 +1,30 @@
-"""The star schema as lazily cleaned DataFrames over a folder of raw feeds."""
+"""The star schema as lazily cleaned DataFrames, plus the broadcast decisions for its joins."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starfold.operators import cleaning
+from starfold.operators.joins import has_at_most
+from starfold.session import broadcast_row_limit
 from starfold.sources.feeds import read_feed
 
+# Only these dimensions may be broadcast. Users, cards and sale times grow with the fact (one
+# sale-time row per sale), so they always take a shuffle join; adaptive execution may still switch
+# one to a broadcast at run time when its measured size is small.
+BROADCASTABLE = ("dim_products", "dim_store_details")
 
-@dataclass(frozen=True)
+
+@dataclass
 class Star:
-    """The six star tables. Nothing is computed until an action runs on a report built from them."""
+    """The six star tables. Nothing is computed until an action runs on a report built from them.
+
+    ``bounds`` maps a dimension to a DataFrame with at least as many rows (its raw feed: a cleaner
+    never adds rows). Probing the bound instead of the cleaned table costs only a metadata count.
+    """
 
     users: DataFrame
     cards: DataFrame
@@ -20,6 +32,8 @@ class Star:
     products: DataFrame
     date_times: DataFrame
     orders: DataFrame
+    bounds: dict[str, DataFrame] = field(default_factory=dict)
+    _small: dict[str, bool] = field(default_factory=dict, repr=False)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -31,16 +45,35 @@ class Star:
             "orders_table": self.orders,
         }
 
+    def is_small(self, name: str) -> bool:
+        """True when dimension ``name`` may be broadcast: it is broadcastable and its size is proven."""
+        if name not in BROADCASTABLE:
+            return False
+        if name not in self._small:
+            probe = self.bounds.get(name, self.tables()[name])
+            self._small[name] = has_at_most(probe, broadcast_row_limit(probe.sparkSession))
+        return self._small[name]
+
+    def dim(self, name: str, *columns: str) -> DataFrame:
+        """Dimension ``name`` projected to ``columns`` for a join, marked for broadcast when proven small."""
+        df = self.tables()[name]
+        if columns:
+            df = df.select(*columns)
+        return F.broadcast(df) if self.is_small(name) else df
+
 
 def star_from_feeds(spark: SparkSession, feeds_dir: str) -> Star:
     """Clean every raw feed of ``feeds_dir`` into its star table."""
+    raw = {name: read_feed(spark, feeds_dir, name) for name in
+           ("legacy_users", "card_details", "store_responses", "product_rows", "date_details", "orders_table")}
     return Star(
-        users=cleaning.clean_users(read_feed(spark, feeds_dir, "legacy_users")),
-        cards=cleaning.clean_cards(read_feed(spark, feeds_dir, "card_details")),
-        stores=cleaning.clean_stores(read_feed(spark, feeds_dir, "store_responses")),
-        products=cleaning.clean_products(read_feed(spark, feeds_dir, "product_rows")),
-        date_times=cleaning.clean_sale_times(read_feed(spark, feeds_dir, "date_details")),
-        orders=cleaning.clean_orders(read_feed(spark, feeds_dir, "orders_table")),
+        users=cleaning.clean_users(raw["legacy_users"]),
+        cards=cleaning.clean_cards(raw["card_details"]),
+        stores=cleaning.clean_stores(raw["store_responses"]),
+        products=cleaning.clean_products(raw["product_rows"]),
+        date_times=cleaning.clean_sale_times(raw["date_details"]),
+        orders=cleaning.clean_orders(raw["orders_table"]),
+        bounds={"dim_products": raw["product_rows"].select(), "dim_store_details": raw["store_responses"].select()},
     )
 
 
