@@ -42,7 +42,8 @@ NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # [count x] amount[unit], then ignorable trailing spaces and dots.
 WEIGHT_TEXT = r"^(?:([0-9]+(?:\.[0-9]+)?)\s*x\s*)?([0-9]+(?:\.[0-9]*)?|\.[0-9]+)(kg|g|ml)?[\s.]*\z"
-TIME_TEXT = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+# H:m:s with hour 0-23 and minute, second 0-59, each one or two digits.
+TIME_OF_DAY = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])\z"
 EXPIRY_TEXT = r"^(0[1-9]|1[0-2])/([0-9]{2})\z"
 
 
@@ -224,9 +225,7 @@ def expiry_text(c: str | Column) -> Column:
 def time_of_day(c: str | Column) -> Column:
     """``H:m:s`` with hour 0-23 and minute, second 0-59 as zero-padded ``HH:mm:ss``; else NULL."""
     c = col(c)
-    parts = F.split(F.when(c.rlike(TIME_TEXT), c), ":")
-    h, m, s = (parts.getItem(i).try_cast("int") for i in range(3))
-    return F.when((h <= 23) & (m <= 59) & (s <= 59), F.format_string("%02d:%02d:%02d", h, m, s))
+    return F.when(c.rlike(TIME_OF_DAY), F.regexp_replace(c, "(?<![0-9])([0-9])(?![0-9])", "0$1"))
 
 
 def availability_flag(c: str | Column) -> Column:
