@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.operators import cleaning
-from starfold.plans import reports
+from starfold.plans import pipeline, quality, reports
 from starfold.plans.star import star_from_feeds
+from starfold.schemas import RAW_SCHEMAS, STAR_SOURCES
 from starfold.sources.feeds import read_feed
 
 
@@ -102,3 +103,74 @@ def best_month_per_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The highest-revenue month within each year."""
     s = star_from_feeds(spark, feeds_dir)
     return reports.best_month_per_year(s)
+
+
+# Checks, accounting and publication.
+
+def _raw_feeds(spark: SparkSession, feeds_dir: str) -> dict[str, DataFrame]:
+    return {name: read_feed(spark, feeds_dir, name) for name in RAW_SCHEMAS}
+
+
+def _loads(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {feed: pipeline.CLEANERS[table](raw[feed]) for table, feed in STAR_SOURCES.items()}
+
+
+def conform_star(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Width, uuid, integer range, primary-key and foreign-key violations of the cleaned star."""
+    return pipeline.conform_star(star_from_feeds(spark, feeds_dir), read_feed(spark, feeds_dir, "orders_table"))
+
+
+def feed_row_accounting(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rows read, kept and dropped for each raw feed by its load."""
+    raw = _raw_feeds(spark, feeds_dir)
+    return quality.feed_row_accounting(raw, _loads(raw))
+
+
+def duplicate_feed_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Repeated rows in each raw feed, ignoring source row numbers."""
+    return quality.duplicate_feed_rows(_raw_feeds(spark, feeds_dir))
+
+
+def rejected_order_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Order lines the fact load drops, with the reasons."""
+    return quality.rejected_order_lines(read_feed(spark, feeds_dir, "orders_table"))
+
+
+def unfetched_store_ids(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store ids that never returned a successful response."""
+    return quality.unfetched_store_ids(read_feed(spark, feeds_dir, "store_responses"))
+
+
+def card_page_inventory(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Data rows and repeated header rows per extracted document page."""
+    return quality.card_page_inventory(read_feed(spark, feeds_dir, "card_details"))
+
+
+def phone_number_compat(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """User phone numbers as kept text beside their integer form."""
+    return quality.phone_number_compat(load_dim_users(spark, feeds_dir))
+
+
+def weight_normalization_compat(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Product weights by the corrected rule beside the original rule, row by row."""
+    return quality.weight_normalization_compat(read_feed(spark, feeds_dir, "product_rows"))
+
+
+def next_sale_gap(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """For every sale, the next sale overall and the gap to it."""
+    return quality.next_sale_gap(load_dim_date_times(spark, feeds_dir))
+
+
+def busiest_sale_days(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten calendar dates with the most sales."""
+    return quality.busiest_sale_days(load_dim_date_times(spark, feeds_dir))
+
+
+def ingest_catalog(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Route the catalog's user and order tables through their cleaners into the warehouse."""
+    return pipeline.ingest_catalog(spark, feeds_dir, pipeline.warehouse_root(spark) + "/ingest")
+
+
+def run_full_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Extract, clean, check and publish the whole star into the warehouse."""
+    return pipeline.run_full_load(spark, feeds_dir, pipeline.warehouse_root(spark))

@@ -22,6 +22,15 @@ def _date(c: str) -> str:
     return f"CASE WHEN {c} = trim({c}) THEN coalesce({tries}) END"
 
 
+def weight_kg_sql(c: str) -> str:
+    """Weight text to kg: ``[count x] amount[unit]``, exact in decimal, then double."""
+    return (f"CASE WHEN regexp_matches({c}, {_WEIGHT}) THEN "
+            f"(CAST(coalesce(nullif(regexp_extract({c}, {_WEIGHT}, 1), ''), '1') AS DECIMAL(12,4)) "
+            f"* CAST(regexp_extract({c}, {_WEIGHT}, 2) AS DECIMAL(12,4)) "
+            f"* CASE WHEN regexp_extract({c}, {_WEIGHT}, 3) IN ('g', 'ml') THEN 0.001::DECIMAL(4,3) "
+            f"ELSE 1::DECIMAL(4,3) END)::DOUBLE END")
+
+
 def _number(c: str, dtype: str) -> str:
     corrected = (f"CASE {c} WHEN '30e' THEN '30' WHEN '80R' THEN '80' WHEN 'A97' THEN '97' "
                  f"WHEN '3n9' THEN '39' WHEN 'J78' THEN '78' WHEN 'N/A' THEN NULL ELSE {c} END")
@@ -114,12 +123,7 @@ FROM (
     CASE WHEN regexp_matches(replace(product_price, '£', ''), {_PLAIN_DECIMAL})
       THEN TRY_CAST(round(TRY_CAST(replace(product_price, '£', '') AS DECIMAL(38,10)), 2) AS DECIMAL(12,2))
       END AS product_price,
-    CASE WHEN regexp_matches(weight, {_WEIGHT}) THEN
-      (CAST(coalesce(nullif(regexp_extract(weight, {_WEIGHT}, 1), ''), '1') AS DECIMAL(12,4))
-       * CAST(regexp_extract(weight, {_WEIGHT}, 2) AS DECIMAL(12,4))
-       * CASE WHEN regexp_extract(weight, {_WEIGHT}, 3) IN ('g', 'ml') THEN 0.001::DECIMAL(4,3)
-              ELSE 1::DECIMAL(4,3) END)::DOUBLE
-    END AS weight,
+    {weight_kg_sql('weight')} AS weight,
     CASE WHEN category IN ('toys-and-games', 'sports-and-leisure', 'pets', 'homeware', 'health-and-beauty',
                            'food-and-drink', 'diy') THEN category END AS category,
     CASE WHEN regexp_matches("EAN", '^[0-9]+\\z') THEN "EAN" END AS EAN,

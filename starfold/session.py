@@ -6,7 +6,6 @@ tests; on a cluster, pass the same settings through ``spark-submit --conf``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -68,9 +67,5 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint root for tables a job writes for itself."""
-    root = checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, name)
-    return path
+    """A folder under the shared checkpoint root for tables a job writes for itself."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
