@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.operators import cleaning
-from starfold.plans import pipeline, quality, reports
+from starfold.plans import analytics, pipeline, quality, reports
 from starfold.plans.star import star_from_feeds
 from starfold.schemas import RAW_SCHEMAS, STAR_SOURCES
 from starfold.sources.feeds import read_feed
@@ -174,3 +174,140 @@ def ingest_catalog(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def run_full_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Extract, clean, check and publish the whole star into the warehouse."""
     return pipeline.run_full_load(spark, feeds_dir, pipeline.warehouse_root(spark))
+
+
+# Extended analytics: each cleans the feeds into a star and runs one report over it.
+
+def revenue_by_store(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Order lines, units and revenue per store row."""
+    return analytics.revenue_by_store(star_from_feeds(spark, feeds_dir))
+
+
+def revenue_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lines, units, revenue and share of revenue per category, largest first."""
+    return analytics.revenue_by_category(star_from_feeds(spark, feeds_dir))
+
+
+def revenue_by_weight_class(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lines, units, revenue and shipped kg per weight class."""
+    return analytics.revenue_by_weight_class(star_from_feeds(spark, feeds_dir))
+
+
+def revenue_by_country_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lines and revenue per store country and sale year."""
+    return analytics.revenue_by_country_year(star_from_feeds(spark, feeds_dir))
+
+
+def monthly_revenue_running_total(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue per (year, month) and the year-to-date total (one window per year: at most a few months)."""
+    return analytics.monthly_revenue_running_total(star_from_feeds(spark, feeds_dir))
+
+
+def month_over_month_growth(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue per calendar month against the calendar month before it."""
+    return analytics.month_over_month_growth(star_from_feeds(spark, feeds_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ``k`` products with the highest revenue."""
+    return analytics.top_products_by_revenue(star_from_feeds(spark, feeds_dir))
+
+
+def top_products_per_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ``k`` best-selling products of every category, ties kept."""
+    return analytics.top_products_per_category(star_from_feeds(spark, feeds_dir))
+
+
+def store_rank_in_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every store ranked by revenue within its country."""
+    return analytics.store_rank_in_country(star_from_feeds(spark, feeds_dir))
+
+
+def revenue_per_staff(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue per staff member for every staffed store."""
+    return analytics.revenue_per_staff(star_from_feeds(spark, feeds_dir))
+
+
+def sales_by_time_period(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lines, units and revenue per recorded time-of-day period."""
+    return analytics.sales_by_time_period(star_from_feeds(spark, feeds_dir))
+
+
+def sales_by_hour(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lines and revenue per hour of the day."""
+    return analytics.sales_by_hour(star_from_feeds(spark, feeds_dir))
+
+
+def sales_by_weekday(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lines and revenue per weekday of the sale date, 1 = Monday to 7 = Sunday."""
+    return analytics.sales_by_weekday(star_from_feeds(spark, feeds_dir))
+
+
+def customer_spend_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per customer of the fact: lines, units, revenue and first and last purchase."""
+    return analytics.customer_spend_summary(star_from_feeds(spark, feeds_dir))
+
+
+def customer_revenue_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers, lines and revenue per customer country code."""
+    return analytics.customer_revenue_by_country(star_from_feeds(spark, feeds_dir))
+
+
+def card_provider_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Cards used, lines and revenue per card provider, largest first."""
+    return analytics.card_provider_revenue(star_from_feeds(spark, feeds_dir))
+
+
+def removed_product_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales of removed against still-available products, per category."""
+    return analytics.removed_product_sales(star_from_feeds(spark, feeds_dir))
+
+
+def store_opening_cohort_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stores with sales, lines and revenue per store opening year."""
+    return analytics.store_opening_cohort_revenue(star_from_feeds(spark, feeds_dir))
+
+
+def top_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ``k`` customers with the highest revenue."""
+    return analytics.top_customers(star_from_feeds(spark, feeds_dir))
+
+
+def web_vs_offline_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The web shop against all other stores, per sale year."""
+    return analytics.web_vs_offline_by_year(star_from_feeds(spark, feeds_dir))
+
+
+def customer_purchase_gaps(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per customer: purchases and the mean time between consecutive purchases."""
+    return analytics.customer_purchase_gaps(star_from_feeds(spark, feeds_dir))
+
+
+def store_sales_velocity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per store: sales, first and last sale, and the mean time between consecutive sales."""
+    return analytics.store_sales_velocity(star_from_feeds(spark, feeds_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer with scores 1-5 by strict rank share."""
+    return analytics.customer_rfm_scores(star_from_feeds(spark, feeds_dir))
+
+
+def join_cohort_activity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Active customers and lines per join-year cohort and sale year, with each cohort's size."""
+    return analytics.join_cohort_activity(star_from_feeds(spark, feeds_dir))
+
+
+def product_revenue_pareto(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Products by revenue with their rank and cumulative share of all revenue."""
+    return analytics.product_revenue_pareto(star_from_feeds(spark, feeds_dir))
+
+
+def sales_on_expired_cards(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Cards used after the last day of their expiry month: lines and the first such sale date."""
+    return analytics.sales_on_expired_cards(star_from_feeds(spark, feeds_dir))
+
+
+def customer_age_band_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers, lines and revenue per customer age band at the time of purchase."""
+    return analytics.customer_age_band_revenue(star_from_feeds(spark, feeds_dir))
