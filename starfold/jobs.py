@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.operators import cleaning
-from starfold.plans import analytics, pipeline, quality, reports
+from starfold.plans import analytics, estimates, models, pipeline, quality, reports
 from starfold.plans.star import star_from_feeds
 from starfold.schemas import RAW_SCHEMAS, STAR_SOURCES
 from starfold.sources.feeds import read_feed
@@ -311,3 +311,60 @@ def sales_on_expired_cards(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def customer_age_band_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Customers, lines and revenue per customer age band at the time of purchase."""
     return analytics.customer_age_band_revenue(star_from_feeds(spark, feeds_dir))
+
+
+# Estimates, models and clusters.
+
+def approx_distinct_customers_per_store(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated number of distinct customers per store."""
+    return estimates.approx_distinct_customers_per_store(star_from_feeds(spark, feeds_dir))
+
+
+def approx_quantity_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of quantity per store type."""
+    return estimates.approx_quantity_quantiles(star_from_feeds(spark, feeds_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Products that each take at least one percent of all order lines."""
+    return estimates.approx_heavy_hitter_products(star_from_feeds(spark, feeds_dir))
+
+
+def approx_distinct_users_per_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per year and month."""
+    return estimates.approx_distinct_users_per_month(star_from_feeds(spark, feeds_dir))
+
+
+def user_identity_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Users that share an email address or phone number grouped into one identity."""
+    return estimates.user_identity_clusters(load_dim_users(spark, feeds_dir))
+
+
+def price_weight_regression(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per category, the least-squares line of product price on product weight."""
+    return models.price_weight_regression(load_dim_products(spark, feeds_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Next months' revenue per store type from a linear trend over the monthly history."""
+    return models.monthly_revenue_forecast(star_from_feeds(spark, feeds_dir))
+
+
+def store_location_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stores grouped into regional clusters by latitude and longitude."""
+    return models.store_location_clusters(load_dim_store_details(spark, feeds_dir))
+
+
+def customer_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers segmented by recency, frequency and spend."""
+    return models.customer_segments(star_from_feeds(spark, feeds_dir))
+
+
+def store_type_imputation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A predicted store type for stores whose recorded type was rejected."""
+    return models.store_type_imputation(star_from_feeds(spark, feeds_dir))
+
+
+def sales_velocity_reference_order(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales velocity with sales ordered by year, month and day as text, as originally asked."""
+    return reports.sales_velocity_reference_order(load_dim_date_times(spark, feeds_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.functions import rules as R
+from starfold.operators.sequence import with_next
 from starfold.plans.sales import money, priced_by, rollup, with_dimension
 from starfold.plans.star import Star
 
@@ -154,3 +155,44 @@ def best_month_per_year(star: Star) -> DataFrame:
     return (by_ym.withColumn("rank", rank).where(F.col("rank") == 1)
             .orderBy(F.asc(F.col("year").try_cast("decimal(38,0)")), F.asc("year"))
             .select(money("revenue").alias("total_sales"), "year", "month"))
+
+
+def format_gap_reference(mean_s: str) -> F.Column:
+    """The original label: hours without whole days, rounded seconds, and milliseconds that count the
+    seconds again (4.5 s gives ``seconds: 5`` and ``milliseconds: 4500``)."""
+    s = F.col(mean_s)
+    rem = s - (s / 86400).cast("bigint") * 86400
+    hours = (rem / 3600).cast("bigint")
+    minutes = ((rem - hours * 3600) / 60).cast("bigint")
+    secs = rem - hours * 3600 - minutes * 60
+    return F.when(s.isNotNull(), F.format_string(
+        "hours: %d, minutes: %d, seconds: %d, milliseconds: %d",
+        hours, minutes, F.round(secs, 0).cast("bigint"), F.round(secs * 1000, 0).cast("bigint")))
+
+
+def sales_velocity_reference_order(date_times: DataFrame, k: int = 5) -> DataFrame:
+    """The original sales-velocity question, kept for comparison: the next sale is taken in the order of
+    year, month and day compared as text (so 10 sorts before 2) and a sale's gap can be negative.
+
+    The original joins every sale to every other sale with the same instant, which weights an instant
+    held by k sales k times. Here that weighting is computed from per-instant counts, so no pairs are
+    formed. Impossible dates are skipped, and the time of day breaks ties so the order is stable.
+    """
+    sales = sale_instants(date_times)
+    order = ["year", "month", "day", "timestamp", "date_uuid", "time_period"]
+    gaps = with_next(sales, order, ["sale_at"]).withColumn(
+        "gap_s", R.epoch_seconds("next_sale_at") - R.epoch_seconds("sale_at"))
+    per_instant = sales_gap_weights(gaps)
+    mean = (F.col("num") / F.col("den")).cast("double")
+    return (per_instant.groupBy("year").agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
+            .select("year", F.when(F.col("den") > 0, mean).alias("mean_s"))
+            .orderBy(F.desc_nulls_first("mean_s"), F.asc("year")).limit(k)
+            .select("year", format_gap_reference("mean_s").alias("time_difference")))
+
+
+def sales_gap_weights(gaps: DataFrame) -> DataFrame:
+    """Per (year, instant): the sums a self-join on the instant would average, without forming pairs."""
+    per = gaps.groupBy("year", "sale_at").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("gap_s").alias("gap_sum"), F.count("gap_s").alias("with_gap"))
+    return per.select("year", (F.col("k") * F.coalesce("gap_sum", F.lit(0))).alias("num"),
+                      (F.col("k") * F.col("with_gap")).alias("den"))
