@@ -259,3 +259,16 @@ def epoch_seconds(instant: str | Column) -> Column:
     i = col(instant)
     return (F.unix_date(F.to_date(i)).cast("bigint") * 86400
             + F.hour(i) * 3600 + F.minute(i) * 60 + F.second(i))
+
+
+def instant_from_epoch(seconds: str | Column) -> Column:
+    """The timestamp (with zone) ``seconds`` after 1970-01-01 UTC, for event-time windows."""
+    return F.timestamp_seconds(col(seconds))
+
+
+def wall_clock_from_epoch(seconds: str | Column) -> Column:
+    """The timestamp without zone ``seconds`` after 1970-01-01 00:00, independent of the session zone."""
+    s = col(seconds)
+    days = F.floor(s / 86400).cast("int")
+    return (F.date_add(F.lit("1970-01-01").cast("date"), days).cast("timestamp_ntz")
+            + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (s - days * 86400).cast("decimal(18,6)")))

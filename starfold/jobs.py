@@ -6,13 +6,18 @@ needs into star tables and returns its result as a lazy DataFrame; nothing runs
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.operators import cleaning
 from starfold.plans import analytics, estimates, models, pipeline, quality, reports
+from starfold.plans.sales import money
 from starfold.plans.star import star_from_feeds
 from starfold.schemas import RAW_SCHEMAS, STAR_SOURCES
 from starfold.sources.feeds import read_feed
+from starfold.streaming import jobs as streams
+from starfold.streaming.tables import KeyedTable
 
 
 # Loads: one star table each.
@@ -368,3 +373,64 @@ def store_type_imputation(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def sales_velocity_reference_order(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Sales velocity with sales ordered by year, month and day as text, as originally asked."""
     return reports.sales_velocity_reference_order(load_dim_date_times(spark, feeds_dir))
+
+
+# Streams: each runs over the feed files available now, then reads what the stream wrote. Output and
+# checkpoint live under the warehouse, keyed by the feed folder, so running a job again resumes from
+# its checkpoint and adds nothing twice.
+
+def _stream_dirs(spark: SparkSession, name: str, feeds_dir: str) -> tuple[str, str]:
+    key = hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
+    base = f"{pipeline.warehouse_root(spark)}/streams/{name}/{key}"
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_orders_to_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Order lines cleaned as they arrive and appended to the fact, exactly once."""
+    table, checkpoint = _stream_dirs(spark, "orders_to_fact", feeds_dir)
+    streams.orders_to_fact(streams.feed_stream(spark, feeds_dir, "orders_table"), table, checkpoint).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def stream_sale_times_dedup(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sale-time records cleaned as they arrive, each distinct row appended once."""
+    table, checkpoint = _stream_dirs(spark, "sale_times_dedup", feeds_dir)
+    streams.sale_times_dedup(streams.feed_stream(spark, feeds_dir, "date_details"), table, checkpoint).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def stream_store_upserts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The store dimension kept current from each store's latest successful response as they arrive."""
+    table, checkpoint = _stream_dirs(spark, "store_upserts", feeds_dir)
+    held = KeyedTable(table, ["store_id"])
+    streams.store_upserts(streams.feed_stream(spark, feeds_dir, "store_responses"), held, checkpoint).awaitTermination()
+    return streams.stores_from_upserts(held.current(spark))
+
+
+def stream_revenue_by_store_type(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Running order lines and revenue per store type while order lines stream in."""
+    table, checkpoint = _stream_dirs(spark, "revenue_by_store_type", feeds_dir)
+    totals = KeyedTable(table, ["store_type"])
+    star = star_from_feeds(spark, feeds_dir)
+    streams.revenue_by_store_type(streams.feed_stream(spark, feeds_dir, "orders_table"), star, totals,
+                                  checkpoint).awaitTermination()
+    return totals.current(spark).select("store_type", "order_lines", money("revenue").alias("total_sales"))
+
+
+def stream_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Order lines and revenue per sale date while order lines stream in, late lines included."""
+    table, checkpoint = _stream_dirs(spark, "daily_sales", feeds_dir)
+    totals = KeyedTable(table, ["sale_date"])
+    star = star_from_feeds(spark, feeds_dir)
+    streams.daily_sales(streams.feed_stream(spark, feeds_dir, "orders_table"), star, totals,
+                        checkpoint).awaitTermination()
+    return totals.current(spark).select("sale_date", "order_lines", money("revenue").alias("total_sales"))
+
+
+def stream_hourly_sales_watermarked(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Hourly sale counts by event time; lines later than the lateness limit are dropped."""
+    table, checkpoint = _stream_dirs(spark, "hourly_sales_watermarked", feeds_dir)
+    star = star_from_feeds(spark, feeds_dir)
+    streams.hourly_sales_watermarked(streams.feed_stream(spark, feeds_dir, "orders_table"), star, table,
+                                     checkpoint).awaitTermination()
+    return spark.read.parquet(table)
