@@ -26,6 +26,7 @@ from starfold.plans.quality import rejected_order_lines
 from starfold.plans.star import Star, star_from_tables
 from starfold.schemas import RAW_SCHEMAS, STAR_SOURCES
 from starfold.session import scratch_dir
+from starfold.sources import jdbc
 from starfold.sources.catalog import list_base_tables, require_table
 from starfold.sources.feeds import read_feed
 from starfold.sources.sinks import write_table
@@ -85,6 +86,33 @@ def ingest_catalog(spark: SparkSession, feeds_dir: str, target_dir: str) -> Data
     return spark.createDataFrame(rows, "source_table string, target_table string, rows_read bigint, rows_written bigint")
 
 
+def ingest_database(spark: SparkSession, url: str, target_dir: str, properties: dict[str, str] | None = None,
+                    catalog_query: str = jdbc.INFORMATION_SCHEMA_TABLES, partition_column: str = "index",
+                    num_partitions: int = 8) -> DataFrame:
+    """``ingest_catalog`` for a live database: list its base tables over JDBC, read each routed table in
+    parallel ranges of ``partition_column``, clean it and write it under ``target_dir``."""
+    listed = sorted(r.table_name for r in jdbc.list_tables(spark, url, catalog_query, properties).collect())
+    by_lower = {name.lower(): name for name in listed}
+    rows = []
+    for source in sorted(ROUTES):
+        if source not in by_lower:
+            continue
+        raw = jdbc.read_table(spark, url, by_lower[source], properties, partition_column, num_partitions)
+        raw = raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[source].fields])
+        path = f"{target_dir.rstrip('/')}/{ROUTES[source]}"
+        write_table(CLEANERS[ROUTES[source]](raw), path)
+        rows.append((source, ROUTES[source], raw.count(), spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "source_table string, target_table string, rows_read bigint, rows_written bigint")
+
+
+def read_database_table(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None,
+                        catalog_query: str = jdbc.INFORMATION_SCHEMA_TABLES) -> DataFrame:
+    """A table of the source database, which must be in its catalog (compared without case)."""
+    listed = {r.table_name.lower(): r.table_name for r in jdbc.list_tables(spark, url, catalog_query, properties).collect()}
+    require_table(list(listed), name.lower())
+    return jdbc.read_table(spark, url, listed[name.lower()], properties)
+
+
 def conform_star(star: Star, raw_orders: DataFrame | None = None) -> DataFrame:
     """Violations of the star; ``raw_orders`` adds the quantity range check on kept lines."""
     quantities = None
