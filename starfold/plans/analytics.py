@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.functions import rules as R
-from starfold.operators.ranks import count_below, running_totals
+from starfold.operators.ranks import count_below, running_totals, with_overall
 from starfold.plans.reports import sales_by_date_columns, sales_by_store_columns
 from starfold.plans.sales import money, priced_by, rollup, with_dimension
 from starfold.plans.star import Star
@@ -258,10 +258,8 @@ def customer_rfm_scores(star: Star) -> DataFrame:
     by = rollup(joined, ["user_uuid"], [F.max("sale_date").alias("last_date")])
     rfm = by.select("user_uuid", "order_lines", "revenue", "last_date",
                     F.coalesce(F.col("revenue"), F.lit(0)).alias("m_value"))
-    # The latest sale date overall: a one-row aggregate, broadcast to every customer row.
-    latest = rfm.groupBy().agg(F.max("last_date").alias("as_of")).withColumn("_one", F.lit(1))
-    rfm = (rfm.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one").drop("_one")
-           .withColumn("recency_days", F.datediff("as_of", "last_date")))
+    # The latest sale date overall, attached to every customer row.
+    rfm = with_overall(rfm, "last_date", "max", "as_of").withColumn("recency_days", F.datediff("as_of", "last_date"))
     # A larger recency is an earlier last purchase, so "strictly larger recency" counts earlier dates.
     rfm = count_below(rfm, "order_lines", "f_below", "n_users")
     rfm = count_below(rfm, "m_value", "m_below", "_n_m")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.operators.components import components
+from starfold.operators.ranks import with_overall
 from starfold.plans.star import Star
 
 # Relative standard deviation of the per-store distinct-count sketch: a fifth of the tolerated error.
@@ -42,8 +43,7 @@ def approx_quantity_quantiles(star: Star) -> DataFrame:
 def approx_heavy_hitter_products(star: Star, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of all order lines, with their line counts."""
     counts = star.orders.groupBy("product_code").agg(F.count(F.lit(1)).alias("n"))
-    total = star.orders.groupBy().agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1))
-    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    joined = with_overall(counts, "n", "sum", "total")
     exact_share = F.lit(str(share)).cast("decimal(20,10)")
     return (joined.where(F.col("n") >= F.col("total") * exact_share)
             .select("product_code", F.col("n").cast("double").alias("approx_lines")))

@@ -21,19 +21,17 @@ ROW_NUMBER_COLUMNS = {
 }
 
 
-def _one_row(df: DataFrame, feed: str, name: str) -> DataFrame:
-    return df.groupBy().agg(F.count(F.lit(1)).alias(name)).select(F.lit(feed).alias("feed"), name)
-
-
 def feed_row_accounting(raw: dict[str, DataFrame], kept: dict[str, DataFrame]) -> DataFrame:
     """Rows read, kept and dropped per raw feed; ``kept`` maps each feed to its load's output."""
-    parts = []
+    spark = next(iter(raw.values())).sparkSession
+    # One zero row per feed, so an empty feed still gets its row.
+    parts = [spark.createDataFrame([(feed, 0, 0) for feed in raw], "feed string, r int, k int")]
     for feed, df in raw.items():
-        read = _one_row(df.select(), feed, "rows_read")
-        out = _one_row(kept[feed].select(), feed, "rows_kept")
-        parts.append(read.join(out, "feed"))
-    return reduce(DataFrame.unionByName, parts).select(
-        "feed", "rows_read", "rows_kept", (F.col("rows_read") - F.col("rows_kept")).alias("rows_dropped"))
+        parts.append(df.select(F.lit(feed).alias("feed"), F.lit(1).alias("r"), F.lit(0).alias("k")))
+        parts.append(kept[feed].select(F.lit(feed).alias("feed"), F.lit(0).alias("r"), F.lit(1).alias("k")))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("feed").agg(
+        F.sum("r").cast("bigint").alias("rows_read"), F.sum("k").cast("bigint").alias("rows_kept"))
+    return counts.select("feed", "rows_read", "rows_kept", (F.col("rows_read") - F.col("rows_kept")).alias("rows_dropped"))
 
 
 def duplicate_feed_rows(raw: dict[str, DataFrame]) -> DataFrame:
