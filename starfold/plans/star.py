@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,45 +18,61 @@ from starfold.sources.feeds import read_feed
 BROADCASTABLE = ("dim_products", "dim_store_details")
 
 
-@dataclass
 class Star:
-    """The six star tables. Nothing is computed until an action runs on a report built from them.
+    """The six star tables, built on first use. Nothing is computed until an action runs on a report.
 
     ``bounds`` maps a dimension to a DataFrame with at least as many rows (its raw feed: a cleaner
-    never adds rows). Probing the bound instead of the cleaned table costs only a metadata count.
+    never adds rows). A bound is counted without reading any column (Parquet answers from its file
+    footers); a dimension without a bound is probed with ``limit(max + 1).count()``.
     """
 
-    users: DataFrame
-    cards: DataFrame
-    stores: DataFrame
-    products: DataFrame
-    date_times: DataFrame
-    orders: DataFrame
-    bounds: dict[str, DataFrame] = field(default_factory=dict)
-    _small: dict[str, bool] = field(default_factory=dict, repr=False)
+    NAMES = ("dim_users", "dim_card_details", "dim_store_details", "dim_products", "dim_date_times", "orders_table")
+
+    def __init__(self, users=None, cards=None, stores=None, products=None, date_times=None, orders=None,
+                 bounds: dict[str, DataFrame] | None = None,
+                 loaders: dict[str, Callable[[], DataFrame]] | None = None,
+                 bound_loaders: dict[str, Callable[[], DataFrame]] | None = None):
+        given = dict(zip(self.NAMES, (users, cards, stores, products, date_times, orders)))
+        self._tables = {k: v for k, v in given.items() if v is not None}
+        self._loaders = dict(loaders or {})
+        self._bounds = dict(bounds or {})
+        self._bound_loaders = dict(bound_loaders or {})
+        self._small: dict[str, bool] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._loaders[name]()
+        return self._tables[name]
+
+    users = property(lambda self: self.table("dim_users"))
+    cards = property(lambda self: self.table("dim_card_details"))
+    stores = property(lambda self: self.table("dim_store_details"))
+    products = property(lambda self: self.table("dim_products"))
+    date_times = property(lambda self: self.table("dim_date_times"))
+    orders = property(lambda self: self.table("orders_table"))
 
     def tables(self) -> dict[str, DataFrame]:
-        return {
-            "dim_users": self.users,
-            "dim_card_details": self.cards,
-            "dim_store_details": self.stores,
-            "dim_products": self.products,
-            "dim_date_times": self.date_times,
-            "orders_table": self.orders,
-        }
+        return {name: self.table(name) for name in self.NAMES}
 
     def is_small(self, name: str) -> bool:
         """True when dimension ``name`` may be broadcast: it is broadcastable and its size is proven."""
         if name not in BROADCASTABLE:
             return False
         if name not in self._small:
-            probe = self.bounds.get(name, self.tables()[name])
-            self._small[name] = has_at_most(probe, broadcast_row_limit(probe.sparkSession))
+            if name in self._bound_loaders and name not in self._bounds:
+                self._bounds[name] = self._bound_loaders[name]()
+            if name in self._bounds:
+                bound = self._bounds[name]
+                small = bound.select().count() <= broadcast_row_limit(bound.sparkSession)
+            else:
+                dim = self.table(name)
+                small = has_at_most(dim, broadcast_row_limit(dim.sparkSession))
+            self._small[name] = small
         return self._small[name]
 
     def dim(self, name: str, *columns: str) -> DataFrame:
         """Dimension ``name`` projected to ``columns`` for a join, marked for broadcast when proven small."""
-        df = self.tables()[name]
+        df = self.table(name)
         if columns:
             df = df.select(*columns)
         return F.broadcast(df) if self.is_small(name) else df
@@ -64,16 +80,22 @@ class Star:
 
 def star_from_feeds(spark: SparkSession, feeds_dir: str) -> Star:
     """Clean every raw feed of ``feeds_dir`` into its star table."""
-    raw = {name: read_feed(spark, feeds_dir, name) for name in
-           ("legacy_users", "card_details", "store_responses", "product_rows", "date_details", "orders_table")}
+    def load(feed: str, cleaner: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: cleaner(read_feed(spark, feeds_dir, feed))
+
     return Star(
-        users=cleaning.clean_users(raw["legacy_users"]),
-        cards=cleaning.clean_cards(raw["card_details"]),
-        stores=cleaning.clean_stores(raw["store_responses"]),
-        products=cleaning.clean_products(raw["product_rows"]),
-        date_times=cleaning.clean_sale_times(raw["date_details"]),
-        orders=cleaning.clean_orders(raw["orders_table"]),
-        bounds={"dim_products": raw["product_rows"].select(), "dim_store_details": raw["store_responses"].select()},
+        loaders={
+            "dim_users": load("legacy_users", cleaning.clean_users),
+            "dim_card_details": load("card_details", cleaning.clean_cards),
+            "dim_store_details": load("store_responses", cleaning.clean_stores),
+            "dim_products": load("product_rows", cleaning.clean_products),
+            "dim_date_times": load("date_details", cleaning.clean_sale_times),
+            "orders_table": load("orders_table", cleaning.clean_orders),
+        },
+        bound_loaders={
+            "dim_products": lambda: read_feed(spark, feeds_dir, "product_rows"),
+            "dim_store_details": lambda: read_feed(spark, feeds_dir, "store_responses"),
+        },
     )
 
 
@@ -81,8 +103,8 @@ def star_from_tables(spark: SparkSession, star_dir: str) -> Star:
     """A star already written by the full load (one Parquet folder per table)."""
     path = star_dir.rstrip("/")
 
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{path}/{name}")
+    def read(name: str) -> Callable[[], DataFrame]:
+        return lambda: spark.read.parquet(f"{path}/{name}")
 
-    return Star(users=read("dim_users"), cards=read("dim_card_details"), stores=read("dim_store_details"),
-                products=read("dim_products"), date_times=read("dim_date_times"), orders=read("orders_table"))
+    return Star(loaders={name: read(name) for name in Star.NAMES},
+                bound_loaders={name: read(name) for name in BROADCASTABLE})
