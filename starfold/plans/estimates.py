@@ -1,8 +1,8 @@
 """Estimated counts and quantiles, and identity clusters, over the star.
 
-Distinct customers per store use HyperLogLog++ (``approx_count_distinct``) and quantiles use the
-mergeable quantile sketch of ``percentile_approx``; both are partial aggregates, so a hot store merges
-small sketches rather than moving its rows. Distinct customers per month are counted exactly (see
+Distinct customers per store use HyperLogLog++ (``approx_count_distinct``), a partial aggregate, so a
+hot store merges small sketches rather than moving its rows. Quantity quantiles and distinct customers
+per month are computed exactly where that is cheaper than a sketch with the required bound (see
 there). Heavy hitters are counted exactly: the per-product count
 is itself a partial aggregate and only products above the threshold are returned.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.operators.components import components
@@ -20,8 +20,6 @@ from starfold.plans.star import Star
 
 # Relative standard deviation of the per-store distinct-count sketch: a fifth of the tolerated error.
 DISTINCT_RSD_STORE = 0.01
-# Rank accuracy of the quantile sketch: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_per_store(star: Star) -> DataFrame:
@@ -30,14 +28,26 @@ def approx_distinct_customers_per_store(star: Star) -> DataFrame:
         F.approx_count_distinct("user_uuid", DISTINCT_RSD_STORE).cast("double").alias("approx_customers"))
 
 
-def approx_quantity_quantiles(star: Star) -> DataFrame:
-    """Estimated median and 90th percentile of quantity per store type."""
-    lines = star.orders.where(F.col("product_quantity").isNotNull()).select("store_code", "product_quantity")
-    joined = lines.join(star.dim("dim_store_details", "store_code", "store_type"), "store_code")
-    q = F.percentile_approx("product_quantity", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (joined.groupBy("store_type").agg(q.alias("q"))
-            .select("store_type", F.col("q")[0].cast("bigint").alias("median_quantity"),
-                    F.col("q")[1].cast("bigint").alias("p90_quantity")))
+def approx_quantity_quantiles(star: Star, probabilities: tuple[float, float] = (0.5, 0.9)) -> DataFrame:
+    """Median and 90th percentile of quantity per store type, computed exactly.
+
+    Quantities are smallints, so a store type has at most 65,536 distinct values: the lines are counted
+    per (store, quantity) before the store join, and each store type's quantiles come from cumulative
+    counts over its distinct quantities. The answer is the smallest quantity whose cumulative count
+    reaches ``ceil(p * n)``.
+    """
+    counts = (star.orders.where(F.col("product_quantity").isNotNull())
+              .groupBy("store_code", "product_quantity").agg(F.count(F.lit(1)).alias("c")))
+    typed = (counts.join(star.dim("dim_store_details", "store_code", "store_type"), "store_code")
+             .groupBy("store_type", "product_quantity").agg(F.sum("c").alias("c")))
+    by_type = Window.partitionBy("store_type")
+    ranked = typed.select("store_type", "product_quantity",
+                          F.sum("c").over(by_type.orderBy("product_quantity")
+                                          .rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+                          F.sum("c").over(by_type).alias("n"))
+    picks = [F.min(F.when(F.col("cum") >= F.ceil(F.col("n") * p), F.col("product_quantity"))) for p in probabilities]
+    return ranked.groupBy("store_type").agg(picks[0].cast("bigint").alias("median_quantity"),
+                                            picks[1].cast("bigint").alias("p90_quantity"))
 
 
 def approx_heavy_hitter_products(star: Star, share: float = 0.01) -> DataFrame:

@@ -26,3 +26,15 @@ SELECT category, COUNT(*) AS n,
   CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
 FROM obs GROUP BY category
 """
+
+APPROX_QUANTITY_QUANTILES_SQL = f"""
+WITH {STAR_CTES},
+c AS (SELECT s.store_type, f.product_quantity AS q, COUNT(*) AS c
+      FROM fact f JOIN dim_store_details s ON s.store_code = f.store_code
+      WHERE f.product_quantity IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT store_type, q, SUM(c) OVER (PARTITION BY store_type ORDER BY q) AS cum,
+             SUM(c) OVER (PARTITION BY store_type) AS n FROM c)
+SELECT store_type, MIN(q) FILTER (WHERE cum >= ceil(n * 0.5))::BIGINT AS median_quantity,
+       MIN(q) FILTER (WHERE cum >= ceil(n * 0.9))::BIGINT AS p90_quantity
+FROM r GROUP BY store_type
+"""

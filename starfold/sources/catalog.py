@@ -1,4 +1,5 @@
-"""The catalog of a folder of extracts: its base tables are the ``<name>.parquet`` entries.
+"""The catalog of a folder of extracts: its base tables are the ``<name>.parquet`` entries, each a
+single file or a folder of part files.
 
 The listing reads only file metadata (the binary-file source skips file contents when the content
 column is not selected). A database source lists its catalog with ``starfold.sources.jdbc.list_tables``.
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 def list_base_tables(spark: SparkSession, folder: str) -> DataFrame:
     """One row per base table of ``folder``: ``table_name`` and ``location``."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "false")
-             .load(f"{folder.rstrip('/')}/*.parquet").select("path"))
-    name = F.regexp_extract("path", r"([^/]+)\.parquet$", 1)
-    return files.select(name.alias("table_name"), F.col("path").alias("location")).distinct()
+    files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.parquet").select("path")
+    # The first path segment named <table>.parquet, whether it is the file or the folder of its parts.
+    name = F.regexp_extract("path", r"/([^/]+)\.parquet(/.*)?$", 1)
+    location = F.regexp_extract("path", r"^(.*?/[^/]+\.parquet)(/.*)?$", 1)
+    return files.select(name.alias("table_name"), location.alias("location")).distinct()
 
 
 def require_table(tables: list[str], name: str) -> None:

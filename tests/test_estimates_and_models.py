@@ -20,7 +20,8 @@ FOLDERS = ["sf0.01", "odd"]
     (jobs.approx_heavy_hitter_products, E.APPROX_HEAVY_HITTER_PRODUCTS_SQL),
     (jobs.approx_distinct_users_per_month, E.APPROX_DISTINCT_USERS_PER_MONTH_SQL),
     (jobs.price_weight_regression, E.PRICE_WEIGHT_REGRESSION_SQL),
-], ids=["heavy_hitters", "distinct_users_per_month", "regression"])
+    (jobs.approx_quantity_quantiles, E.APPROX_QUANTITY_QUANTILES_SQL),
+], ids=["heavy_hitters", "distinct_users_per_month", "regression", "quantiles"])
 def test_exact_estimates_match_sql(spark, data_root, folder, job, sql):
     path = f"{data_root}/{folder}"
     assert_same_rows(spark_rows(job(spark, path)), duck_rows(duck(path), sql), tol=1e-7)
