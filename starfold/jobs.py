@@ -434,3 +434,15 @@ def stream_hourly_sales_watermarked(spark: SparkSession, feeds_dir: str) -> Data
     streams.hourly_sales_watermarked(streams.feed_stream(spark, feeds_dir, "orders_table"), star, table,
                                      checkpoint).awaitTermination()
     return spark.read.parquet(table)
+
+
+# Feed monitoring.
+
+def order_arrival_lateness(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How late order lines arrive relative to the latest sale already seen, by lateness band."""
+    return quality.order_arrival_lateness(read_feed(spark, feeds_dir, "orders_table"), load_dim_date_times(spark, feeds_dir))
+
+
+def store_fetch_attempts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per store id: attempts, failures and the wait until the first successful response."""
+    return quality.store_fetch_attempts(read_feed(spark, feeds_dir, "store_responses"))

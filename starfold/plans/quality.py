@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from starfold.functions import rules as R
 from starfold.operators.cleaning import CARD_COLUMNS, is_card_header, order_key_checks
+from starfold.operators.ranks import prior_max, with_overall
 from starfold.operators.sequence import with_next
 from starfold.plans.reports import sale_instants
+from starfold.plans.sales import money
 
 # Source row numbers that do not belong to a row's content.
 ROW_NUMBER_COLUMNS = {
@@ -110,3 +112,46 @@ def busiest_sale_days(date_times: DataFrame, k: int = 10) -> DataFrame:
             .groupBy("sale_date").agg(F.count(F.lit(1)).alias("sales"))
             .orderBy(F.desc("sales"), F.asc("sale_date")).limit(k))
 
+
+
+# Lateness bands of arriving order lines, in seconds behind the latest sale already seen: (upper bound, label).
+LATENESS_BANDS = ((0, "on_time"), (3_600, "up_to_1h"), (86_400, "up_to_1d"), (604_800, "up_to_7d"),
+                  (2_592_000, "up_to_30d"))
+LATEST_BAND = "over_30d"
+
+
+def order_arrival_lateness(raw_orders: DataFrame, date_times: DataFrame) -> DataFrame:
+    """How far behind the latest earlier-arriving sale each kept order line arrives, by band.
+
+    Arrival order is the source row number ``level_0``. A line's lateness is the latest sale instant of
+    all lines that arrived before it minus its own instant (0 when it is not behind). The bands show
+    which lateness limit a streaming consumer needs to keep a given share of lines.
+    """
+    checks = order_key_checks()
+    keep = reduce(lambda a, b: a & b, checks.values())
+    lines = raw_orders.where(keep).select("level_0", F.lower("date_uuid").alias("date_uuid"))
+    timed = lines.join(sale_instants(date_times).select("date_uuid", "sale_at"), "date_uuid")
+    timed = timed.withColumn("t", R.epoch_seconds("sale_at"))
+    behind = prior_max(timed, [F.col("level_0").asc(), F.col("t").asc()], "t", "latest_before")
+    lateness = F.greatest(F.coalesce(F.col("latest_before") - F.col("t"), F.lit(0)), F.lit(0))
+    band = None
+    for upper, label in LATENESS_BANDS:
+        band = F.when(lateness <= upper, label) if band is None else band.when(lateness <= upper, label)
+    banded = behind.select(band.otherwise(LATEST_BAND).alias("band"), lateness.alias("lateness"))
+    by_band = banded.groupBy("band").agg(F.count(F.lit(1)).alias("lines"), F.max("lateness").alias("max_lateness_seconds"))
+    with_total = with_overall(by_band, "lines", "sum", "_all")
+    return with_total.select("band", "lines", money(F.col("lines") * 100 / F.col("_all")).alias("share_pct"),
+                             F.col("max_lateness_seconds").cast("bigint").alias("max_lateness_seconds"))
+
+
+def store_fetch_attempts(responses: DataFrame) -> DataFrame:
+    """Per store id: attempts, failed attempts, first attempt, first success, the wait between them and
+    the status of the latest attempt."""
+    ok = F.col("status") == 200
+    per = responses.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count(F.when(~ok, 1)).alias("failed_attempts"),
+        F.min("fetched_at").alias("first_attempt_at"), F.min(F.when(ok, F.col("fetched_at"))).alias("first_success_at"),
+        F.max_by("status", "fetched_at").alias("last_status"))
+    wait = R.epoch_seconds("first_success_at") - R.epoch_seconds("first_attempt_at")
+    return per.select("store_id", "attempts", "failed_attempts", "first_attempt_at", "first_success_at",
+                      wait.cast("bigint").alias("seconds_to_success"), "last_status")

@@ -158,3 +158,35 @@ counts AS (
 )
 SELECT table_name, rows, NOT EXISTS (SELECT 1 FROM v) AS published FROM counts
 """
+
+_SALE_AT_D = ("try_strptime(d.year || '-' || d.month || '-' || d.day || ' ' || d.\"timestamp\", "
+              "'%Y-%m-%d %H:%M:%S')")
+
+ORDER_ARRIVAL_LATENESS_SQL = f"""
+WITH {STAR_CTES},
+lines AS (
+  SELECT o.level_0, epoch({_SALE_AT_D}) AS t
+  FROM orders_table o JOIN dim_date_times d ON d.date_uuid = lower(o.date_uuid)
+  WHERE {_KEPT_LINE.replace('date_uuid', 'o.date_uuid').replace('user_uuid', 'o.user_uuid')
+         .replace('store_code', 'o.store_code').replace('product_code', 'o.product_code')
+         .replace('card_number', 'o.card_number')} AND {_SALE_AT_D} IS NOT NULL),
+late AS (
+  SELECT greatest(coalesce(MAX(t) OVER (ORDER BY level_0, t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - t, 0), 0)
+    AS lateness FROM lines),
+banded AS (
+  SELECT CASE WHEN lateness <= 0 THEN 'on_time' WHEN lateness <= 3600 THEN 'up_to_1h'
+              WHEN lateness <= 86400 THEN 'up_to_1d' WHEN lateness <= 604800 THEN 'up_to_7d'
+              WHEN lateness <= 2592000 THEN 'up_to_30d' ELSE 'over_30d' END AS band, lateness FROM late)
+SELECT band, COUNT(*) AS lines, ROUND(COUNT(*) * 100.0 / SUM(COUNT(*)) OVER (), 2)::DECIMAL(38,2) AS share_pct,
+  MAX(lateness)::BIGINT AS max_lateness_seconds
+FROM banded GROUP BY band
+"""
+
+STORE_FETCH_ATTEMPTS_SQL = """
+SELECT store_id, COUNT(*) AS attempts, COUNT(*) FILTER (WHERE status <> 200) AS failed_attempts,
+  MIN(fetched_at) AS first_attempt_at, MIN(fetched_at) FILTER (WHERE status = 200) AS first_success_at,
+  CAST(epoch(MIN(fetched_at) FILTER (WHERE status = 200)) AS BIGINT) - CAST(epoch(MIN(fetched_at)) AS BIGINT)
+    AS seconds_to_success,
+  arg_max(status, fetched_at) AS last_status
+FROM store_responses GROUP BY store_id
+"""

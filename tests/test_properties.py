@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from starfold import jobs
 from starfold.operators import cleaning
-from starfold.operators.ranks import count_below, running_totals
+from starfold.operators.ranks import count_below, prior_max, running_totals, with_overall
 from starfold.operators.sequence import with_next
 from starfold.schemas import RAW_SCHEMAS
 
@@ -104,3 +104,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, job):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_prior_max_and_overall_equal_brute_force(spark, partitions):
+    rng = random.Random(10 + partitions)
+    rows = [(i, rng.randint(0, 100)) for i in range(120)]
+    df = spark.createDataFrame(rows, "pos int, v int")
+    got = {r.pos: r.prior_max for r in prior_max(df, [F.col("pos").asc()], "v", partitions=partitions).collect()}
+    best = None
+    for pos, v in rows:
+        assert got[pos] == best
+        best = v if best is None else max(best, v)
+    overall = with_overall(df, "v", "max", "m", partitions=partitions).collect()
+    assert {r.m for r in overall} == {max(v for _, v in rows)}

@@ -18,6 +18,8 @@ UNORDERED = [
     (jobs.next_sale_gap, Q.NEXT_SALE_GAP_SQL),
     (jobs.ingest_catalog, Q.INGEST_CATALOG_SQL),
     (jobs.run_full_load, Q.RUN_FULL_LOAD_SQL),
+    (jobs.order_arrival_lateness, Q.ORDER_ARRIVAL_LATENESS_SQL),
+    (jobs.store_fetch_attempts, Q.STORE_FETCH_ATTEMPTS_SQL),
 ]
 ORDERED = [(jobs.busiest_sale_days, Q.BUSIEST_SALE_DAYS_SQL)]
 
