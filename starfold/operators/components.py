@@ -3,9 +3,9 @@
 Users are never paired with each other: each user links to its key values, and labels flow through the
 keys. A key shared by many users (a junk address held by a third of all rows) is one group in a partial
 aggregate, not a quadratic set of pairs. Each round propagates the smallest label through the keys and
-then jumps labels one step further (``label := label(label)``), which shortens long chains. Lineage is
-cut with a reliable checkpoint in ``spark.checkpoint.dir`` every round, so a lost executor recomputes
-at most one round.
+then jumps labels one step further (``label := label(label)``), which shortens long chains. Each
+round's labels are a reliable checkpoint in ``spark.checkpoint.dir``, so lineage never grows and a lost
+executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -20,16 +20,23 @@ def components(links: DataFrame, node: str = "node", key: str = "key", max_round
     """``(node, component)`` for every node of ``links`` (rows of ``node`` and a non-NULL ``key``; nodes
     without any key may appear with a NULL key). ``component`` is the smallest node of its component."""
     checkpoint_dir(links.sparkSession)
-    edges = links.where(F.col(key).isNotNull()).select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
-    labels = links.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
+    edges = (links.where(F.col(key).isNotNull()).select(F.col(node).alias("n"), F.col(key).alias("k"))
+             .distinct().checkpoint())
+    # Start from the smallest node sharing any key, which settles most components in the first round.
+    first = edges.join(edges.groupBy("k").agg(F.min("n").alias("kl")), "k").groupBy("n").agg(F.min("kl").alias("kl"))
+    nodes = links.select(F.col(node).alias("n")).distinct()
+    labels = (nodes.join(first, "n", "left")
+              .select("n", F.least(F.col("n"), F.coalesce("kl", "n")).alias("label")).checkpoint())
     for _ in range(max_rounds):
         key_min = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         via_keys = edges.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("kl"))
+        # Cached, because the jump joins the stepped labels with themselves.
         stepped = (labels.join(via_keys, "n", "left")
-                   .select("n", F.least("label", F.coalesce("kl", "label")).alias("label")))
+                   .select("n", F.least("label", F.coalesce("kl", "label")).alias("label")).persist())
         parent = stepped.select(F.col("n").alias("label"), F.col("label").alias("pl"))
         jumped = (stepped.join(parent, "label", "left")
-                  .select("n", F.least("label", F.coalesce("pl", "label")).alias("label"))).checkpoint()
+                  .select("n", F.least("label", F.coalesce("pl", "label")).alias("label")).checkpoint())
+        stepped.unpersist()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old"))
         labels = jumped
         if changed.limit(1).count() == 0:
