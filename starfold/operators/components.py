@@ -1,10 +1,13 @@
 """Connected components of users linked through shared keys (emails, phone numbers).
 
-Users are never paired with each other: each user links to its key values, and labels flow through the
-keys. A key shared by many users (a junk address held by a third of all rows) is one group in a partial
-aggregate, not a quadratic set of pairs. Each round propagates the smallest label through the keys and
-then jumps labels one step further (``label := label(label)``), which shortens long chains. Each
-round's labels are a reliable checkpoint in ``spark.checkpoint.dir``, so lineage never grows and a lost
+Users are never paired with each other inside a key: each key contributes star edges from its members
+to its smallest member, so a key shared by a third of all users adds one edge per member, not a
+quadratic set of pairs. The components of that edge set are found by alternating the large-star and
+small-star operations (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components
+in MapReduce and Beyond", 2014), which converges in O(log^2 n) rounds whatever the length of the
+chains. Every operation is a partial aggregate (minimum neighbour per node) and a join back to the
+edges; a node with a huge degree is a skewed join partition that adaptive execution splits. Each
+round's edges are a reliable checkpoint in ``spark.checkpoint.dir``, so lineage never grows and a lost
 executor recomputes at most one round.
 """
 
@@ -16,31 +19,47 @@ from pyspark.sql import functions as F
 from starfold.session import checkpoint_dir
 
 
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once, as (larger, smaller); no self loops."""
+    return (edges.where(F.col("a") != F.col("b"))
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
+def large_star(edges: DataFrame) -> DataFrame:
+    """Connect every neighbour larger than a node to the smallest of the node and its neighbours."""
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return _oriented(both.join(smallest, "u").where(F.col("v") > F.col("u"))
+                     .select(F.col("v").alias("a"), F.col("m").alias("b")))
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
+    moved = down.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return _oriented(moved.unionByName(smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))))
+
+
 def components(links: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 64) -> DataFrame:
-    """``(node, component)`` for every node of ``links`` (rows of ``node`` and a non-NULL ``key``; nodes
-    without any key may appear with a NULL key). ``component`` is the smallest node of its component."""
+    """``(node, component)`` for every node of ``links`` (rows of ``node`` and a ``key``; a NULL key links
+    nothing). ``component`` is the smallest node of its connected component."""
     checkpoint_dir(links.sparkSession)
-    edges = (links.where(F.col(key).isNotNull()).select(F.col(node).alias("n"), F.col(key).alias("k"))
-             .distinct().checkpoint())
-    # Start from the smallest node sharing any key, which settles most components in the first round.
-    first = edges.join(edges.groupBy("k").agg(F.min("n").alias("kl")), "k").groupBy("n").agg(F.min("kl").alias("kl"))
-    nodes = links.select(F.col(node).alias("n")).distinct()
-    labels = (nodes.join(first, "n", "left")
-              .select("n", F.least(F.col("n"), F.coalesce("kl", "n")).alias("label")).checkpoint())
+    pairs = links.where(F.col(key).isNotNull()).select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
+    key_min = pairs.groupBy("k").agg(F.min("n").alias("m"))
+    edges = _oriented(pairs.join(key_min, "k").select(F.col("n").alias("a"), F.col("m").alias("b"))).checkpoint()
     for _ in range(max_rounds):
-        key_min = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        via_keys = edges.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("kl"))
-        # Cached, because the jump joins the stepped labels with themselves.
-        stepped = (labels.join(via_keys, "n", "left")
-                   .select("n", F.least("label", F.coalesce("kl", "label")).alias("label")).persist())
-        parent = stepped.select(F.col("n").alias("label"), F.col("label").alias("pl"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("n", F.least("label", F.coalesce("pl", "label")).alias("label")).checkpoint())
-        stepped.unpersist()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
+        nxt = small_star(large_star(edges)).checkpoint()
+        unchanged = (nxt.join(edges, ["a", "b"], "left_anti").limit(1).count() == 0
+                     and edges.join(nxt, ["a", "b"], "left_anti").limit(1).count() == 0)
+        edges = nxt
+        if unchanged:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    # At convergence every edge joins a node to the smallest node of its component.
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    nodes = links.select(F.col(node).alias("n")).distinct()
+    return (nodes.join(smallest.withColumnRenamed("a", "n"), "n", "left")
+            .select(F.col("n").alias(node), F.least(F.col("n"), F.coalesce("m", "n")).alias("component")))
