@@ -162,3 +162,30 @@ def run_full_load(spark: SparkSession, feeds_dir: str, root: str) -> DataFrame:
     counts = [(t, star.tables()[t].count()) for t in STAR_SOURCES]
     return (spark.createDataFrame(counts, "table_name string, rows bigint")
             .withColumn("published", F.lit(clean)))
+
+
+# Tables bucketed on the key of their largest join: the fact and the sale-time dimension both grow with
+# the number of sales, so bucketing both on date_uuid lets the join and the per-sale aggregate run
+# without shuffling either side.
+BUCKET_KEYS = {"orders_table": "date_uuid", "dim_date_times": "date_uuid"}
+
+
+def publish_to_catalog(star: Star, database: str, location: str, buckets: int) -> None:
+    """Write the star as catalog tables of ``database`` at ``location``, the fact and sale times bucketed
+    (and sorted) on ``date_uuid`` into ``buckets`` buckets."""
+    spark = star.orders.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, df in star.tables().items():
+        writer = df.write.mode("overwrite").option("path", f"{location.rstrip('/')}/{name}")
+        if name in BUCKET_KEYS:
+            writer = writer.bucketBy(buckets, BUCKET_KEYS[name]).sortBy(BUCKET_KEYS[name])
+        writer.format("parquet").saveAsTable(f"{database}.{name}")
+
+
+def star_from_catalog(spark: SparkSession, database: str) -> Star:
+    """The star published by ``publish_to_catalog``; bucketed tables keep their bucketing when read."""
+    def read(name: str):
+        return lambda: spark.table(f"{database}.{name}")
+
+    return Star(loaders={name: read(name) for name in Star.NAMES},
+                bound_loaders={name: read(name) for name in ("dim_products", "dim_store_details")})
