@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.functions import rules as R
-from starfold.operators.ranks import count_below, running_totals, with_overall
+from starfold.operators.ranks import count_below_many, running_totals, with_overall
 from starfold.plans.reports import sales_by_date_columns, sales_by_store_columns
 from starfold.plans.sales import money, priced_by, rollup, with_dimension
 from starfold.plans.star import Star
@@ -261,9 +261,10 @@ def customer_rfm_scores(star: Star) -> DataFrame:
     # The latest sale date overall, attached to every customer row.
     rfm = with_overall(rfm, "last_date", "max", "as_of").withColumn("recency_days", F.datediff("as_of", "last_date"))
     # A larger recency is an earlier last purchase, so "strictly larger recency" counts earlier dates.
-    rfm = count_below(rfm, "order_lines", "f_below", "n_users")
-    rfm = count_below(rfm, "m_value", "m_below", "_n_m")
-    rfm = count_below(rfm, "last_date", "r_below", "_n_r")
+    rfm = count_below_many(rfm.withColumn("last_day", F.unix_date("last_date")), "user_uuid",
+                           ["order_lines", "m_value", "last_day"])
+    rfm = rfm.withColumnsRenamed({"order_lines_below": "f_below", "m_value_below": "m_below",
+                                  "last_day_below": "r_below", "n_rows": "n_users"})
 
     def score(below: str) -> Column:
         return (F.floor(F.col(below) * 5 / F.col("n_users")) + 1).cast("int")

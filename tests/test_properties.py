@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from starfold import jobs
 from starfold.operators import cleaning
-from starfold.operators.ranks import count_below, prior_max, running_totals, with_overall
+from starfold.operators.ranks import count_below, count_below_many, prior_max, running_totals, with_overall
 from starfold.operators.sequence import with_next
 from starfold.schemas import RAW_SCHEMAS
 
@@ -118,3 +118,13 @@ def test_prior_max_and_overall_equal_brute_force(spark, partitions):
         best = v if best is None else max(best, v)
     overall = with_overall(df, "v", "max", "m", partitions=partitions).collect()
     assert {r.m for r in overall} == {max(v for _, v in rows)}
+
+
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_count_below_many_equals_single_metric_counts(spark, partitions):
+    rng = random.Random(20 + partitions)
+    rows = [(f"u{i}", rng.choice([1, 1, 2, 3]), rng.randint(-5, 5) * 1.25) for i in range(90)]
+    df = spark.createDataFrame(rows, "u string, f int, m double")
+    got = {r.u: (r.f_below, r.m_below, r.n_rows) for r in count_below_many(df, "u", ["f", "m"], partitions=partitions).collect()}
+    for u, f, m in rows:
+        assert got[u] == (sum(1 for _, g, _ in rows if g < f), sum(1 for _, _, n in rows if n < m), len(rows))
