@@ -84,3 +84,18 @@ def test_store_report_reads_only_needed_fact_columns(spark, data_root):
     fact_scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "level_0" in line]
     assert not fact_scan, "the fact's row numbers should not be read"
     assert "PushedFilters: [IsNotNull(card_number)" in plan
+
+
+def test_join_dimension_broadcasts_only_a_proven_small_side(spark):
+    facts = spark.range(1000).selectExpr("id % 10 AS k", "id AS v")
+    dim = spark.range(10).selectExpr("id AS k", "id * 2 AS w")
+    from starfold.operators.joins import join_dimension
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert "BroadcastHashJoin" in _formatted(join_dimension(facts, dim, "k", max_rows=10))
+        assert "BroadcastHashJoin" not in _formatted(join_dimension(facts, dim, "k", max_rows=9))
+        assert join_dimension(facts, dim, "k", max_rows=9).count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
