@@ -272,3 +272,10 @@ def wall_clock_from_epoch(seconds: str | Column) -> Column:
     days = F.floor(s / 86400).cast("int")
     return (F.date_add(F.lit("1970-01-01").cast("date"), days).cast("timestamp_ntz")
             + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (s - days * 86400).cast("decimal(18,6)")))
+
+
+def strip_chars_reference(c: str | Column, chars: str = "e", marker: str = "ee") -> Column:
+    """The original continent repair, kept for comparison: when the text contains ``marker``, every
+    character of ``chars`` is trimmed from both ends (so ``eeEurope`` becomes ``Europ``)."""
+    c = col(c)
+    return F.when(c.contains(marker), F.btrim(c, F.lit(chars))).otherwise(c)

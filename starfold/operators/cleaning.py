@@ -20,8 +20,9 @@ def _final(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def clean_users(raw: DataFrame) -> DataFrame:
-    """Legacy user extract to ``dim_users``."""
+def clean_users(raw: DataFrame, compat: bool = False) -> DataFrame:
+    """Legacy user extract to ``dim_users``. ``compat`` keeps phone numbers as the original integer form
+    (leading zeros and a leading ``+`` lost), written as text."""
     required = ["first_name", "last_name", "user_uuid", "date_of_birth", "country", "country_code",
                 "join_date"]
     df = raw.na.drop(subset=required)
@@ -33,7 +34,8 @@ def clean_users(raw: DataFrame) -> DataFrame:
         "email_address": R.valid_email("email_address"),
         "address": R.delete_text("address", "NULL"),
         "country_code": R.valid_country_code("country_code"),
-        "phone_number": R.normalize_phone("phone_number"),
+        "phone_number": (R.phone_as_integer(R.normalize_phone("phone_number")) if compat
+                         else R.normalize_phone("phone_number")),
         "user_uuid": R.uuid_shape("user_uuid"),
         "date_of_birth": R.parse_date("date_of_birth"),
         "join_date": R.parse_date("join_date"),
@@ -77,8 +79,9 @@ def latest_store_bodies(responses: DataFrame) -> DataFrame:
     return ok.groupBy("store_id").agg(F.max_by("body", "fetched_at").alias("body"))
 
 
-def clean_store_records(records: DataFrame) -> DataFrame:
-    """Parsed store records (the body fields as text columns) to ``dim_store_details``."""
+def clean_store_records(records: DataFrame, compat: bool = False) -> DataFrame:
+    """Parsed store records (the body fields as text columns) to ``dim_store_details``. ``compat`` uses
+    the original continent repair, which trims every ``e`` from both ends of a value containing ``ee``."""
     df = records.drop("lat", "index")
     df = df.withColumns({
         "address": R.null_sentinels("address"),
@@ -86,7 +89,7 @@ def clean_store_records(records: DataFrame) -> DataFrame:
         "store_code": R.require_substring("store_code"),
     })
     df = df.where(F.col("store_code").isNotNull())
-    continent = R.strip_prefix("continent", "ee")
+    continent = R.strip_chars_reference("continent") if compat else R.strip_prefix("continent", "ee")
     df = df.withColumns({
         "opening_date": R.parse_date("opening_date"),
         "store_type": R.allow_list("store_type", R.STORE_TYPES),
@@ -105,15 +108,16 @@ def parse_store_bodies(bodies: DataFrame) -> DataFrame:
     return bodies.select(F.from_json("body", STORE_BODY_SCHEMA).alias("r")).select("r.*")
 
 
-def clean_stores(responses: DataFrame) -> DataFrame:
+def clean_stores(responses: DataFrame, compat: bool = False) -> DataFrame:
     """Store API responses to ``dim_store_details``."""
-    return clean_store_records(parse_store_bodies(latest_store_bodies(responses)))
+    return clean_store_records(parse_store_bodies(latest_store_bodies(responses)), compat)
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
-    """Catalogue rows to ``dim_products``, weights in kg with their weight class."""
+def clean_products(raw: DataFrame, compat: bool = False) -> DataFrame:
+    """Catalogue rows to ``dim_products``, weights in kg with their weight class. ``compat`` converts
+    weights by the original rule (``weight_kg_reference``)."""
     df = raw.na.drop(subset=["product_name", "uuid"]).drop("_c0")
-    weight = R.weight_kg("weight")
+    weight = R.weight_kg_reference("weight") if compat else R.weight_kg("weight")
     removed = F.replace(F.col("removed"), F.lit("avaliable"), F.lit("available"))
     df = df.withColumns({
         "weight": weight,
