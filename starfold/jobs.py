@@ -379,29 +379,29 @@ def sales_velocity_reference_order(spark: SparkSession, feeds_dir: str) -> DataF
 # checkpoint live under the warehouse, keyed by the feed folder, so running a job again resumes from
 # its checkpoint and adds nothing twice.
 
-def _stream_dirs(spark: SparkSession, name: str, feeds_dir: str) -> tuple[str, str]:
+def _stream_dirs(spark: SparkSession, name: str, feeds_dir: str, table: str) -> tuple[str, str]:
     key = hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
     base = f"{pipeline.warehouse_root(spark)}/streams/{name}/{key}"
-    return f"{base}/table", f"{base}/checkpoint"
+    return f"{base}/{table}", f"{base}/checkpoint"
 
 
 def stream_orders_to_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Order lines cleaned as they arrive and appended to the fact, exactly once."""
-    table, checkpoint = _stream_dirs(spark, "orders_to_fact", feeds_dir)
+    table, checkpoint = _stream_dirs(spark, "orders_to_fact", feeds_dir, "orders_table")
     streams.orders_to_fact(streams.feed_stream(spark, feeds_dir, "orders_table"), table, checkpoint).awaitTermination()
     return spark.read.parquet(table)
 
 
 def stream_sale_times_dedup(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Sale-time records cleaned as they arrive, each distinct row appended once."""
-    table, checkpoint = _stream_dirs(spark, "sale_times_dedup", feeds_dir)
+    table, checkpoint = _stream_dirs(spark, "sale_times_dedup", feeds_dir, "dim_date_times")
     streams.sale_times_dedup(streams.feed_stream(spark, feeds_dir, "date_details"), table, checkpoint).awaitTermination()
     return spark.read.parquet(table)
 
 
 def stream_store_upserts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The store dimension kept current from each store's latest successful response as they arrive."""
-    table, checkpoint = _stream_dirs(spark, "store_upserts", feeds_dir)
+    table, checkpoint = _stream_dirs(spark, "store_upserts", feeds_dir, "dim_store_details")
     held = KeyedTable(table, ["store_id"])
     streams.store_upserts(streams.feed_stream(spark, feeds_dir, "store_responses"), held, checkpoint).awaitTermination()
     return streams.stores_from_upserts(held.current(spark))
@@ -409,7 +409,7 @@ def stream_store_upserts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def stream_revenue_by_store_type(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Running order lines and revenue per store type while order lines stream in."""
-    table, checkpoint = _stream_dirs(spark, "revenue_by_store_type", feeds_dir)
+    table, checkpoint = _stream_dirs(spark, "revenue_by_store_type", feeds_dir, "revenue_by_store_type")
     totals = KeyedTable(table, ["store_type"])
     star = star_from_feeds(spark, feeds_dir)
     streams.revenue_by_store_type(streams.feed_stream(spark, feeds_dir, "orders_table"), star, totals,
@@ -419,7 +419,7 @@ def stream_revenue_by_store_type(spark: SparkSession, feeds_dir: str) -> DataFra
 
 def stream_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Order lines and revenue per sale date while order lines stream in, late lines included."""
-    table, checkpoint = _stream_dirs(spark, "daily_sales", feeds_dir)
+    table, checkpoint = _stream_dirs(spark, "daily_sales", feeds_dir, "daily_sales")
     totals = KeyedTable(table, ["sale_date"])
     star = star_from_feeds(spark, feeds_dir)
     streams.daily_sales(streams.feed_stream(spark, feeds_dir, "orders_table"), star, totals,
@@ -429,7 +429,7 @@ def stream_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def stream_hourly_sales_watermarked(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Hourly sale counts by event time; lines later than the lateness limit are dropped."""
-    table, checkpoint = _stream_dirs(spark, "hourly_sales_watermarked", feeds_dir)
+    table, checkpoint = _stream_dirs(spark, "hourly_sales_watermarked", feeds_dir, "hourly_sales")
     star = star_from_feeds(spark, feeds_dir)
     streams.hourly_sales_watermarked(streams.feed_stream(spark, feeds_dir, "orders_table"), star, table,
                                      checkpoint).awaitTermination()
