@@ -53,12 +53,15 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def input_fingerprint(spark: SparkSession, feeds_dir: str, feeds: list[str]) -> str:
-    """A short hash of the input files' paths, sizes and modification times (metadata only)."""
+    """A short hash of the input files' paths, sizes and modification times.
+
+    Reads file metadata only, and combines per-file hashes with an order-independent sum in a partial
+    aggregate, so a feed of many files is never listed on the driver."""
     paths = [f"{feeds_dir.rstrip('/')}/{f}.parquet" for f in feeds]
-    listing = (spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
-               .orderBy("path").collect())
-    digest = hashlib.sha256("|".join(f"{r.path}:{r.length}:{r.modificationTime}" for r in listing).encode())
-    return digest.hexdigest()[:16]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    per_file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    row = files.agg(F.sum(per_file).alias("h"), F.count(F.lit(1)).alias("n")).first()
+    return hashlib.sha256(f"{row.h}:{row.n}".encode()).hexdigest()[:16]
 
 
 def read_source_table(spark: SparkSession, feeds_dir: str, name: str, listed: list[str]) -> DataFrame:
