@@ -184,7 +184,7 @@ def weight_kg(c: str | Column) -> Column:
 
 
 def weight_kg_reference(c: str | Column) -> Column:
-    """The original conversion, kept for comparison: delete ``kg``; if ``g``, ``ml`` or ``x`` remains,
+    """The legacy conversion, kept for comparison: delete ``kg``; if ``g``, ``ml`` or ``x`` remains,
     multiply every run of digits as integers (1 when there are none) and divide by 1000; otherwise
     parse the text as a number."""
     text = F.replace(col(c), F.lit("kg"), F.lit(""))
@@ -275,7 +275,7 @@ def wall_clock_from_epoch(seconds: str | Column) -> Column:
 
 
 def strip_chars_reference(c: str | Column, chars: str = "e", marker: str = "ee") -> Column:
-    """The original continent repair, kept for comparison: when the text contains ``marker``, every
+    """The legacy continent repair, kept for comparison: when the text contains ``marker``, every
     character of ``chars`` is trimmed from both ends (so ``eeEurope`` becomes ``Europ``)."""
     c = col(c)
     return F.when(c.contains(marker), F.btrim(c, F.lit(chars))).otherwise(c)

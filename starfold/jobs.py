@@ -157,7 +157,7 @@ def phone_number_compat(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def weight_normalization_compat(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Product weights by the corrected rule beside the original rule, row by row."""
+    """Product weights by the corrected rule beside the legacy rule, row by row."""
     return quality.weight_normalization_compat(read_feed(spark, feeds_dir, "product_rows"))
 
 
@@ -371,7 +371,7 @@ def store_type_imputation(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def sales_velocity_reference_order(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Sales velocity with sales ordered by year, month and day as text, as originally asked."""
+    """Sales velocity with sales ordered by year, month and day as text, as the legacy query asked it."""
     return reports.sales_velocity_reference_order(load_dim_date_times(spark, feeds_dir))
 
 

@@ -21,7 +21,7 @@ def _final(df: DataFrame, table: str) -> DataFrame:
 
 
 def clean_users(raw: DataFrame, compat: bool = False) -> DataFrame:
-    """Legacy user extract to ``dim_users``. ``compat`` keeps phone numbers as the original integer form
+    """Legacy user extract to ``dim_users``. ``compat`` keeps phone numbers in the legacy integer form
     (leading zeros and a leading ``+`` lost), written as text."""
     required = ["first_name", "last_name", "user_uuid", "date_of_birth", "country", "country_code",
                 "join_date"]
@@ -81,7 +81,7 @@ def latest_store_bodies(responses: DataFrame) -> DataFrame:
 
 def clean_store_records(records: DataFrame, compat: bool = False) -> DataFrame:
     """Parsed store records (the body fields as text columns) to ``dim_store_details``. ``compat`` uses
-    the original continent repair, which trims every ``e`` from both ends of a value containing ``ee``."""
+    the legacy continent repair, which trims every ``e`` from both ends of a value containing ``ee``."""
     df = records.drop("lat", "index")
     df = df.withColumns({
         "address": R.null_sentinels("address"),
@@ -115,7 +115,7 @@ def clean_stores(responses: DataFrame, compat: bool = False) -> DataFrame:
 
 def clean_products(raw: DataFrame, compat: bool = False) -> DataFrame:
     """Catalogue rows to ``dim_products``, weights in kg with their weight class. ``compat`` converts
-    weights by the original rule (``weight_kg_reference``)."""
+    weights by the legacy rule (``weight_kg_reference``)."""
     df = raw.na.drop(subset=["product_name", "uuid"]).drop("_c0")
     weight = R.weight_kg_reference("weight") if compat else R.weight_kg("weight")
     removed = F.replace(F.col("removed"), F.lit("avaliable"), F.lit("available"))

@@ -91,7 +91,7 @@ def phone_number_compat(users: DataFrame) -> DataFrame:
 
 
 def weight_normalization_compat(raw_products: DataFrame) -> DataFrame:
-    """Per raw catalogue row: the weight text, kg by the corrected rule and by the original rule."""
+    """Per raw catalogue row: the weight text, kg by the corrected rule and by the legacy rule."""
     return raw_products.select("_c0", "weight", R.weight_kg("weight").alias("weight_kg"),
                                R.weight_kg_reference("weight").alias("weight_kg_reference"))
 

@@ -158,7 +158,7 @@ def best_month_per_year(star: Star) -> DataFrame:
 
 
 def format_gap_reference(mean_s: str) -> F.Column:
-    """The original label: hours without whole days, rounded seconds, and milliseconds that count the
+    """The legacy label: hours without whole days, rounded seconds, and milliseconds that count the
     seconds again (4.5 s gives ``seconds: 5`` and ``milliseconds: 4500``)."""
     s = F.col(mean_s)
     rem = s - (s / 86400).cast("bigint") * 86400
@@ -171,10 +171,10 @@ def format_gap_reference(mean_s: str) -> F.Column:
 
 
 def sales_velocity_reference_order(date_times: DataFrame, k: int = 5) -> DataFrame:
-    """The original sales-velocity question, kept for comparison: the next sale is taken in the order of
+    """The legacy sales-velocity question, kept for comparison: the next sale is taken in the order of
     year, month and day compared as text (so 10 sorts before 2) and a sale's gap can be negative.
 
-    The original joins every sale to every other sale with the same instant, which weights an instant
+    The legacy query joins every sale to every other sale with the same instant, which weights an instant
     held by k sales k times. Here that weighting is computed from per-instant counts, so no pairs are
     formed. Impossible dates are skipped, and the time of day breaks ties so the order is stable.
     """

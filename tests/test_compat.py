@@ -1,4 +1,4 @@
-"""The cleaners' compat mode reproduces the original values where the default corrects them."""
+"""The cleaners' compat mode reproduces the legacy values where the default corrects them."""
 
 import datetime as dt
 import json
@@ -25,9 +25,9 @@ def test_continent_compat(spark):
     raw = spark.createDataFrame([(i, dt.datetime(2023, 3, 1), 200, b) for i, b in enumerate(bodies)],
                                 RAW_SCHEMAS["store_responses"])
     fixed = {r.store_code: r.continent for r in cleaning.clean_stores(raw).collect()}
-    original = {r.store_code: r.continent for r in cleaning.clean_stores(raw, compat=True).collect()}
+    legacy = {r.store_code: r.continent for r in cleaning.clean_stores(raw, compat=True).collect()}
     assert fixed == {"ST-0": "Europe", "ST-1": "America", "ST-2": "Europe"}
-    assert original == {"ST-0": None, "ST-1": "America", "ST-2": "Europe"}
+    assert legacy == {"ST-0": None, "ST-1": "America", "ST-2": "Europe"}
 
 
 def test_weight_compat(spark):
@@ -35,6 +35,6 @@ def test_weight_compat(spark):
              "Removed", f"A-{i}") for i, w in enumerate(["1.5g", "2 x 1kg", "large", "16oz"])]
     raw = spark.createDataFrame(rows, RAW_SCHEMAS["product_rows"])
     fixed = {r.product_code: r.weight for r in cleaning.clean_products(raw).collect()}
-    original = {r.product_code: r.weight for r in cleaning.clean_products(raw, compat=True).collect()}
+    legacy = {r.product_code: r.weight for r in cleaning.clean_products(raw, compat=True).collect()}
     assert fixed == {"A-0": 0.0015, "A-1": 2.0, "A-2": None, "A-3": None}
-    assert original == {"A-0": 0.005, "A-1": 0.002, "A-2": 0.001, "A-3": None}
+    assert legacy == {"A-0": 0.005, "A-1": 0.002, "A-2": 0.001, "A-3": None}

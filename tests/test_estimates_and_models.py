@@ -1,4 +1,4 @@
-"""Estimates within their tolerances, identity clusters against union-find, the original velocity
+"""Estimates within their tolerances, identity clusters against union-find, the legacy velocity
 ordering against a direct simulation, and the store-type model on held-out stores."""
 
 from collections import defaultdict
@@ -112,7 +112,7 @@ def test_identity_clusters_follow_long_chains(spark):
 
 
 def _reference_velocity(dt: pd.DataFrame) -> dict[str, float]:
-    """The original query run literally: text order, a self-join on equal instants, then the mean."""
+    """The legacy query run literally: text order, a self-join on equal instants, then the mean."""
     dt = dt.copy()
     dt["sale_at"] = pd.to_datetime(dt.year + "-" + dt.month + "-" + dt.day + " " + dt.timestamp, errors="coerce")
     dt = dt.dropna(subset=["sale_at"]).sort_values(["year", "month", "day", "timestamp", "date_uuid", "time_period"])

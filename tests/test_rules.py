@@ -1,4 +1,4 @@
-"""Table-driven cases for the value rules, including the original rules kept for comparison."""
+"""Table-driven cases for the value rules, including the legacy rules kept for comparison."""
 
 import pytest
 from pyspark.sql import functions as F
