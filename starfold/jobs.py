@@ -404,7 +404,10 @@ def stream_store_upserts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     table, checkpoint = _stream_dirs(spark, "store_upserts", feeds_dir, "dim_store_details")
     held = KeyedTable(table, ["store_id"])
     streams.store_upserts(streams.feed_stream(spark, feeds_dir, "store_responses"), held, checkpoint).awaitTermination()
-    return streams.stores_from_upserts(held.current(spark))
+    current = held.current(spark)
+    if current is None:  # no successful response has arrived yet
+        current = spark.createDataFrame([], "store_id bigint, fetched_at timestamp_ntz, body string")
+    return streams.stores_from_upserts(current)
 
 
 def stream_revenue_by_store_type(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -414,7 +417,10 @@ def stream_revenue_by_store_type(spark: SparkSession, feeds_dir: str) -> DataFra
     star = star_from_feeds(spark, feeds_dir)
     streams.revenue_by_store_type(streams.feed_stream(spark, feeds_dir, "orders_table"), star, totals,
                                   checkpoint).awaitTermination()
-    return totals.current(spark).select("store_type", "order_lines", money("revenue").alias("total_sales"))
+    current = totals.current(spark)
+    if current is None:  # no order line has arrived yet
+        current = spark.createDataFrame([], "store_type string, order_lines bigint, revenue decimal(38,2)")
+    return current.select("store_type", "order_lines", money("revenue").alias("total_sales"))
 
 
 def stream_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -424,7 +430,10 @@ def stream_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     star = star_from_feeds(spark, feeds_dir)
     streams.daily_sales(streams.feed_stream(spark, feeds_dir, "orders_table"), star, totals,
                         checkpoint).awaitTermination()
-    return totals.current(spark).select("sale_date", "order_lines", money("revenue").alias("total_sales"))
+    current = totals.current(spark)
+    if current is None:  # no order line has arrived yet
+        current = spark.createDataFrame([], "sale_date date, order_lines bigint, revenue decimal(38,2)")
+    return current.select("sale_date", "order_lines", money("revenue").alias("total_sales"))
 
 
 def stream_hourly_sales_watermarked(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -108,3 +108,13 @@ def test_daily_sales_stream_includes_late_lines(spark, data_root, scratch):
                         f"{scratch}/cp-full").awaitTermination()
     expected = sorted((r.sale_date, r.order_lines, r.revenue) for r in KeyedTable(full, ["sale_date"]).current(spark).collect())
     assert got == expected
+
+
+def test_streams_with_nothing_to_merge_return_empty_tables(spark, scratch):
+    # A made-up feed folder where every store call failed and no order line survives cleaning.
+    import datetime as dt
+    from starfold.schemas import RAW_SCHEMAS
+    folder = f"{scratch}/feeds"
+    spark.createDataFrame([(1, dt.datetime(2023, 3, 1), 503, None)], RAW_SCHEMAS["store_responses"]) \
+        .write.parquet(f"{folder}/store_responses.parquet")
+    assert jobs.stream_store_upserts(spark, folder).count() == 0
