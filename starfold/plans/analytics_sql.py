@@ -215,3 +215,14 @@ SELECT CASE WHEN age IS NULL THEN NULL WHEN age >= 65 THEN '65_plus' WHEN age >=
   COUNT(DISTINCT user_uuid) AS customers, COUNT(*) AS order_lines, {_m("SUM(rev)")} AS total_sales
 FROM aged GROUP BY 1
 """
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH rfm AS ({CUSTOMER_RFM_SCORES_SQL})
+SELECT *, CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'champions'
+               WHEN f_score >= 4 THEN 'loyal'
+               WHEN r_score >= 4 AND f_score <= 2 THEN 'new'
+               WHEN r_score <= 2 AND f_score >= 3 THEN 'at_risk'
+               WHEN r_score <= 2 AND f_score <= 2 THEN 'hibernating'
+               ELSE 'needs_attention' END AS segment
+FROM rfm
+"""

@@ -38,3 +38,15 @@ SELECT store_type, MIN(q) FILTER (WHERE cum >= ceil(n * 0.5))::BIGINT AS median_
        MIN(q) FILTER (WHERE cum >= ceil(n * 0.9))::BIGINT AS p90_quantity
 FROM r GROUP BY store_type
 """
+
+USER_IDENTITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE {STAR_CTES},
+keys AS (
+  SELECT user_uuid, 'e:' || lower(trim(email_address)) AS k FROM dim_users WHERE email_address IS NOT NULL
+  UNION SELECT user_uuid, 'p:' || phone_number FROM dim_users WHERE phone_number IS NOT NULL AND phone_number <> ''),
+edges AS (SELECT a.user_uuid AS a, b.user_uuid AS b FROM keys a JOIN keys b ON a.k = b.k),
+reach(a, b) AS (
+  SELECT DISTINCT user_uuid, user_uuid FROM dim_users
+  UNION SELECT r.a, e.b FROM reach r JOIN edges e ON e.a = r.b)
+SELECT a AS user_uuid, MIN(b) AS cluster_id, COUNT(DISTINCT b) AS cluster_size FROM reach GROUP BY a
+"""

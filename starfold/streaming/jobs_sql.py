@@ -25,3 +25,15 @@ SELECT d.sale_date, COUNT(*) AS order_lines,
 FROM fact f JOIN dim_products p ON p.product_code = f.product_code JOIN d ON d.date_uuid = f.date_uuid
 WHERE d.sale_date IS NOT NULL GROUP BY d.sale_date
 """
+
+# Complete event-time hours once the whole feed has been read in one micro-batch: an hour is written when
+# its end is at least the lateness limit (6 hours) behind the latest sale time.
+STREAM_HOURLY_SALES_WATERMARKED_SQL = f"""
+WITH {STAR_CTES}, s AS (
+  SELECT try_strptime(d.year || '-' || d.month || '-' || d.day || ' ' || d."timestamp", '%Y-%m-%d %H:%M:%S') AS sale_at
+  FROM fact f JOIN dim_date_times d ON d.date_uuid = f.date_uuid)
+SELECT date_trunc('hour', sale_at) AS hour_start, date_trunc('hour', sale_at) + INTERVAL 1 HOUR AS hour_end,
+  COUNT(*) AS sales
+FROM s WHERE sale_at IS NOT NULL GROUP BY 1, 2
+HAVING date_trunc('hour', sale_at) + INTERVAL 1 HOUR <= (SELECT MAX(sale_at) FROM s) - INTERVAL 6 HOUR
+"""
