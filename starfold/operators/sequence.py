@@ -23,7 +23,9 @@ def with_next(df: DataFrame, order: Sequence[str], carry: Sequence[str], prefix:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order, carry = list(order), list(carry)
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # One range of the sort key per partition; see ``starfold.operators.ranks`` for the second repartition.
+    ranged = (df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+              .repartitionByRange(n, "_range"))
     packed = F.struct(*[F.col(c).alias(c) for c in carry])
     within = Window.partitionBy("_range").orderBy(*order)
     rows = ranged.withColumn("_next", F.lead(packed).over(within))
