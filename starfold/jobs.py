@@ -1,7 +1,10 @@
 """Jobs: one function per report or load, taking ``(spark, feeds_dir)``.
 
 ``feeds_dir`` is a folder holding the raw feeds as ``<feed>.parquet``. Each job cleans the feeds it
-needs into star tables and returns its result as a lazy DataFrame; nothing runs until the caller acts.
+needs into star tables. Reports return lazy DataFrames (only the small row-count probes behind a
+broadcast decision run when the plan is built). Jobs that write (``ingest_catalog``, ``run_full_load``,
+the ``stream_*`` jobs) or fit (clusters, models) do that work when called and return what they wrote or
+computed.
 """
 
 from __future__ import annotations
