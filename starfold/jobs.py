@@ -458,3 +458,8 @@ def order_arrival_lateness(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def store_fetch_attempts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per store id: attempts, failures and the wait until the first successful response."""
     return quality.store_fetch_attempts(read_feed(spark, feeds_dir, "store_responses"))
+
+
+def daily_store_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lines, units and revenue per store and sale date."""
+    return analytics.daily_store_revenue(star_from_feeds(spark, feeds_dir))

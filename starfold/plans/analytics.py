@@ -337,3 +337,12 @@ def customer_age_band_revenue(star: Star) -> DataFrame:
     band = age_band(whole_years(F.col("date_of_birth"), F.col("sale_date"))).alias("age_band")
     by = rollup(joined, [band], [F.countDistinct("user_uuid").alias("customers")])
     return by.select("age_band", "customers", "order_lines", money("revenue").alias("total_sales"))
+
+
+def daily_store_revenue(star: Star) -> DataFrame:
+    """Lines, units and revenue per store and sale date (impossible dates skipped), the grain a daily
+    dashboard or an incremental export reads; write it partitioned by ``sale_year`` with
+    ``starfold.sources.sinks.write_partitioned``."""
+    per = priced_by(star, ["store_code", "date_uuid"])
+    by = rollup(_join_dates(per, star), ["store_code", "sale_date"])
+    return by.select("store_code", "sale_date", F.year("sale_date").alias("sale_year"), *_money_cols(by))

@@ -226,3 +226,9 @@ SELECT *, CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'champio
                ELSE 'needs_attention' END AS segment
 FROM rfm
 """
+
+DAILY_STORE_REVENUE_SQL = f"""{_W}
+SELECT f.store_code, CAST({_SALE_AT} AS DATE) AS sale_date, year(CAST({_SALE_AT} AS DATE))::INT AS sale_year,
+  COUNT(*) AS order_lines, SUM(f.product_quantity)::BIGINT AS units, {_m(_REV)} AS total_sales
+{_FPD} WHERE {_SALE_AT} IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -17,3 +17,11 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     """Create or replace ``table`` in a database from ``df`` (each task writes its partition)."""
     (df.write.mode("overwrite").option("batchsize", batch_size).option("truncate", "false")
        .jdbc(url, table, properties=properties or {}))
+
+
+def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> str:
+    """Write ``df`` as Parquet partitioned by ``columns``, replacing only the partitions present in ``df``
+    (dynamic partition overwrite), so a day's or a year's rerun leaves the others untouched."""
+    (df.repartition(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*columns).parquet(path))
+    return path

@@ -34,6 +34,7 @@ CASES = [
     (jobs.product_revenue_pareto, Q.PRODUCT_REVENUE_PARETO_SQL, False),
     (jobs.sales_on_expired_cards, Q.SALES_ON_EXPIRED_CARDS_SQL, False),
     (jobs.customer_age_band_revenue, Q.CUSTOMER_AGE_BAND_REVENUE_SQL, False),
+    (jobs.daily_store_revenue, Q.DAILY_STORE_REVENUE_SQL, False),
 ]
 
 

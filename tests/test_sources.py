@@ -125,3 +125,11 @@ def test_parquet_sink_replaces_contents(spark, scratch):
     write_table(spark.range(10), path)
     write_table(spark.range(3), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_partitioned_sink_rewrites_only_its_partitions(spark, scratch):
+    from starfold.sources.sinks import write_partitioned
+    path = f"{scratch}/p"
+    write_partitioned(spark.createDataFrame([(2020, 1), (2021, 2)], "y int, v int"), path, ["y"])
+    write_partitioned(spark.createDataFrame([(2021, 5)], "y int, v int"), path, ["y"])
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("y", "v").collect()) == [(2020, 1), (2021, 5)]
