@@ -463,3 +463,8 @@ def store_fetch_attempts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def daily_store_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Lines, units and revenue per store and sale date."""
     return analytics.daily_store_revenue(star_from_feeds(spark, feeds_dir))
+
+
+def store_revenue_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store-days with revenue at least three standard deviations from the store's daily mean."""
+    return analytics.store_revenue_anomalies(star_from_feeds(spark, feeds_dir))

@@ -346,3 +346,21 @@ def daily_store_revenue(star: Star) -> DataFrame:
     per = priced_by(star, ["store_code", "date_uuid"])
     by = rollup(_join_dates(per, star), ["store_code", "sale_date"])
     return by.select("store_code", "sale_date", F.year("sale_date").alias("sale_year"), *_money_cols(by))
+
+
+def store_revenue_anomalies(star: Star, threshold: float = 3.0) -> DataFrame:
+    """Store-days whose revenue lies at least ``threshold`` standard deviations from that store's mean
+    daily revenue (over the days it sold, NULL revenue as 0), for operations to follow up.
+
+    Each store's mean and deviation are partial aggregates over its days; a store has at most one row
+    per calendar day, so even the web shop's statistics come from a bounded number of rows."""
+    daily = daily_store_revenue(star).select("store_code", "sale_date",
+                                             F.coalesce("total_sales", F.lit(0)).cast("double").alias("revenue"))
+    stats = daily.groupBy("store_code").agg(F.avg("revenue").alias("store_mean"),
+                                            F.stddev_pop("revenue").alias("store_stddev"),
+                                            F.count(F.lit(1)).alias("days"))
+    scored = daily.join(stats, "store_code").withColumn(
+        "z_score", F.when(F.col("store_stddev") > 0, (F.col("revenue") - F.col("store_mean")) / F.col("store_stddev")))
+    return (scored.where(F.abs("z_score") >= threshold)
+            .select("store_code", "sale_date", F.col("revenue").alias("revenue"), "store_mean", "store_stddev",
+                    "z_score", "days"))

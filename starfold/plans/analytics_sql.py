@@ -232,3 +232,14 @@ SELECT f.store_code, CAST({_SALE_AT} AS DATE) AS sale_date, year(CAST({_SALE_AT}
   COUNT(*) AS order_lines, SUM(f.product_quantity)::BIGINT AS units, {_m(_REV)} AS total_sales
 {_FPD} WHERE {_SALE_AT} IS NOT NULL GROUP BY 1, 2, 3
 """
+
+STORE_REVENUE_ANOMALIES_SQL = f"""
+WITH daily AS (SELECT store_code, sale_date, coalesce(total_sales, 0)::DOUBLE AS revenue
+               FROM ({DAILY_STORE_REVENUE_SQL})),
+stats AS (SELECT store_code, AVG(revenue) AS store_mean, stddev_pop(revenue) AS store_stddev, COUNT(*) AS days
+          FROM daily GROUP BY store_code),
+scored AS (SELECT d.*, s.store_mean, s.store_stddev, s.days,
+                  CASE WHEN s.store_stddev > 0 THEN (d.revenue - s.store_mean) / s.store_stddev END AS z_score
+           FROM daily d JOIN stats s USING (store_code))
+SELECT store_code, sale_date, revenue, store_mean, store_stddev, z_score, days FROM scored WHERE abs(z_score) >= 3
+"""

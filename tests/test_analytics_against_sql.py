@@ -35,6 +35,7 @@ CASES = [
     (jobs.sales_on_expired_cards, Q.SALES_ON_EXPIRED_CARDS_SQL, False),
     (jobs.customer_age_band_revenue, Q.CUSTOMER_AGE_BAND_REVENUE_SQL, False),
     (jobs.daily_store_revenue, Q.DAILY_STORE_REVENUE_SQL, False),
+    (jobs.store_revenue_anomalies, Q.STORE_REVENUE_ANOMALIES_SQL, False),
 ]
 
 
