@@ -468,3 +468,8 @@ def daily_store_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def store_revenue_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Store-days with revenue at least three standard deviations from the store's daily mean."""
     return analytics.store_revenue_anomalies(star_from_feeds(spark, feeds_dir))
+
+
+def category_price_bands(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per category and price band: products, lines, revenue and share of the category's revenue."""
+    return analytics.category_price_bands(star_from_feeds(spark, feeds_dir))

@@ -364,3 +364,27 @@ def store_revenue_anomalies(star: Star, threshold: float = 3.0) -> DataFrame:
     return (scored.where(F.abs("z_score") >= threshold)
             .select("store_code", "sale_date", F.col("revenue").alias("revenue"), "store_mean", "store_stddev",
                     "z_score", "days"))
+
+
+# Catalogue price bands: (upper bound exclusive, label); prices at or above the last bound are the top band.
+PRICE_BANDS = ((5, "under_5"), (20, "5_to_20"), (50, "20_to_50"))
+TOP_PRICE_BAND = "50_and_over"
+
+
+def price_band(price: Column) -> Column:
+    out = None
+    for upper, label in PRICE_BANDS:
+        out = F.when(price < upper, label) if out is None else out.when(price < upper, label)
+    return out.when(price.isNotNull(), TOP_PRICE_BAND)
+
+
+def category_price_bands(star: Star) -> DataFrame:
+    """Per category and catalogue price band: products sold, lines, revenue and the band's share of the
+    category's revenue, for assortment reviews (NULL category and NULL price are groups)."""
+    per = priced_by(star, ["product_code"], ["category", "product_price"])
+    by = rollup(per, ["category", price_band(F.col("product_price")).alias("price_band")],
+                [F.countDistinct("product_code").alias("products")])
+    # One window per category over its price bands: at most five rows each.
+    share = F.try_divide(F.col("revenue") * 100, F.sum("revenue").over(Window.partitionBy("category")))
+    return by.select("category", "price_band", "products", "order_lines", money("revenue").alias("total_sales"),
+                     money(share).alias("share_pct"))

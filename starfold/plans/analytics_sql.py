@@ -243,3 +243,14 @@ scored AS (SELECT d.*, s.store_mean, s.store_stddev, s.days,
            FROM daily d JOIN stats s USING (store_code))
 SELECT store_code, sale_date, revenue, store_mean, store_stddev, z_score, days FROM scored WHERE abs(z_score) >= 3
 """
+
+CATEGORY_PRICE_BANDS_SQL = f"""{_W}, lines AS (
+  SELECT p.category, f.product_code, p.product_price * f.product_quantity AS rev,
+    CASE WHEN p.product_price < 5 THEN 'under_5' WHEN p.product_price < 20 THEN '5_to_20'
+         WHEN p.product_price < 50 THEN '20_to_50' WHEN p.product_price IS NOT NULL THEN '50_and_over' END AS price_band
+  {_FP})
+SELECT category, price_band, COUNT(DISTINCT product_code) AS products, COUNT(*) AS order_lines,
+  {_m("SUM(rev)")} AS total_sales,
+  {_m("SUM(rev) * 100 / nullif(SUM(SUM(rev)) OVER (PARTITION BY category), 0)")} AS share_pct
+FROM lines GROUP BY category, price_band
+"""

@@ -36,6 +36,7 @@ CASES = [
     (jobs.customer_age_band_revenue, Q.CUSTOMER_AGE_BAND_REVENUE_SQL, False),
     (jobs.daily_store_revenue, Q.DAILY_STORE_REVENUE_SQL, False),
     (jobs.store_revenue_anomalies, Q.STORE_REVENUE_ANOMALIES_SQL, False),
+    (jobs.category_price_bands, Q.CATEGORY_PRICE_BANDS_SQL, False),
 ]
 
 

@@ -66,3 +66,16 @@ def test_top_k_per_category_limits_before_the_shuffle(spark):
         analytics.top_products_per_category(_star(spark)).explain("formatted")
     plan = buf.getvalue()
     assert "WindowGroupLimit" in plan
+
+
+def test_price_bands_count_each_catalogue_row_once(spark):
+    star = _star(spark)
+    # A second, conflicting catalogue row for the hot product: each line joins both rows.
+    extra = spark.createDataFrame([("HOT-1", None, Decimal("60.00"), None, None, "toys-and-games", None, None, None,
+                                    True)], STAR_SCHEMAS["dim_products"])
+    doubled = Star(users=star.users, cards=star.cards, stores=star.stores, products=star.products.unionByName(extra),
+                   date_times=star.date_times, orders=star.orders)
+    rows = {(r.category, r.price_band): r for r in analytics.category_price_bands(doubled).collect()}
+    hot_lines = sum(1 for i in range(3000) if i % 3 == 1)
+    assert rows[("toys-and-games", "5_to_20")].order_lines == hot_lines
+    assert rows[("toys-and-games", "50_and_over")].order_lines == hot_lines
