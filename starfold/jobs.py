@@ -473,3 +473,8 @@ def store_revenue_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def category_price_bands(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per category and price band: products, lines, revenue and share of the category's revenue."""
     return analytics.category_price_bands(star_from_feeds(spark, feeds_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per product, the share of its customers who bought it again within 90 days."""
+    return analytics.repeat_purchase_rate(star_from_feeds(spark, feeds_dir))

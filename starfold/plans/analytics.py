@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions import rules as R
 from starfold.operators.ranks import count_below_many, running_totals, with_overall
+from starfold.operators.sequence import with_next
 from starfold.plans.reports import sales_by_date_columns, sales_by_store_columns
 from starfold.plans.sales import money, priced_by, rollup, with_dimension
 from starfold.plans.star import Star
@@ -388,3 +389,24 @@ def category_price_bands(star: Star) -> DataFrame:
     share = F.try_divide(F.col("revenue") * 100, F.sum("revenue").over(Window.partitionBy("category")))
     return by.select("category", "price_band", "products", "order_lines", money("revenue").alias("total_sales"),
                      money(share).alias("share_pct"))
+
+
+def repeat_purchase_rate(star: Star, days: int = 90) -> DataFrame:
+    """Per product: customers, customers who bought it again within ``days`` days of an earlier purchase
+    (a different sale, impossible dates skipped), and their share.
+
+    Consecutive purchases of the same customer and product come from one global order on (customer,
+    product, instant), computed by the range-partitioned ``with_next``, so a customer-product pair with a
+    huge number of purchases is split across ranges instead of filling one window partition."""
+    sales = star.orders.select("user_uuid", "product_code", "date_uuid").distinct()
+    timed = sales.join(_date_rows(star), "date_uuid").select("user_uuid", "product_code", "date_uuid", "sale_at")
+    order = ["user_uuid", "product_code", "sale_at", "date_uuid"]
+    nxt = with_next(timed, order, order)
+    gap = R.epoch_seconds("next_sale_at") - R.epoch_seconds("sale_at")
+    again = ((F.col("next_user_uuid") == F.col("user_uuid")) & (F.col("next_product_code") == F.col("product_code"))
+             & (F.col("next_date_uuid") != F.col("date_uuid")) & (gap <= days * 86400))
+    per_customer = nxt.groupBy("product_code", "user_uuid").agg(F.max(F.coalesce(again, F.lit(False)).cast("int")).alias("r"))
+    per_product = per_customer.groupBy("product_code").agg(F.count(F.lit(1)).alias("customers"),
+                                                           F.sum("r").alias("repeat_customers"))
+    return per_product.select("product_code", "customers", F.col("repeat_customers").cast("bigint").alias("repeat_customers"),
+                              (F.col("repeat_customers") / F.col("customers")).alias("repeat_rate"))

@@ -254,3 +254,18 @@ SELECT category, price_band, COUNT(DISTINCT product_code) AS products, COUNT(*)
   {_m("SUM(rev) * 100 / nullif(SUM(SUM(rev)) OVER (PARTITION BY category), 0)")} AS share_pct
 FROM lines GROUP BY category, price_band
 """
+
+REPEAT_PURCHASE_RATE_SQL = f"""{_W}, sales AS (
+  SELECT DISTINCT f.user_uuid, f.product_code, f.date_uuid, {_SALE_AT} AS sale_at
+  FROM (SELECT DISTINCT user_uuid, product_code, date_uuid FROM fact) f
+  JOIN dim_date_times d ON d.date_uuid = f.date_uuid WHERE {_SALE_AT} IS NOT NULL),
+nxt AS (
+  SELECT *, LEAD(sale_at) OVER w AS next_at, LEAD(date_uuid) OVER w AS next_d FROM sales
+  WINDOW w AS (PARTITION BY user_uuid, product_code ORDER BY sale_at, date_uuid)),
+per_customer AS (
+  SELECT product_code, user_uuid,
+    MAX(CASE WHEN next_d <> date_uuid AND epoch(next_at) - epoch(sale_at) <= 90 * 86400 THEN 1 ELSE 0 END) AS r
+  FROM nxt GROUP BY 1, 2)
+SELECT product_code, COUNT(*) AS customers, SUM(r)::BIGINT AS repeat_customers, SUM(r) / COUNT(*) AS repeat_rate
+FROM per_customer GROUP BY product_code
+"""

@@ -37,6 +37,7 @@ CASES = [
     (jobs.daily_store_revenue, Q.DAILY_STORE_REVENUE_SQL, False),
     (jobs.store_revenue_anomalies, Q.STORE_REVENUE_ANOMALIES_SQL, False),
     (jobs.category_price_bands, Q.CATEGORY_PRICE_BANDS_SQL, False),
+    (jobs.repeat_purchase_rate, Q.REPEAT_PURCHASE_RATE_SQL, False),
 ]
 
 
