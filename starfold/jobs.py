@@ -478,3 +478,8 @@ def category_price_bands(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def repeat_purchase_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per product, the share of its customers who bought it again within 90 days."""
     return analytics.repeat_purchase_rate(star_from_feeds(spark, feeds_dir))
+
+
+def basket_size_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per store type, the number of sales with each count of distinct products."""
+    return analytics.basket_size_distribution(star_from_feeds(spark, feeds_dir))

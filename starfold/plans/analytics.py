@@ -410,3 +410,15 @@ def repeat_purchase_rate(star: Star, days: int = 90) -> DataFrame:
                                                            F.sum("r").alias("repeat_customers"))
     return per_product.select("product_code", "customers", F.col("repeat_customers").cast("bigint").alias("repeat_customers"),
                               (F.col("repeat_customers") / F.col("customers")).alias("repeat_rate"))
+
+
+def basket_size_distribution(star: Star) -> DataFrame:
+    """Per store type: how many sales had each number of distinct products, and that count's share of
+    the store type's sales. A sale is one ``date_uuid``; its store type comes from its lines' store."""
+    per_sale = (star.orders.groupBy("date_uuid", "store_code")
+                .agg(F.countDistinct("product_code").alias("basket_size")))
+    typed = per_sale.join(star.dim("dim_store_details", "store_code", "store_type"), "store_code")
+    by = typed.groupBy("store_type", "basket_size").agg(F.count(F.lit(1)).alias("sales"))
+    # One window per store type over its basket sizes: a handful of rows each.
+    share = F.col("sales") * 100 / F.sum("sales").over(Window.partitionBy("store_type"))
+    return by.select("store_type", "basket_size", "sales", money(share.cast("decimal(38,10)")).alias("share_pct"))

@@ -269,3 +269,10 @@ per_customer AS (
 SELECT product_code, COUNT(*) AS customers, SUM(r)::BIGINT AS repeat_customers, SUM(r) / COUNT(*) AS repeat_rate
 FROM per_customer GROUP BY product_code
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""{_W}, per_sale AS (
+  SELECT date_uuid, store_code, COUNT(DISTINCT product_code) AS basket_size FROM fact GROUP BY 1, 2)
+SELECT s.store_type, p.basket_size, COUNT(*) AS sales,
+  {_m("(COUNT(*) * 100 / SUM(COUNT(*)) OVER (PARTITION BY s.store_type))::DECIMAL(38,10)")} AS share_pct
+FROM per_sale p JOIN dim_store_details s ON s.store_code = p.store_code GROUP BY 1, 2
+"""

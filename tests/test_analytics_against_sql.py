@@ -38,6 +38,7 @@ CASES = [
     (jobs.store_revenue_anomalies, Q.STORE_REVENUE_ANOMALIES_SQL, False),
     (jobs.category_price_bands, Q.CATEGORY_PRICE_BANDS_SQL, False),
     (jobs.repeat_purchase_rate, Q.REPEAT_PURCHASE_RATE_SQL, False),
+    (jobs.basket_size_distribution, Q.BASKET_SIZE_DISTRIBUTION_SQL, False),
 ]
 
 
