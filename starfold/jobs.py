@@ -483,3 +483,8 @@ def repeat_purchase_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def basket_size_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per store type, the number of sales with each count of distinct products."""
     return analytics.basket_size_distribution(star_from_feeds(spark, feeds_dir))
+
+
+def store_staff_productivity_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per staffed store and sale year, revenue per staff member."""
+    return analytics.store_staff_productivity_trend(star_from_feeds(spark, feeds_dir))

@@ -422,3 +422,16 @@ def basket_size_distribution(star: Star) -> DataFrame:
     # One window per store type over its basket sizes: a handful of rows each.
     share = F.col("sales") * 100 / F.sum("sales").over(Window.partitionBy("store_type"))
     return by.select("store_type", "basket_size", "sales", money(share.cast("decimal(38,10)")).alias("share_pct"))
+
+
+def store_staff_productivity_trend(star: Star) -> DataFrame:
+    """Per staffed store row and sale year: lines, revenue and revenue per staff member, to follow
+    productivity over time (staff numbers are the store's current headcount)."""
+    per = priced_by(star, ["store_code", "date_uuid"])
+    staffed = star.stores.where(F.col("staff_numbers") > 0)
+    with_staff = rollup(with_dimension(per, star, "dim_store_details", "store_code", ["staff_numbers"], staffed),
+                        ["store_code", "staff_numbers", "date_uuid"])
+    by = rollup(with_dimension(with_staff, star, "dim_date_times", "date_uuid", ["year"]),
+                ["store_code", "staff_numbers", "year"])
+    return by.select("store_code", "staff_numbers", "year", "order_lines", money("revenue").alias("total_sales"),
+                     (F.col("revenue").cast("double") / F.col("staff_numbers")).alias("sales_per_staff"))

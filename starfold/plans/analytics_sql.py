@@ -276,3 +276,10 @@ SELECT s.store_type, p.basket_size, COUNT(*) AS sales,
   {_m("(COUNT(*) * 100 / SUM(COUNT(*)) OVER (PARTITION BY s.store_type))::DECIMAL(38,10)")} AS share_pct
 FROM per_sale p JOIN dim_store_details s ON s.store_code = p.store_code GROUP BY 1, 2
 """
+
+STORE_STAFF_PRODUCTIVITY_TREND_SQL = f"""{_W}
+SELECT s.store_code, s.staff_numbers, d.year, COUNT(*) AS order_lines, {_m(_REV)} AS total_sales,
+  {_REV}::DOUBLE / s.staff_numbers AS sales_per_staff
+{_FPS} JOIN dim_date_times d ON d.date_uuid = f.date_uuid
+WHERE s.staff_numbers > 0 GROUP BY s.store_code, s.staff_numbers, d.year
+"""

@@ -39,6 +39,7 @@ CASES = [
     (jobs.category_price_bands, Q.CATEGORY_PRICE_BANDS_SQL, False),
     (jobs.repeat_purchase_rate, Q.REPEAT_PURCHASE_RATE_SQL, False),
     (jobs.basket_size_distribution, Q.BASKET_SIZE_DISTRIBUTION_SQL, False),
+    (jobs.store_staff_productivity_trend, Q.STORE_STAFF_PRODUCTIVITY_TREND_SQL, False),
 ]
 
 
