@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.llm import decontamination, language, mixing, sharding, url_rules
+from starfold.llm import context_tree, decontamination, language, mixing, sharding, unigram, url_rules
 from starfold.llm.columns import spare
 from starfold.sources.feeds import read_table
 
@@ -21,11 +21,11 @@ def fold(key: str, folds: int) -> Column:
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of near-equal bytes, equal texts together."""
-    docs = read_table(spark, folder, "documents")
-    placed = sharding.number_slots(sharding.assign_shards(docs, shards=16))
-    return placed.select("doc_id", sharding.text_bytes("text").alias("size"), F.crc32("text").alias("text_crc32"),
-                         F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
-                         F.lit(None).cast("int").alias("grown_shard"))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "text", sharding.text_bytes("text").alias("size"), F.crc32("text").alias("text_crc32"))
+    placed = sharding.number_slots(sharding.assign_shards(docs, shards=16).drop("text"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +69,15 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     plan = mixing.plan_mix(docs, cyclic_weights(docs), share=1.5, max_rate=2.0)
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
                        "source", "copies")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a byte model and under word frequencies, both learnt
+    from six sevenths of the documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 7) == 2).alias("held_out"))
+    known = docs.where(~F.col("held_out"))
+    words = unigram.count_words(known)
+    coded = context_tree.score(docs, context_tree.learn(known))
+    return (unigram.score(coded, words)
+            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens"),
+                    "base_score", (-F.col("code_length") * F.log10(F.lit(2.0))).alias("score")))

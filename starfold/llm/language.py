@@ -56,7 +56,7 @@ def learn(texts: DataFrame, text: str = "text", language: str = "lang", smoothin
             yield pd.DataFrame({"l": name, "slot": slots.astype(np.int32), "n": seen[slots]})
 
     rows = (texts.select(F.col(language).alias("l"), F.col(text).alias("t")).dropna()
-            .mapInPandas(count, "l string, slot int, n long").groupBy("l", "slot").agg(F.sum("n").alias("n"))).toPandas()
+            .mapInPandas(count, "l string, slot int, n long").groupBy("l", "slot").agg(F.sum("n").alias("n"))).toArrow().to_pandas()
     languages = sorted(rows["l"].unique())
     counts = np.full((len(languages), SLOTS), smoothing)
     counts[np.searchsorted(languages, rows["l"]) if len(rows) else [], rows["slot"].astype(int)] += rows["n"]
