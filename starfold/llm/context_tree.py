@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm.columns import LOWER
+from starfold.session import checkpoint_dir
 
 CHUNK = 1 << 22  # bytes of text that are handled at once
 
@@ -175,8 +176,19 @@ def least_count(counts: DataFrame, limit: int, count: str = "n", rows: str | Non
     return int(values[order[fits - 1]]) if fits else int(values.max(initial=0)) + 1
 
 
-def learn(texts: DataFrame, text: str = "text", depth: int = 5, max_runs: int = 1_000_000) -> ContextTree:
+def frequent_contexts(runs: DataFrame, limit: int) -> DataFrame:
+    """All runs of the most frequent contexts that together have no more than ``limit`` runs."""
+    if runs.count() <= limit:
+        return runs
+    context = F.shiftright("run", 8)
+    contexts = runs.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("runs"))
+    kept = contexts.where(F.col("total") >= least_count(contexts, limit, "total", "runs"))
+    return runs.join(kept, context == F.col("context"), "left_semi")
+
+
+def learn(texts: DataFrame, text: str = "text", depth: int = 5, max_runs: int = 400_000) -> ContextTree:
     """The tree of all texts; NULL counts as an empty text."""
+    checkpoint_dir(texts.sparkSession)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,17 +196,14 @@ def learn(texts: DataFrame, text: str = "text", depth: int = 5, max_runs: int =
                 runs, n = np.unique(byte_runs(group, depth)[0], return_counts=True)
                 yield pd.DataFrame({"run": runs.view(np.int64), "n": n})
 
-    runs = (texts.select(F.col(text).cast("binary")).mapInPandas(count, "run long, n long")
-            .groupBy("run").agg(F.sum("n").alias("n")).checkpoint())
+    runs = texts.select(F.col(text).cast("binary")).mapInPandas(count, "run long, n long")
     levels = []
-    for d in range(depth + 1):
-        ending = runs.groupBy(F.col("run").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("run")).agg(F.sum("n").alias("n"))
-        contexts = (ending.groupBy(F.shiftright("run", 8).alias("context"))
-                    .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows"), F.collect_list(F.struct("run", "n")).alias("all")))
-        least = least_count(contexts, max_runs, rows="rows")
-        table = contexts.where(F.col("n") >= least).select(F.inline("all")).toArrow()
+    for d in range(depth, -1, -1):  # each depth from the next longer contexts
+        ending = F.col("run").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1))
+        runs = runs.groupBy(ending.alias("run")).agg(F.sum("n").alias("n")).checkpoint()
+        table = frequent_contexts(runs, max_runs).toArrow()
         order = np.argsort(table["run"].to_numpy())
-        levels.append((table["run"].to_numpy()[order].view(np.uint64), table["n"].to_numpy()[order]))
+        levels.insert(0, (table["run"].to_numpy()[order].view(np.uint64), table["n"].to_numpy()[order]))
     return weigh(levels) if len(levels[0][0]) else ContextTree([np.zeros(0, np.uint64)], [np.zeros(0, np.float32)])
 
 
