@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.llm import context_tree, decontamination, language, mixing, sharding, unigram, url_rules
+from starfold.llm import context_tree, decontamination, language, mixing, sharding, similarity, unigram, url_rules
 from starfold.llm.columns import spare
 from starfold.sources.feeds import read_table
 
@@ -81,3 +81,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return (unigram.score(coded, words)
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens"),
                     "base_score", (-F.col("code_length") * F.log10(F.lit(2.0))).alias("score")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similarity.similar_groups(read_table(spark, folder, "documents"))
