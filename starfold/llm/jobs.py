@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.llm import context_tree, decontamination, language, mixing, sharding, similarity, unigram, url_rules
+from starfold.llm import context_tree, decontamination, language, mixing, quality, sharding, similarity, unigram, url_rules
 from starfold.llm.columns import spare
 from starfold.sources.feeds import read_table
 
@@ -86,3 +86,14 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similarity.similar_groups(read_table(spark, folder, "documents"))
+
+
+def judged_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that people have judged, by fault."""
+    return read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being junk or toxic, and whether it is good enough to train on."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return quality.classify(docs, quality.learn(docs, judged_faults(spark, folder))).select("doc_id", "judged.*")
