@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Byte tables for ``bytes.translate``: A-Z to lower case, and the same with every ASCII character
@@ -33,3 +36,16 @@ def uniform(*columns: Column | str, seed: int = 0) -> Column:
 def word_count(text: Column | str) -> Column:
     """Words between ASCII white space; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand Python at most ``rows`` documents at once in the Spark actions inside, since texts may be long
+    and what is made of them longer. The session's own setting is put back."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

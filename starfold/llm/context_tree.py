@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from starfold.llm.columns import LOWER
 from starfold.session import checkpoint_dir
 
-CHUNK = 1 << 22  # bytes of text that are handled at once
-
 
 def byte_runs(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of ``texts`` and the zero byte that ends each: the byte with the ``depth`` bytes before
@@ -47,13 +45,13 @@ def byte_runs(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     return runs[inside], sizes
 
 
-def chunks(texts: pd.Series) -> Iterator[list[bytes]]:
-    """Texts, A-Z in lower case, in groups of about ``CHUNK`` bytes."""
+def chunks(texts: pd.Series, most: int) -> Iterator[list[bytes]]:
+    """Texts, A-Z in lower case, in groups that end where they reach ``most`` bytes."""
     group, size = [], 0
     for text in texts:
         group.append((text or b"").translate(LOWER))
         size += len(group[-1])
-        if size >= CHUNK:
+        if size >= most:
             yield group
             group, size = [], 0
     if group:
@@ -192,7 +190,7 @@ def learn(texts: DataFrame, text: str = "text", depth: int = 5, max_runs: int =
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for group in chunks(batch.iloc[:, 0]):
+            for group in chunks(batch.iloc[:, 0], 1 << 22):
                 runs, n = np.unique(byte_runs(group, depth)[0], return_counts=True)
                 yield pd.DataFrame({"run": runs.view(np.int64), "n": n})
 
@@ -213,6 +211,6 @@ def score(docs: DataFrame, tree: ContextTree, text: str = "text", out: str = "co
 
     @F.pandas_udf("double")
     def bits(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([tree.code_lengths(group) for group in chunks(texts)] or [np.zeros(0)]))
+        return pd.Series(np.concatenate([tree.code_lengths(group) for group in chunks(texts, 1 << 20)] or [np.zeros(0)]))
 
     return docs.withColumn(out, bits(F.col(text).cast("binary")))

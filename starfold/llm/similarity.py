@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from starfold.llm.columns import LOWER, spare
+from starfold.llm.columns import LOWER, small_batches, spare
 from starfold.operators.components import components
 from starfold.operators.joins import small_side
 from starfold.session import checkpoint_dir
@@ -65,8 +65,9 @@ def summaries(docs: DataFrame, key: str, text: str, width: int, share: float) ->
         return pd.DataFrame({"n": [len(s) for s in sets], "class": [set_key(s) for s in sets],
                              "low": [s[:np.searchsorted(s, end)].view(np.int64) for s in sets]})
 
-    return (docs.select(F.col(key).alias("doc"), summary(F.col(text).cast("binary")).alias("s"))
-            .select("doc", "s.*").checkpoint())
+    with small_batches(docs.sparkSession):
+        return (docs.select(F.col(key).alias("doc"), summary(F.col(text).cast("binary")).alias("s"))
+                .select("doc", "s.*").checkpoint())
 
 
 def open_classes(found: DataFrame, percent: int) -> DataFrame:
@@ -95,8 +96,11 @@ def load_sets(docs: DataFrame, opened: DataFrame, key: str, text: str, width: in
         return pd.DataFrame(rows, columns=["id", "n", "t", "least", *BITS])
 
     wanted = small_side(opened.select("class", F.col("doc").alias("d")))
-    return (docs.join(wanted, F.col(key) == F.col("d")).select("class", load(F.col(text).cast("binary")).alias("s"))
-            .where(F.col("class") == F.col("s.id")).select("s.*").dropDuplicates(["id"]).checkpoint())
+    with small_batches(docs.sparkSession):
+        sets = (docs.join(wanted, F.col(key) == F.col("d")).select("class", load(F.col(text).cast("binary")).alias("s"))
+                .where(F.col("class") == F.col("s.id")).select("s.*").checkpoint())
+    # A class has several rows only where rows repeat a key and a text, which is rarely worth a shuffle.
+    return sets if sets.count() == sets.select("id").distinct().count() else sets.dropDuplicates(["id"]).checkpoint()
 
 
 def enough(shared: Column, n: Column, m: Column, percent: int) -> Column:

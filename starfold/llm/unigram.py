@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.llm.columns import LOWER, spare
+from starfold.llm.columns import LOWER, small_batches, spare
 from starfold.llm.context_tree import least_count
 from starfold.session import checkpoint_dir
 
@@ -69,8 +69,9 @@ def score(docs: DataFrame, counts: WordCounts, text: str = "text", common: int =
 
     row, part = spare(docs, "row_number", "settled")
     # Written once, so that a task that runs again can't number rows anew.
-    first = (docs.withColumn(part, settle(F.col(text).cast("binary"))).drop(text)
-             .withColumn(row, F.monotonically_increasing_id()).checkpoint())
+    with small_batches(docs.sparkSession):
+        first = (docs.withColumn(part, settle(F.col(text).cast("binary"))).drop(text)
+                 .withColumn(row, F.monotonically_increasing_id()).checkpoint())
     rare = (first.select(F.col(row).alias("r"), F.explode(f"{part}.rare").alias("word"))
             .groupBy("r", "word").agg(F.count(F.lit(1)).alias("times"))
             .join(counts.table, "word").groupBy("r")
