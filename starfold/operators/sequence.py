@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starfold.operators.ranks import ranges
+
 
 def with_next(df: DataFrame, order: Sequence[str], carry: Sequence[str], prefix: str = "next_",
               partitions: int | None = None) -> DataFrame:
@@ -23,9 +25,7 @@ def with_next(df: DataFrame, order: Sequence[str], carry: Sequence[str], prefix:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order, carry = list(order), list(carry)
-    # One range of the sort key per partition; see ``starfold.operators.ranks`` for the second repartition.
-    ranged = (df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-              .repartitionByRange(n, "_range"))
+    ranged = ranges(df, [F.col(c) for c in order], n)
     packed = F.struct(*[F.col(c).alias(c) for c in carry])
     within = Window.partitionBy("_range").orderBy(*order)
     rows = ranged.withColumn("_next", F.lead(packed).over(within))

@@ -16,7 +16,7 @@ from starfold.functions import rules as R
 from starfold.operators.ranks import count_below_many, running_totals, with_overall
 from starfold.operators.sequence import with_next
 from starfold.plans.reports import sales_by_date_columns, sales_by_store_columns
-from starfold.plans.sales import money, priced_by, rollup, with_dimension
+from starfold.plans.sales import money, percentage, priced_by, rollup, with_dimension
 from starfold.plans.star import Star
 
 # Age bands at the time of purchase: (lower bound in whole years, label), ascending.
@@ -29,7 +29,7 @@ def _money_cols(df: DataFrame) -> list[Column]:
 
 
 def _share(part: str, whole: Column) -> Column:
-    return money(F.try_divide(F.col(part) * 100, whole))
+    return percentage(F.col(part), whole)
 
 
 def _date_rows(star: Star, *columns: str) -> DataFrame:
@@ -98,9 +98,9 @@ def month_over_month_growth(star: Star) -> DataFrame:
     ym = ym.withColumn("_idx", F.col("year") * 12 + F.col("month") - 1)
     prev = ym.select((F.col("_idx") + 1).alias("_idx"), F.col("revenue").alias("prev"))
     joined = ym.join(prev, "_idx", "left")
-    growth = F.try_divide((F.col("revenue") - F.col("prev")) * 100, F.nullif(F.col("prev"), F.lit(0)))
+    growth = percentage(F.col("revenue") - F.col("prev"), F.col("prev"))
     return joined.select("year", "month", money("revenue").alias("total_sales"), money("prev").alias("prev_sales"),
-                         money(growth).alias("growth_pct"))
+                         growth.alias("growth_pct"))
 
 
 def top_products_by_revenue(star: Star, k: int = 10) -> DataFrame:
@@ -386,9 +386,9 @@ def category_price_bands(star: Star) -> DataFrame:
     by = rollup(per, ["category", price_band(F.col("product_price")).alias("price_band")],
                 [F.countDistinct("product_code").alias("products")])
     # One window per category over its price bands: at most five rows each.
-    share = F.try_divide(F.col("revenue") * 100, F.sum("revenue").over(Window.partitionBy("category")))
+    share = percentage(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("category")))
     return by.select("category", "price_band", "products", "order_lines", money("revenue").alias("total_sales"),
-                     money(share).alias("share_pct"))
+                     share.alias("share_pct"))
 
 
 def repeat_purchase_rate(star: Star, days: int = 90) -> DataFrame:

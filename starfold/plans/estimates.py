@@ -73,8 +73,8 @@ def approx_distinct_users_per_month(star: Star) -> DataFrame:
 
 
 def user_identity_clusters(users: DataFrame) -> DataFrame:
-    """Users sharing an email (lower-cased, trimmed) or a non-empty phone number form one identity."""
-    email = F.lower(F.trim("email_address"))
+    """Users sharing an email (in lower case, without white space around it) or a non-empty phone number form one identity."""
+    email = F.lower(F.regexp_replace("email_address", r"^\s+|\s+$", ""))
     phone = F.col("phone_number")
     keys = [
         users.select("user_uuid", F.when(email.isNotNull(), F.concat(F.lit("e:"), email)).alias("key")),

@@ -42,7 +42,7 @@ FROM r GROUP BY store_type
 USER_IDENTITY_CLUSTERS_SQL = f"""
 WITH RECURSIVE {STAR_CTES},
 keys AS (
-  SELECT user_uuid, 'e:' || lower(trim(email_address)) AS k FROM dim_users WHERE email_address IS NOT NULL
+  SELECT user_uuid, 'e:' || lower(regexp_replace(email_address, '^\s+|\s+$', '', 'g')) AS k FROM dim_users WHERE email_address IS NOT NULL
   UNION SELECT user_uuid, 'p:' || phone_number FROM dim_users WHERE phone_number IS NOT NULL AND phone_number <> ''),
 edges AS (SELECT a.user_uuid AS a, b.user_uuid AS b FROM keys a JOIN keys b ON a.k = b.k),
 reach(a, b) AS (

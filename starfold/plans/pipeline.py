@@ -16,6 +16,7 @@ take the latest publication.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -145,9 +146,13 @@ def published_star(spark: SparkSession, root: str) -> Star:
 
 
 def run_full_load(spark: SparkSession, feeds_dir: str, root: str) -> DataFrame:
-    """Load all six star tables into a run folder, check them, and publish them if they are clean."""
+    """Load all six star tables into a new run folder, check them, and publish them if they are clean.
+
+    Each run writes where no other has, so one that stops or finds violations leaves the published star as
+    it was."""
     feeds = list(RAW_SCHEMAS)
-    run_id = input_fingerprint(spark, feeds_dir, feeds)
+    content = input_fingerprint(spark, feeds_dir, feeds)
+    run_id = f"{content}-{uuid.uuid4().hex}"
     run_dir = f"{root}/runs/{run_id}"
     ingest_catalog(spark, feeds_dir, run_dir)
     for table, feed in STAR_SOURCES.items():
@@ -159,7 +164,7 @@ def run_full_load(spark: SparkSession, feeds_dir: str, root: str) -> DataFrame:
     star = star_from_tables(spark, run_dir)
     write_table(conform_star(star, raw_orders), f"{run_dir}/_violations")
     clean = spark.read.parquet(f"{run_dir}/_violations").limit(1).count() == 0
-    if clean and latest_publication(spark, root) != run_id:
+    if clean and not (latest_publication(spark, root) or "").startswith(content):
         stamp = spark.createDataFrame([(run_id,)], "run_id string").withColumn("published_at", F.current_timestamp())
         stamp.write.mode("append").parquet(f"{root}/published")
     counts = [(t, star.tables()[t].count()) for t in STAR_SOURCES]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions import rules as R
 from starfold.operators.sequence import with_next
-from starfold.plans.sales import money, priced_by, rollup, with_dimension
+from starfold.plans.sales import money, percentage, priced_by, rollup, with_dimension
 from starfold.plans.star import Star
 
 
@@ -71,8 +71,8 @@ def sales_share_by_store_type(star: Star) -> DataFrame:
     """
     by_type = sales_by_store_columns(star, ["store_type"])
     total = F.sum("revenue").over(Window.partitionBy())
-    share = F.try_divide(F.col("revenue") * 100, total)
-    return (by_type.select("store_type", "revenue", money(share).alias("percentage_total(%)"))
+    share = percentage(F.col("revenue"), total)
+    return (by_type.select("store_type", "revenue", share.alias("percentage_total(%)"))
             .orderBy(F.desc_nulls_first("revenue"), F.asc_nulls_last("store_type"))
             .select("store_type", money("revenue").alias("total_sales"), "percentage_total(%)"))
 

@@ -28,6 +28,15 @@ def money(c: str | Column) -> Column:
     return F.round(c, 2).cast(MONEY)
 
 
+def percentage(part: Column, whole: Column) -> Column:
+    """``part`` as a percentage of ``whole``, rounded half away from zero to 2 places; NULL if ``whole`` is 0.
+
+    A decimal quotient is rounded by itself, so rounding it again could go the wrong way. Whole hundredths of
+    a percent are counted instead, which is exact."""
+    half_up = F.call_function("div", F.abs(part) * 20000 + F.abs(whole), F.nullif(F.abs(whole) * 2, F.lit(0)))
+    return (half_up * F.signum(part * 1.0).cast("int") * F.signum(whole * 1.0).cast("int") / F.lit(100).cast("decimal(3,0)")).cast(MONEY)
+
+
 def priced_by(star: Star, keys: Sequence[str], product_columns: Sequence[str] = (),
               orders: DataFrame | None = None) -> DataFrame:
     """Fact lines aggregated to ``keys`` (+ ``product_columns`` of the product row), with

@@ -67,5 +67,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the shared checkpoint root for tables a job writes for itself."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
+    """A folder under the shared checkpoint root for tables a job writes for itself.
+
+    It lies in the configured folder itself, not in the subfolder that Spark makes there for each session,
+    so the next session finds it."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/{name}"

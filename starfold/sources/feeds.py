@@ -14,6 +14,13 @@ def feed_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark can read is a folder."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw feed with its declared schema."""
     if name not in RAW_SCHEMAS:

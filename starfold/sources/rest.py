@@ -9,6 +9,7 @@ that copy rather than from this lazy plan.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import time
 import urllib.error
@@ -22,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 Fetch = Callable[[int], tuple[int, str | None]]
 
 RESPONSE_SCHEMA = "store_id bigint, fetched_at timestamp_ntz, status int, body string"
-RETRY_STATUSES = (429, 500, 502, 503, 504)
+NETWORK_ERROR = 599  # stands for a call that got no response
+RETRY_STATUSES = (429, 500, 502, 503, 504, NETWORK_ERROR)
 
 
 def http_fetcher(base_url: str, headers: dict[str, str] | None = None, timeout: float = 10.0) -> Fetch:
@@ -34,8 +36,8 @@ def http_fetcher(base_url: str, headers: dict[str, str] | None = None, timeout:
                 return response.status, response.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace")
-        except (urllib.error.URLError, TimeoutError) as err:
-            return 599, json.dumps({"message": str(err)})
+        except (OSError, http.client.HTTPException) as err:  # refused, timed out, reset or cut off
+            return NETWORK_ERROR, json.dumps({"message": str(err)})
     return fetch
 
 

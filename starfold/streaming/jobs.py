@@ -16,18 +16,22 @@ from starfold.functions import rules as R
 from starfold.operators import cleaning
 from starfold.plans.star import Star
 from starfold.schemas import RAW_SCHEMAS
+from starfold.sources.feeds import feed_path, is_folder
 from starfold.streaming.tables import KeyedTable
 
 
 def feed_stream(spark: SparkSession, folder: str, feed: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files of raw feed ``feed`` landing in ``folder`` (default name ``<feed>.parquet``), read with the
-    feed's fixed schema, oldest file first."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS[feed]).option("pathGlobFilter", file_glob or f"{feed}.parquet")
-              .option("latestFirst", "false"))
+    """Raw feed ``feed`` as it lands, read with its fixed schema, oldest file first.
+
+    By default that is ``<feed>.parquet`` of ``folder``, a single file or a folder of part files; with
+    ``file_glob``, the files of ``folder`` with such names."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[feed]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if file_glob is None and is_folder(spark, feed_path(folder, feed)):
+        return reader.parquet(feed_path(folder, feed))
+    return reader.option("pathGlobFilter", file_glob or f"{feed}.parquet").parquet(folder)
 
 
 def orders_to_fact(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
