@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.llm import context_tree, decontamination, language, mixing, quality, sharding, similarity, unigram, url_rules
+from starfold.llm import context_tree, decontamination, language, mixing, neighbours, quality, sharding, similarity, unigram, url_rules
 from starfold.llm.columns import spare
 from starfold.sources.feeds import read_table
 
@@ -97,3 +97,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being junk or toxic, and whether it is good enough to train on."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return quality.classify(docs, quality.learn(docs, judged_faults(spark, folder))).select("doc_id", "judged.*")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    return neighbours.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
