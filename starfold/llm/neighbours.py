@@ -64,7 +64,7 @@ def meet(groups: DataFrame, most: int) -> DataFrame:
     return found.select(F.col("x.u").alias("id"), F.struct("x.d", "x.w").alias("e"))
 
 
-def build_graph(nodes: DataFrame, degree: int = 20, rounds: int = 5, block: int = 500) -> DataFrame:
+def build_graph(nodes: DataFrame, degree: int = 24, rounds: int = 5, block: int = 500) -> DataFrame:
     """``id`` and ``near``, the ``degree`` nearest nodes found (distance ``d``, node ``w``), nearest first."""
     largest = nodes.agg(F.max(F.array_max(F.transform("v", F.abs)))).first()[0] or 1.0
 
@@ -97,7 +97,7 @@ def build_graph(nodes: DataFrame, degree: int = 20, rounds: int = 5, block: int
 
 
 def search(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding",
-           beam: int = 60, steps: int = 8, **graph_options) -> DataFrame:
+           beam: int = 300, steps: int = 8, **graph_options) -> DataFrame:
     """The ``k`` nearest rows found for each row of ``vectors`` that ``queries`` holds for, itself left out:
     ``query_id``, ``rank`` (from 1; ties to the smaller key), ``key`` and ``score``, the Euclidean distance.
 
