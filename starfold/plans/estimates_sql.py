@@ -39,7 +39,7 @@ SELECT store_type, MIN(q) FILTER (WHERE cum >= ceil(n * 0.5))::BIGINT AS median_
 FROM r GROUP BY store_type
 """
 
-USER_IDENTITY_CLUSTERS_SQL = f"""
+USER_IDENTITY_CLUSTERS_SQL = rf"""
 WITH RECURSIVE {STAR_CTES},
 keys AS (
   SELECT user_uuid, 'e:' || lower(regexp_replace(email_address, '^\s+|\s+$', '', 'g')) AS k FROM dim_users WHERE email_address IS NOT NULL
