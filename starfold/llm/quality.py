@@ -52,13 +52,17 @@ def measure(text: bytes) -> tuple[list[float], set[bytes]]:
             sum(map(raw.count, lone)) / n, text.count(b" | ") / n], set(text.translate(ALNUM).split())
 
 
+def flags(shares: list[float], words: set[bytes]) -> list[bool]:
+    """What each of ``LABELLERS`` says of a text that ``measure`` gave these for."""
+    nouns, adjectives = len(words & INSULTING_NOUNS), len(words & INSULTING_ADJECTIVES)
+    return [x > least for x, least in zip(shares, JUNK.values())] + [nouns > 0, adjectives > 0, nouns + adjectives > 1]
+
+
 def describe(text: bytes | None) -> np.ndarray:
     """The slots of a text's features: the labellers that flag it, its shares, its words and their beginnings."""
     shares, words = measure(text or b"")
-    nouns, adjectives = len(words & INSULTING_NOUNS), len(words & INSULTING_ADJECTIVES)
-    said = [x > least for x, least in zip(shares, JUNK.values())] + [nouns > 0, adjectives > 0, nouns + adjectives > 1]
     parts = words | {w[:4] for w in words} | {w[:6] for w in words}
-    return np.array([i for i, x in enumerate(said) if x]
+    return np.array([i for i, x in enumerate(flags(shares, words)) if x]
                     + [64 + STEPS * i + min(STEPS - 1, int(x * STEPS)) for i, x in enumerate(shares)]
                     + sorted({crc32(w) % (SLOTS - WORDS) + WORDS for w in parts}), np.int32)
 
@@ -125,7 +129,7 @@ def learn(docs: DataFrame, judged: DataFrame | None = None, key: str = "doc_id",
 
     @F.pandas_udf("long")
     def pattern(texts: pd.Series) -> pd.Series:
-        return pd.Series([sum(1 << int(i) for i in describe(t) if i < 64) for t in texts], dtype="int64")
+        return pd.Series([sum(x << i for i, x in enumerate(flags(*measure(t or b"")))) for t in texts], dtype="int64")
 
     @F.pandas_udf("array<int>")
     def featurize(texts: pd.Series) -> pd.Series:
