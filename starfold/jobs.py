@@ -481,7 +481,7 @@ def repeat_purchase_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def basket_size_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Per store type, the number of sales with each count of distinct products."""
+    """Per store type, the number of baskets (one customer, store and day) with each count of distinct products."""
     return analytics.basket_size_distribution(star_from_feeds(spark, feeds_dir))
 
 

@@ -2,7 +2,8 @@
 
 All reports follow one plan shape (see ``starfold.plans.sales``): the fact is priced against the
 products and aggregated to the key of the next dimension it needs, so every shuffle after the first
-carries one row per key rather than one per line. Windows only run over aggregated tables whose
+carries one row per key rather than one per line. Where sale times are needed beside another key, lines are
+shuffled once to join them. Windows only run over aggregated tables whose
 partitions are bounded (months of a year, products of a category, stores of a country); global
 orderings use the range-partitioned operators in ``starfold.operators.ranks``.
 """
@@ -16,7 +17,7 @@ from starfold.functions import rules as R
 from starfold.operators.ranks import count_below_many, running_totals, with_overall
 from starfold.operators.sequence import with_next
 from starfold.plans.reports import sales_by_date_columns, sales_by_store_columns
-from starfold.plans.sales import money, percentage, priced_by, rollup, with_dimension
+from starfold.plans.sales import money, percentage, priced_by, priced_lines, rollup, with_dimension
 from starfold.plans.star import Star
 
 # Age bands at the time of purchase: (lower bound in whole years, label), ascending.
@@ -70,9 +71,8 @@ def revenue_by_weight_class(star: Star) -> DataFrame:
 
 def revenue_by_country_year(star: Star) -> DataFrame:
     """Lines and revenue per store country and sale year."""
-    per = priced_by(star, ["store_code", "date_uuid"])
-    with_country = rollup(with_dimension(per, star, "dim_store_details", "store_code", ["country_code"]),
-                          ["country_code", "date_uuid"])
+    per = priced_lines(star, ["store_code", "date_uuid"])
+    with_country = with_dimension(per, star, "dim_store_details", "store_code", ["country_code"])
     by = rollup(with_dimension(with_country, star, "dim_date_times", "date_uuid", ["year"]), ["country_code", "year"])
     return (by.orderBy(F.asc_nulls_last("country_code"), F.col("year").try_cast("int"), "year")
             .select("country_code", "year", "order_lines", money("revenue").alias("total_sales")))
@@ -163,7 +163,7 @@ def sales_by_weekday(star: Star) -> DataFrame:
 
 def customer_spend_summary(star: Star) -> DataFrame:
     """Per customer of the fact: lines, units, revenue and first and last purchase."""
-    per = priced_by(star, ["user_uuid", "date_uuid"])
+    per = priced_lines(star, ["user_uuid", "date_uuid"])
     dt = star.date_times.select("date_uuid", R.sale_instant("year", "month", "day", "timestamp").alias("sale_at"))
     joined = per.join(dt, "date_uuid")
     by = rollup(joined, ["user_uuid"], [F.min("sale_at").alias("first_sale_at"), F.max("sale_at").alias("last_sale_at")])
@@ -213,11 +213,10 @@ def top_customers(star: Star, k: int = 10) -> DataFrame:
 
 def web_vs_offline_by_year(star: Star) -> DataFrame:
     """The web shop against all other stores, per sale year."""
-    per = priced_by(star, ["store_code", "date_uuid"])
+    per = priced_lines(star, ["store_code", "date_uuid"])
     typed = with_dimension(per, star, "dim_store_details", "store_code", ["store_type"])
-    by_sale = rollup(typed, [R.sales_channel("store_type").alias("location"), "date_uuid"])
-    joined = with_dimension(by_sale, star, "dim_date_times", "date_uuid", ["year"])
-    by = rollup(joined, ["year", "location"])
+    joined = with_dimension(typed, star, "dim_date_times", "date_uuid", ["year"])
+    by = rollup(joined, ["year", R.sales_channel("store_type").alias("location")])
     return by.select("year", "location", *_money_cols(by))
 
 
@@ -239,14 +238,14 @@ def customer_purchase_gaps(star: Star) -> DataFrame:
 
     Consecutive gaps telescope, so the mean is (last - first) / (purchases - 1); no per-customer sort.
     """
-    counts = star.orders.groupBy("user_uuid", "date_uuid").agg(F.count(F.lit(1)).alias("n"))
+    counts = star.orders.select("user_uuid", "date_uuid", F.lit(1).alias("n"))
     stats = _gap_stats(counts, "user_uuid", star)
     return stats.select("user_uuid", F.col("lines").alias("purchases"), _mean_gap().alias("mean_gap_seconds"))
 
 
 def store_sales_velocity(star: Star) -> DataFrame:
     """Per store: sales, first and last sale, and the mean time between consecutive sales."""
-    counts = star.orders.groupBy("store_code", "date_uuid").agg(F.count(F.lit(1)).alias("n"))
+    counts = star.orders.select("store_code", "date_uuid", F.lit(1).alias("n"))
     stats = _gap_stats(counts, "store_code", star)
     return stats.select("store_code", F.col("lines").alias("sales"), "first_sale_at", "last_sale_at",
                         _mean_gap().alias("mean_gap_seconds"))
@@ -254,7 +253,7 @@ def store_sales_velocity(star: Star) -> DataFrame:
 
 def customer_rfm_scores(star: Star) -> DataFrame:
     """Recency, frequency and monetary value per customer with scores 1-5 by strict rank share."""
-    per = priced_by(star, ["user_uuid", "date_uuid"])
+    per = priced_lines(star, ["user_uuid", "date_uuid"])
     joined = _join_dates(per, star)
     by = rollup(joined, ["user_uuid"], [F.max("sale_date").alias("last_date")])
     rfm = by.select("user_uuid", "order_lines", "revenue", "last_date",
@@ -278,7 +277,7 @@ def customer_rfm_scores(star: Star) -> DataFrame:
 
 def join_cohort_activity(star: Star) -> DataFrame:
     """Active customers and lines per join-year cohort and sale year, with each cohort's size."""
-    counts = star.orders.groupBy("user_uuid", "date_uuid").agg(F.count(F.lit(1)).alias("n"))
+    counts = star.orders.select("user_uuid", "date_uuid", F.lit(1).alias("n"))
     dated = counts.join(star.date_times.select("date_uuid", F.col("year").try_cast("int").alias("sale_year")),
                         "date_uuid")
     per_user_year = dated.groupBy("user_uuid", "sale_year").agg(F.sum("n").alias("n"))
@@ -305,7 +304,7 @@ def product_revenue_pareto(star: Star) -> DataFrame:
 
 def sales_on_expired_cards(star: Star) -> DataFrame:
     """Cards used after the last day of their expiry month: lines and the first such sale date."""
-    counts = star.orders.groupBy("card_number", "date_uuid").agg(F.count(F.lit(1)).alias("n"))
+    counts = star.orders.select("card_number", "date_uuid", F.lit(1).alias("n"))
     dated = _join_dates(counts, star)
     per_card_day = dated.groupBy("card_number", "sale_date").agg(F.sum("n").alias("n"))
     cards = star.cards.where(F.col("expiry_date").isNotNull()).select(
@@ -332,7 +331,7 @@ def whole_years(start: Column, end: Column) -> Column:
 
 def customer_age_band_revenue(star: Star) -> DataFrame:
     """Customers, lines and revenue per customer age band at the time of purchase."""
-    per = priced_by(star, ["user_uuid", "date_uuid"])
+    per = priced_lines(star, ["user_uuid", "date_uuid"])
     dated = rollup(_join_dates(per, star), ["user_uuid", "sale_date"])
     joined = dated.join(star.users.select("user_uuid", "date_of_birth"), "user_uuid")
     band = age_band(whole_years(F.col("date_of_birth"), F.col("sale_date"))).alias("age_band")
@@ -344,7 +343,7 @@ def daily_store_revenue(star: Star) -> DataFrame:
     """Lines, units and revenue per store and sale date (impossible dates skipped), the grain a daily
     dashboard or an incremental export reads; write it partitioned by ``sale_year`` with
     ``starfold.sources.sinks.write_partitioned``."""
-    per = priced_by(star, ["store_code", "date_uuid"])
+    per = priced_lines(star, ["store_code", "date_uuid"])
     by = rollup(_join_dates(per, star), ["store_code", "sale_date"])
     return by.select("store_code", "sale_date", F.year("sale_date").alias("sale_year"), *_money_cols(by))
 
@@ -413,24 +412,24 @@ def repeat_purchase_rate(star: Star, days: int = 90) -> DataFrame:
 
 
 def basket_size_distribution(star: Star) -> DataFrame:
-    """Per store type: how many sales had each number of distinct products, and that count's share of
-    the store type's sales. A sale is one ``date_uuid``; its store type comes from its lines' store."""
-    per_sale = (star.orders.groupBy("date_uuid", "store_code")
-                .agg(F.countDistinct("product_code").alias("basket_size")))
-    typed = per_sale.join(star.dim("dim_store_details", "store_code", "store_type"), "store_code")
-    by = typed.groupBy("store_type", "basket_size").agg(F.count(F.lit(1)).alias("sales"))
+    """Per store type: how many baskets had each number of distinct products, and that count's share of
+    the store type's baskets. A basket is what one customer buys in one store on one day."""
+    dated = _join_dates(star.orders.select("user_uuid", "store_code", "product_code", "date_uuid"), star)
+    baskets = (dated.groupBy("user_uuid", "store_code", "sale_date")
+               .agg(F.countDistinct("product_code").alias("basket_size")))
+    typed = baskets.join(star.dim("dim_store_details", "store_code", "store_type"), "store_code")
+    by = typed.groupBy("store_type", "basket_size").agg(F.count(F.lit(1)).alias("baskets"))
     # One window per store type over its basket sizes: a handful of rows each.
-    share = F.col("sales") * 100 / F.sum("sales").over(Window.partitionBy("store_type"))
-    return by.select("store_type", "basket_size", "sales", money(share.cast("decimal(38,10)")).alias("share_pct"))
+    share = F.col("baskets") * 100 / F.sum("baskets").over(Window.partitionBy("store_type"))
+    return by.select("store_type", "basket_size", "baskets", money(share.cast("decimal(38,10)")).alias("share_pct"))
 
 
 def store_staff_productivity_trend(star: Star) -> DataFrame:
     """Per staffed store row and sale year: lines, revenue and revenue per staff member, to follow
     productivity over time (staff numbers are the store's current headcount)."""
-    per = priced_by(star, ["store_code", "date_uuid"])
+    per = priced_lines(star, ["store_code", "date_uuid"])
     staffed = star.stores.where(F.col("staff_numbers") > 0)
-    with_staff = rollup(with_dimension(per, star, "dim_store_details", "store_code", ["staff_numbers"], staffed),
-                        ["store_code", "staff_numbers", "date_uuid"])
+    with_staff = with_dimension(per, star, "dim_store_details", "store_code", ["staff_numbers"], staffed)
     by = rollup(with_dimension(with_staff, star, "dim_date_times", "date_uuid", ["year"]),
                 ["store_code", "staff_numbers", "year"])
     return by.select("store_code", "staff_numbers", "year", "order_lines", money("revenue").alias("total_sales"),

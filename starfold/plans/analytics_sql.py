@@ -270,11 +270,12 @@ SELECT product_code, COUNT(*) AS customers, SUM(r)::BIGINT AS repeat_customers,
 FROM per_customer GROUP BY product_code
 """
 
-BASKET_SIZE_DISTRIBUTION_SQL = f"""{_W}, per_sale AS (
-  SELECT date_uuid, store_code, COUNT(DISTINCT product_code) AS basket_size FROM fact GROUP BY 1, 2)
-SELECT s.store_type, p.basket_size, COUNT(*) AS sales,
+BASKET_SIZE_DISTRIBUTION_SQL = f"""{_W}, baskets AS (
+  SELECT f.user_uuid, f.store_code, CAST({_SALE_AT} AS DATE) AS sale_date, COUNT(DISTINCT f.product_code) AS basket_size
+  {_FD} WHERE {_SALE_AT} IS NOT NULL GROUP BY 1, 2, 3)
+SELECT s.store_type, b.basket_size, COUNT(*) AS baskets,
   {_m("(COUNT(*) * 100 / SUM(COUNT(*)) OVER (PARTITION BY s.store_type))::DECIMAL(38,10)")} AS share_pct
-FROM per_sale p JOIN dim_store_details s ON s.store_code = p.store_code GROUP BY 1, 2
+FROM baskets b JOIN dim_store_details s ON s.store_code = b.store_code GROUP BY 1, 2
 """
 
 STORE_STAFF_PRODUCTIVITY_TREND_SQL = f"""{_W}

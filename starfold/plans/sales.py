@@ -7,7 +7,8 @@ join does.
 Plan shape: the fact joins the products (broadcast when the catalogue is proven small), then a
 partial aggregate collapses the lines to one row per key (store, sale, customer, card) before the
 shuffle, so a key that holds a large share of all lines (the web shop) costs no more than any other.
-Reports then join that keyed result to the dimension and aggregate again to their own grain.
+Reports then join that keyed result to the dimension and aggregate again to their own grain. Reports that
+need a line's sale time beside another key join single lines instead, and aggregate once.
 """
 
 from __future__ import annotations
@@ -65,6 +66,16 @@ def priced_by(star: Star, keys: Sequence[str], product_columns: Sequence[str] =
         F.sum(F.col("product_price") * F.col("q")).alias("revenue"))
 
 
+def priced_lines(star: Star, keys: Sequence[str]) -> DataFrame:
+    """Single fact lines with ``keys`` and the columns of ``priced_by``, for reports that join sale times next.
+
+    A sale has few lines, so grouping them by sale and another key would shuffle the fact without shrinking it."""
+    lines = star.orders.select(*keys, "product_code", "product_quantity")
+    return lines.join(star.dim("dim_products", "product_code", "product_price"), "product_code").select(
+        *keys, F.lit(1).alias("order_lines"), F.col("product_quantity").alias("units"),
+        (F.col("product_price") * F.col("product_quantity")).alias("revenue"))
+
+
 def rollup(df: DataFrame, keys: Sequence[str | Column], extra: Sequence[Column] = ()) -> DataFrame:
     """Re-aggregate keyed sales to coarser ``keys``."""
     return df.groupBy(*keys).agg(

@@ -79,6 +79,19 @@ def test_plan_shape(spark, data_root, name):
                 raise AssertionError(f"single-partition exchange ({nid}) over {child[1]} in {name}")
 
 
+@pytest.mark.parametrize("name", [
+    "revenue_by_country_year", "customer_spend_summary", "web_vs_offline_by_year", "customer_purchase_gaps",
+    "store_sales_velocity", "customer_rfm_scores", "join_cohort_activity", "sales_on_expired_cards",
+    "customer_age_band_revenue", "daily_store_revenue", "store_revenue_anomalies", "store_staff_productivity_trend",
+    "customer_segments", "monthly_revenue_forecast"])
+def test_lines_are_not_grouped_by_sale_before_sale_times_are_joined(spark, data_root, name):
+    plan = _formatted(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+    shuffles = re.findall(r"Arguments: hashpartitioning\(([^\n]*)", plan)
+    by_sale = [s for s in shuffles if "date_uuid" in s]
+    assert by_sale
+    assert not [s for s in by_sale if re.search(r"user_uuid|store_code|card_number|country_code|staff_numbers|location", s)]
+
+
 def test_store_report_reads_only_needed_fact_columns(spark, data_root):
     plan = _formatted(jobs.sales_by_channel(spark, f"{data_root}/sf0.01"))
     fact_scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "level_0" in line]
