@@ -19,7 +19,7 @@ from starfold.operators.cleaning import CARD_COLUMNS, is_card_header
 Extractor = Callable[[str, bytes], Iterable[tuple[int, list[str | None]]]]
 
 CARD_ROW_SCHEMA = ("source_file string, page int, card_number string, expiry_date string, "
-                   "card_provider string, date_payment_confirmed string")
+                   "card_provider string, date_payment_confirmed string, more_cells array<string>")
 
 
 def paged_text_extractor(delimiter: str = "|") -> Extractor:
@@ -34,9 +34,10 @@ def paged_text_extractor(delimiter: str = "|") -> Extractor:
 
 def scan_document_tables(spark: SparkSession, path: str, extractor: Extractor, width: int = len(CARD_COLUMNS),
                          schema: str = CARD_ROW_SCHEMA) -> DataFrame:
-    """Every table row of every page of the files at ``path`` (a folder or glob), with file and page.
+    """Every table row of every page of the files at ``path`` (a folder or glob), with the file's path and page.
 
-    Rows are padded or cut to ``width`` cells. Headers repeated on each page are kept here; use
+    Rows are padded to ``width`` cells; cells beyond these are kept in the last column of ``schema``, which is
+    NULL for all other rows. Headers repeated on each page are kept here; use
     ``scan_card_pages`` to drop them.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
@@ -44,13 +45,12 @@ def scan_document_tables(spark: SparkSession, path: str, extractor: Extractor, w
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for file_path, content in zip(batch["path"], batch["content"]):
-                name = file_path.rsplit("/", 1)[-1]
+                rows = []
                 for page, cells in extractor(file_path, bytes(content)):
-                    cells = (list(cells) + [None] * width)[:width]
-                    rows.append([name, page, *cells])
-            yield pd.DataFrame(rows, columns=names)
+                    cells = list(cells) + [None] * (width - len(cells))
+                    rows.append([file_path, page, *cells[:width], cells[width:] or None])
+                yield pd.DataFrame(rows, columns=names)
 
     return files.mapInPandas(run, schema)
 

@@ -14,9 +14,9 @@ from starfold.operators.ranks import running_totals
 from starfold.operators.sequence import with_next
 from starfold.plans import pipeline
 from starfold.plans.estimates import user_identity_clusters
-from starfold.plans.models import store_location_clusters, store_type_imputation
+from starfold.plans.models import monthly_revenue_forecast, store_location_clusters, store_type_imputation
 from starfold.plans.sales import percentage
-from starfold.plans.star import star_from_feeds
+from starfold.plans.star import Star, star_from_feeds
 from starfold.sources import rest
 
 
@@ -34,6 +34,19 @@ def test_percentages_are_rounded_once(spark):
     assert got == ["12.34", "-50.00", "12.50", None, "-33.33"]
 
 
+def test_forecasts_of_all_store_types_start_after_the_same_month(spark):
+    months = spark.createDataFrame([("d1", "2020", "11"), ("d2", "2020", "12"), ("d3", "2021", "1")],
+                                   "date_uuid string, year string, month string")
+    stores = spark.createDataFrame([("s1", "Local"), ("s2", "Outlet")], "store_code string, store_type string")
+    products = spark.createDataFrame([("p", decimal.Decimal(10))], "product_code string, product_price decimal(12,2)")
+    # The outlet sold in the first month only: 30, 0 and 0 fall by 15 a month.
+    orders = spark.createDataFrame([("s1", "d1", "p", 1), ("s1", "d2", "p", 2), ("s1", "d3", "p", 3), ("s2", "d1", "p", 3)],
+                                   "store_code string, date_uuid string, product_code string, product_quantity int")
+    star = Star(stores=stores, products=products, date_times=months, orders=orders)
+    got = {tuple(r) for r in monthly_revenue_forecast(star, 1).select("store_type", "year", "month", "forecast_sales", "history_months").collect()}
+    assert got == {("Local", 2021, 2, decimal.Decimal("40.00"), 3), ("Outlet", 2021, 2, decimal.Decimal("0.00"), 3)}
+
+
 def test_white_space_of_any_kind_around_an_address(spark):
     users = spark.createDataFrame([("a", "x@y.z\t", None), ("b", " X@y.z", None), ("c", "w@y.z", None)],
                                   "user_uuid string, email_address string, phone_number string")

@@ -73,7 +73,18 @@ def test_document_pages_keep_file_and_page_and_drop_headers(spark, scratch):
     rows = documents.scan_card_pages(spark, f"{scratch}/*.txt", documents.paged_text_extractor()).collect()
     assert len(rows) == 2 * 3 * 3
     assert len({r.card_number for r in rows}) == len(rows)
-    assert {(r.source_file, r.page) for r in rows} == {(f"cards_{f}.txt", p) for f in range(2) for p in (1, 2, 3)}
+    assert {(r.source_file.removeprefix("file:"), r.page) for r in rows} == {
+        (f"{scratch}/cards_{f}.txt", p) for f in range(2) for p in (1, 2, 3)}
+
+
+def test_documents_of_one_name_stay_apart_and_long_rows_stay_whole(spark, scratch):
+    for folder, line in (("a", "1|01/26|VISA|2020-01-01|x|y"), ("b", "2|01/26")):  # made-up card numbers
+        os.mkdir(f"{scratch}/{folder}")
+        with open(f"{scratch}/{folder}/cards.txt", "w") as out:
+            out.write(line)
+    rows = documents.scan_card_pages(spark, f"{scratch}/*/*.txt", documents.paged_text_extractor()).collect()
+    assert len({r.source_file for r in rows}) == 2
+    assert {r.card_number: r.more_cells for r in rows} == {"1": ["x", "y"], "2": None}
 
 
 def test_rest_fan_out_retries_and_reports_failures(spark, scratch):
