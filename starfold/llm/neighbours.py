@@ -8,7 +8,8 @@ nearest they have met. A search starts at the query's own vector, follows the ed
 
 Equal vectors are one node, so a vector with a third of all rows is as cheap as any. A node meets a
 bounded number of others in a round, through joins on keys that no node dominates. The graph is built
-on vectors rounded to bytes; what a search returns is measured on the original ones.
+on single-precision vectors, so neither a very long vector nor a group of near-equal ones blurs the
+others' distances; what a search returns is measured on the original ones.
 """
 
 from __future__ import annotations
@@ -40,60 +41,77 @@ def nodes_of(vectors: DataFrame, key: str, vector: str, keep: int) -> tuple[Data
     return kept.where(F.col("place") == 1).select("id", "v"), kept.select("id", "member")
 
 
-def nearest_of(block: np.ndarray, ids: np.ndarray, worst: np.ndarray, most: int) -> list[tuple]:
-    """For each of the vectors in ``block``: up to ``most`` others nearer than its ``worst``."""
-    x = block.astype(np.float32)
+def nearest_of(block: np.ndarray, ids: np.ndarray, worst: np.ndarray, fresh: np.ndarray, most: int) -> list[tuple]:
+    """For each of the vectors in ``block``: up to ``most`` others nearer than its ``worst``. Pairs without a
+    ``fresh`` one have met before."""
+    x = block.astype(np.float64)
     size = (x * x).sum(1)
-    d = np.sqrt(np.maximum(size[:, None] + size - 2 * x @ x.T, 0))
+    d = size[:, None] + size - 2 * x @ x.T
+    d[~(fresh[:, None] | fresh)] = np.inf
     np.fill_diagonal(d, np.inf)
     near = np.argpartition(d, min(most, len(ids)) - 1, 1)[:, :most]
-    far = np.take_along_axis(d, near, 1)
-    u, j = np.nonzero(far < worst[:, None])
-    return list(zip(ids[u].tolist(), far[u, j].tolist(), ids[near[u, j]].tolist()))
+    u, j = np.nonzero(np.isfinite(np.take_along_axis(d, near, 1)))
+    w = near[u, j]
+    far = np.sqrt(((x[u] - x[w]) ** 2).sum(1)).astype(np.float32)  # the same for a pair in whichever block it meets
+    nearer = far < worst[u]
+    return list(zip(ids[u[nearer]].tolist(), far[nearer].tolist(), ids[w[nearer]].tolist()))
 
 
 def meet(groups: DataFrame, most: int) -> DataFrame:
-    """Edges (``u``, ``e``) found by comparing the members (``id``, ``code``, ``worst``) of each row's ``all``."""
+    """Edges (``id``, ``e``) found by comparing the members (``id``, ``code``, ``worst``, ``fresh``) of each row's ``all``."""
 
     @F.pandas_udf("array<struct<u: bigint, d: float, w: bigint>>")
-    def compare(ids: pd.Series, codes: pd.Series, worst: pd.Series) -> pd.Series:
-        return pd.Series([nearest_of(np.frombuffer(b"".join(c), np.int8).reshape(len(i), -1), np.asarray(i), np.asarray(w), most)
-                          if len(i) > 1 else [] for i, c, w in zip(ids, codes, worst)])
+    def compare(ids: pd.Series, codes: pd.Series, worst: pd.Series, fresh: pd.Series) -> pd.Series:
+        return pd.Series([nearest_of(np.frombuffer(b"".join(c), np.float32).reshape(len(i), -1), np.asarray(i), np.asarray(w),
+                                     np.asarray(f, bool), most)
+                          if len(i) > 1 else [] for i, c, w, f in zip(ids, codes, worst, fresh)])
 
-    found = groups.select(F.explode(compare("all.id", "all.code", "all.worst")).alias("x"))
-    return found.select(F.col("x.u").alias("id"), F.struct("x.d", "x.w").alias("e"))
+    found = groups.select(F.explode(compare("all.id", "all.code", "all.worst", "all.fresh")).alias("x"))
+    return found.select(F.col("x.u").alias("id"), F.struct("x.d", "x.w").alias("e"), F.lit(False).alias("old"))
 
 
 def build_graph(nodes: DataFrame, degree: int = 24, rounds: int = 5, block: int = 500) -> DataFrame:
     """``id`` and ``near``, the ``degree`` nearest nodes found (distance ``d``, node ``w``), nearest first."""
-    largest = nodes.agg(F.max(F.array_max(F.transform("v", F.abs)))).first()[0] or 1.0
 
     @F.pandas_udf("binary")
     def encode(vectors: pd.Series) -> pd.Series:
-        return pd.Series([np.rint(np.asarray(v) * (127 / largest)).astype(np.int8).tobytes() for v in vectors])
+        return pd.Series([np.asarray(v, np.float32).tobytes() for v in vectors])
 
     coded = nodes.select("id", encode("v").alias("code")).checkpoint()
     blocks = max(1, coded.count() // block)
-    member = F.struct("id", "code", "worst")
-    start = coded.withColumn("worst", F.lit(float("inf")).cast("float"))
+    member = F.struct("id", "code", "worst", "fresh")
+    start = coded.withColumn("worst", F.lit(float("inf")).cast("float")).withColumn("fresh", F.lit(True))
     edges = None
     for turn in range(2):
         groups = start.groupBy(F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(blocks))).agg(F.collect_list(member).alias("all"))
         met = meet(groups, degree)
         edges = met if edges is None else edges.unionByName(met)
-    keep = lambda e: (e.groupBy("id").agg(F.slice(F.array_sort(F.collect_set("e")), 1, degree).alias("near")).checkpoint())
+
+    def keep(edges: DataFrame) -> DataFrame:
+        """The nearest of each node's edges, and which of them (``fresh``) it did not have before."""
+        near = F.slice(F.array_sort(F.collect_set("e")), 1, degree)
+        return (edges.groupBy("id").agg(near.alias("near"), F.collect_set(F.when(F.col("old"), F.col("e.w"))).alias("before"))
+                .select("id", "near", F.array_except("near.w", "before").alias("fresh")).checkpoint())
+
     graph = keep(edges)
-    for turn in range(rounds):
-        forward = graph.select("id", F.explode("near.w").alias("other"))
-        some = Window.partitionBy("other").orderBy(F.xxhash64("id", F.lit(turn)))
+    turn = 0
+    while True:
+        if turn == rounds:
+            return graph.select("id", "near")
+        forward = (graph.select("id", "fresh", F.explode("near.w").alias("other"))
+                   .select("id", "other", F.array_contains("fresh", F.col("other")).alias("fresh")))
+        some = Window.partitionBy("other").orderBy(F.col("fresh").desc(), F.xxhash64("id", F.lit(turn)))
         back = (forward.withColumn("place", F.row_number().over(some)).where(F.col("place") <= degree)
-                .select(F.col("other").alias("id"), F.col("id").alias("other")))
-        pairs = forward.unionByName(back).distinct().withColumnRenamed("id", "center").withColumnRenamed("other", "id")
+                .select(F.col("other").alias("id"), F.col("id").alias("other"), "fresh"))
+        pairs = (forward.unionByName(back).groupBy(F.col("id").alias("center"))
+                 .agg(F.collect_set("other").alias("all"), F.collect_set(F.when(F.col("fresh"), F.col("other"))).alias("new"))
+                 .where(F.size("new") > 0).select("center", "new", F.explode("all").alias("id"))
+                 .select("center", "id", F.array_contains("new", F.col("id")).alias("fresh")))
         worst = graph.select("id", F.when(F.size("near") < degree, float("inf")).otherwise(F.element_at("near", -1)["d"]).cast("float").alias("worst"))
         groups = pairs.join(coded.join(worst, "id"), "id").groupBy("center").agg(F.collect_list(member).alias("all"))
-        old = graph.select("id", F.explode("near").alias("e"))
+        old = graph.select("id", F.explode("near").alias("e"), F.lit(True).alias("old"))
         graph = keep(old.unionByName(meet(groups, 4)))
-    return graph
+        turn += 1
 
 
 def search(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding",

@@ -225,3 +225,22 @@ def test_neighbours(spark):
     assert [v for v, _ in got[0]] == list(range(2000, 2010))
     assert right / len(got) >= 0.9 and not got.keys() & odd.keys()
     assert neighbours.search(table.limit(0), F.lit(True)).count() == 0
+
+
+def true_neighbours(x, q, k):
+    d = ((x - x[q]) ** 2).sum(1)
+    d[q] = np.inf
+    return set(np.argsort(d)[:k].tolist())
+
+
+def test_neighbours_beside_an_outlier_and_near_copies(spark):
+    x = np.random.default_rng(1).normal(size=(3000, 16))
+    x[:1000] = x[0] + x[:1000] * 0.001
+    x[2999] *= 300
+    x = x.astype(np.float32).astype(float)
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<float>")
+    got = defaultdict(set)
+    for r in neighbours.search(table, F.col("vec_id") % 50 == 0, beam=40).collect():
+        got[r.query_id].add(r.vec_id)
+    share = [len(got[q] & true_neighbours(x, q, 10)) / 10 for q in range(0, 3000, 50)]
+    assert np.mean(share[:20]) >= 0.9 and np.mean(share[20:]) >= 0.9
