@@ -3,8 +3,8 @@
 The graph gives each vector its ``degree`` nearest vectors found so far. It starts from random blocks, each
 compared in full. Then, round by round, every vector introduces its neighbours (and some of those that
 have it as one) to each other, since neighbours of neighbours are likely neighbours, and all keep the
-nearest they have met. A search starts at the query's own vector, follows the edges of the nearest
-``beam`` vectors seen and ends when a step brings none nearer.
+nearest they have met, until hardly an edge changes. A search starts at the query's own vector, follows the edges of the nearest
+``beam`` vectors seen and ends when a step brings none nearer. Degree and beam grow with the table.
 
 Equal vectors are one node, so a vector with a third of all rows is as cheap as any. A node meets a
 bounded number of others in a round, through joins on keys that no node dominates. The graph is built
@@ -14,6 +14,8 @@ others' distances; what a search returns is measured on the original ones.
 
 from __future__ import annotations
 
+from math import log2
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -41,6 +43,11 @@ def nodes_of(vectors: DataFrame, key: str, vector: str, keep: int) -> tuple[Data
     return kept.where(F.col("place") == 1).select("id", "v"), kept.select("id", "member")
 
 
+def grown(base: int, nodes: int) -> int:
+    """``base`` for up to 10,000 nodes and a tenth of it more for each doubling from there."""
+    return round(base * (1 + 0.1 * max(0.0, log2(max(1, nodes) / 10_000))))
+
+
 def nearest_of(block: np.ndarray, ids: np.ndarray, worst: np.ndarray, fresh: np.ndarray, most: int) -> list[tuple]:
     """For each of the vectors in ``block``: up to ``most`` others nearer than its ``worst``. Pairs without a
     ``fresh`` one have met before."""
@@ -70,8 +77,10 @@ def meet(groups: DataFrame, most: int) -> DataFrame:
     return found.select(F.col("x.u").alias("id"), F.struct("x.d", "x.w").alias("e"), F.lit(False).alias("old"))
 
 
-def build_graph(nodes: DataFrame, degree: int = 24, rounds: int = 5, block: int = 500) -> DataFrame:
-    """``id`` and ``near``, the ``degree`` nearest nodes found (distance ``d``, node ``w``), nearest first."""
+def build_graph(nodes: DataFrame, degree: int = 24, settled: float = 0.01, block: int = 500) -> DataFrame:
+    """``id`` and ``near``, the ``degree`` nearest nodes found (distance ``d``, node ``w``), nearest first.
+
+    Rounds go on until one changes no more than ``settled`` of all edges."""
 
     @F.pandas_udf("binary")
     def encode(vectors: pd.Series) -> pd.Series:
@@ -96,7 +105,8 @@ def build_graph(nodes: DataFrame, degree: int = 24, rounds: int = 5, block: int
     graph = keep(edges)
     turn = 0
     while True:
-        if turn == rounds:
+        changed, total = graph.agg(F.sum(F.size("fresh")), F.sum(F.size("near"))).first()
+        if (changed or 0) <= settled * (total or 0):
             return graph.select("id", "near")
         forward = (graph.select("id", "fresh", F.explode("near.w").alias("other"))
                    .select("id", "other", F.array_contains("fresh", F.col("other")).alias("fresh")))
@@ -115,14 +125,17 @@ def build_graph(nodes: DataFrame, degree: int = 24, rounds: int = 5, block: int
 
 
 def search(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding",
-           beam: int = 300, steps: int = 8, **graph_options) -> DataFrame:
+           beam: int | None = None, degree: int | None = None) -> DataFrame:
     """The ``k`` nearest rows found for each row of ``vectors`` that ``queries`` holds for, itself left out:
     ``query_id``, ``rank`` (from 1; ties to the smaller key), ``key`` and ``score``, the Euclidean distance.
 
+    ``beam`` and ``degree`` are 300 and 24 for small tables and grow with the number of distinct vectors.
     Rows whose vector is NULL, zero or has a NULL or non-finite component take no part."""
     checkpoint_dir(vectors.sparkSession)
     nodes, members = nodes_of(vectors, key, vector, k + 1)
-    graph = build_graph(nodes, **graph_options)
+    size = nodes.count()
+    beam = beam or grown(300, size)
+    graph = build_graph(nodes, degree or grown(24, size))
     asked = (vectors.where(queries & usable(vector))
              .select(F.col(key).alias("q"), F.col(vector).cast("array<double>").alias("qv"),
                      F.xxhash64(F.transform(F.col(vector).cast("array<double>"), lambda x: x + 0.0)).alias("k")).distinct())
@@ -136,7 +149,7 @@ def search(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id"
     point = F.struct("d", "id")
     # ``seen``: the nearest ``beam`` nodes of each query; ``fresh``: those among them whose edges are still to follow.
     seen = asked.select("q", F.array(F.struct(F.lit(0.0).alias("d"), "id")).alias("seen"), F.array("id").alias("fresh"))
-    for _ in range(steps):
+    while True:
         known = seen.select("q", F.explode("seen.id").alias("id"))
         ahead = (seen.select("q", F.explode("fresh").alias("id")).join(graph, "id").select("q", F.explode("near.w").alias("id"))
                  .distinct().join(known, ["q", "id"], "left_anti"))

@@ -244,3 +244,11 @@ def test_neighbours_beside_an_outlier_and_near_copies(spark):
         got[r.query_id].add(r.vec_id)
     share = [len(got[q] & true_neighbours(x, q, 10)) / 10 for q in range(0, 3000, 50)]
     assert np.mean(share[:20]) >= 0.9 and np.mean(share[20:]) >= 0.9
+
+
+def test_neighbour_graph_is_refined_until_it_settles(spark):
+    x = np.random.default_rng(2).normal(size=(6000, 6))
+    nodes = spark.createDataFrame(list(enumerate(x.tolist())), "id long, v array<double>")
+    neighbours.checkpoint_dir(spark)
+    near = {r.id: {e.w for e in r.near} for r in neighbours.build_graph(nodes, degree=10, block=20).where("id % 60 = 0").collect()}
+    assert np.mean([len(near[q] & true_neighbours(x, q, 10)) / 10 for q in near]) >= 0.9
