@@ -75,10 +75,11 @@ class LabelModel:
     found: np.ndarray
     false: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of the fault for each row of 0/1 ``votes``."""
+    def posterior(self, votes: np.ndarray, prior: np.ndarray | None = None) -> np.ndarray:
+        """The probability of the fault for each row of 0/1 ``votes``; ``prior`` may give each row's own before them."""
+        prior = self.prior if prior is None else np.clip(prior, 1e-6, 1 - 1e-6)
         with_, without = ((votes * np.log(p) + (1 - votes) * np.log(1 - p)).sum(1) for p in (self.found, self.false))
-        return 1 / (1 + np.exp(np.clip(without - with_ + np.log(1 - self.prior) - np.log(self.prior), -500, 500)))
+        return 1 / (1 + np.exp(np.clip(without - with_ + np.log(1 - prior) - np.log(prior), -500, 500)))
 
 
 def fit_labels(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 200) -> LabelModel:
@@ -114,6 +115,11 @@ def fit_scorer(rows: list[np.ndarray], wanted: np.ndarray, rounds: int = 12, rat
     return weights
 
 
+def guess(rows: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """The scorer's probability for each of ``rows``."""
+    return 1 / (1 + np.exp(-np.clip(np.array([weights[x].sum() + weights[SLOTS] for x in rows]), -500, 500)))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     labels: dict[str, LabelModel]
@@ -125,7 +131,8 @@ def learn(docs: DataFrame, judged: DataFrame | None = None, key: str = "doc_id",
     """Weigh the labellers on all of ``docs`` and fit the scorer on about ``sample`` of them.
 
     ``judged`` may hold judgements by people: ``key`` and, for each fault, 1, 0 or NULL. They settle the
-    labels of their documents, and the scorer's sample is then drawn from these."""
+    labels of their documents, of which the scorer gets about ``sample`` more. A first scorer, fitted on
+    these alone, then gives each other document the prior that its labellers' flags are weighed against."""
 
     @F.pandas_udf("long")
     def pattern(texts: pd.Series) -> pd.Series:
@@ -148,18 +155,23 @@ def learn(docs: DataFrame, judged: DataFrame | None = None, key: str = "doc_id",
     labels = {f: fit_labels(votes[:, at], counts, seen[f].to_numpy(float)) for f, at in columns.items()}
 
     settled = seen[faults].notna().any(axis=1).to_numpy()
-    part = min(1.0, sample / max(1.0, counts[settled].sum() if settled.any() else counts.sum()))
-    drawn = (known if settled.any() else docs.select(F.col(key).alias("k"), *[F.lit(None).cast("int").alias(f) for f in faults]))
-    drawn = drawn.where(uniform("k") < F.lit(part)).limit(2 * sample)
-    rows = docs.join(F.broadcast(drawn), F.col(key) == F.col("k")).limit(2 * sample)
+    part = lambda of: F.lit(min(1.0, sample / max(1.0, counts[of].sum())))
+    people = known.where(F.coalesce(*faults).isNotNull())
+    others = (docs.select(F.col(key).alias("k")).where(uniform("k") < part(~settled)).distinct().join(people, "k", "left_anti")
+              .select("k", *[F.lit(None).cast("int").alias(f) for f in faults]).limit(2 * sample))
+    drawn = people.where(uniform("k") < part(settled)).limit(2 * sample).unionByName(others)
+    rows = docs.join(F.broadcast(drawn), F.col(key) == F.col("k")).limit(4 * sample)
     table = rows.select(featurize(content).alias("slots"), *[F.col(f).cast("double") for f in faults]).toArrow()
     slots = [np.asarray(x, np.int32) for x in table["slots"].to_numpy()]
     said = np.array([np.isin(np.arange(len(LABELLERS)), x) for x in slots], float).reshape(-1, len(LABELLERS))
     weights = []
     for fault, at in columns.items():
         person = table[fault].to_numpy().astype(float)
-        wanted = np.where(np.isnan(person), labels[fault].posterior(said[:, at]), person)
-        weights.append(fit_scorer([x[x < WORDS] if fault == "junk" else x for x in slots], wanted))  # no word is junk
+        features = [x[x < WORDS] if fault == "junk" else x for x in slots]  # no word is junk
+        sure = np.flatnonzero(~np.isnan(person))
+        prior = guess(features, fit_scorer([features[i] for i in sure], person[sure])) if len(sure) else None
+        wanted = np.where(np.isnan(person), labels[fault].posterior(said[:, at], prior), person)
+        weights.append(fit_scorer(features, wanted))
     return QualityModel(labels, np.array(weights))
 
 

@@ -206,6 +206,18 @@ def test_quality(spark, none):
     assert quality.classify(none, quality.learn(none)).count() == 0
 
 
+def test_quality_learns_from_documents_that_nobody_judged(spark):
+    # Made-up documents. "grubnak" stands beside listed insults, but only where nobody has judged.
+    plain = [sentence(i, 80) for i in range(200)]
+    judged = plain[:60] + [sentence(i, 80) + " you stupid pathetic idiot" for i in range(300, 320)]
+    others = plain[60:] + [sentence(i, 80) + " grubnak you stupid pathetic idiot" for i in range(400, 460)]
+    table = spark.createDataFrame(list(enumerate(judged + others)), "doc_id long, text string")
+    people = spark.createDataFrame([(i, 0, int(i >= 60)) for i in range(80)], "doc_id long, junk int, toxic int")
+    ask = spark.createDataFrame([(sentence(500, 80),), (sentence(500, 80) + " grubnak",)], "text string")
+    known, new = (r.judged.toxic for r in quality.classify(ask, quality.learn(table, people)).orderBy("text").collect())
+    assert new > 2 * known
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(0)
     vectors = {i: rng.normal(size=16).tolist() for i in range(1500)}
