@@ -7,9 +7,10 @@ its longer contexts together; the ratio of the two says how much weight the node
 new decision against the estimates of longer contexts. A context that training never met takes the
 estimate of its longest known ending. The sum of the logarithms over a text is its code length.
 
-Spark counts the byte sequences of all training texts. Of each depth, the most frequent contexts with up
-to ``max_runs`` sequences become tree nodes that go to every task; the counts of all others still enter
-the shorter contexts. Texts are scored where they lie, whole.
+Spark counts the byte sequences of all training texts, and all of them stay in a table. Contexts that share
+their last two bytes form a branch, which one task can weigh; only the nodes above the branches, of which
+bytes allow no more than some 65,000, are gathered. The code lengths of the most frequent sequences go to every
+task, which settles nearly all of a text where it lies; the rest is looked up in the branches.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from math import lgamma
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfold.llm.columns import LOWER
+from starfold.llm.columns import LOWER, small_batches, spare
 from starfold.session import checkpoint_dir
 
 
@@ -91,7 +92,7 @@ def parents(ids: np.ndarray, depth: int, above: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class ContextTree:
+class Nodes:
     """Per depth: the sorted ids of the nodes and the probability of a one for decisions that end there."""
 
     ids: list[np.ndarray]
@@ -113,54 +114,115 @@ class ContextTree:
             total -= np.log2(np.where(byte >> np.uint64(7 - known) & np.uint64(1), one, 1 - one))
         return total
 
+
+@dataclass(frozen=True)
+class Lengths:
+    """Code lengths in bits of some runs, which are sorted."""
+
+    runs: np.ndarray
+    bits: np.ndarray
+
     @cached_property
     def cache(self) -> tuple[np.ndarray, np.ndarray]:
         """Hash slots for runs already seen by this task: the run and its code length."""
         return np.full(1 << 21, ~np.uint64(0)), np.zeros(1 << 21)
 
-    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """Code length in bits of each text with its end."""
-        runs, sizes = byte_runs(texts, len(self.ids) - 1)
+    def find(self, runs: np.ndarray) -> np.ndarray:
+        """The code length of each of ``runs``, NaN where it is not among these."""
         keys, lengths = self.cache
         slot = runs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(43)
         known = keys[slot] == runs
         value = lengths[slot]
         if not known.all():
             new, where = np.unique(runs[~known], return_inverse=True)
-            bits = self.bits(new)
+            bits = np.full(len(new), np.nan)
+            if len(self.runs):
+                place = np.minimum(np.searchsorted(self.runs, new), len(self.runs) - 1)
+                bits = np.where(self.runs[place] == new, self.bits[place], np.nan)
             value[~known] = bits[where]
             at = new * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(43)
             free = keys[at] == ~np.uint64(0)
             keys[at[free]] = new[free]
             stays = keys[at] == new  # of several new runs for one slot
             lengths[at[stays]] = bits[stays]
-        return np.add.reduceat(value, np.cumsum(sizes) - sizes)
+        return value
+
+
+def levels(runs: np.ndarray, counts: np.ndarray, depths: range) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The decisions of each of ``depths`` in ``runs`` with their ``counts``."""
+    out = []
+    for d in depths:
+        short, where = np.unique(runs & np.uint64((1 << 8 * (d + 1)) - 1), return_inverse=True)
+        out.append(bit_nodes(short, np.bincount(where, counts, len(short)).astype(np.int64)))
+    return out
 
 
-def weigh(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """The tree of the sorted byte runs and counts of each depth."""
-    nodes = [bit_nodes(runs, counts) for runs, counts in levels]
-    own = [estimate(zeros, ones) for _, zeros, ones in nodes]
-    total, weight = [*own], [np.ones(len(x)) for x in own]
-    for d in range(len(nodes) - 2, -1, -1):
+def rise(nodes: list[tuple], first: int, longer: np.ndarray | None = None) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Log probability and weight of the nodes of each depth from ``first``, longest contexts first weighed.
+    ``longer``: the log probability of what lies below the last depth; None if nothing does."""
+    total, weight = [], []
+    for d in range(len(nodes) - 1, -1, -1):
         ids, zeros, ones = nodes[d]
-        below, zeros_below, ones_below = nodes[d + 1]
-        up = parents(below, d + 1, ids)
-        rest = [n - np.bincount(up, m, len(ids)) for n, m in ((zeros, zeros_below), (ones, ones_below))]
-        longer = np.bincount(up, total[d + 1], len(ids)) + estimate(*rest)  # rest: in contexts that aren't nodes
-        total[d] = np.logaddexp(own[d], longer) - np.log(2)
-        weight[d] = np.exp(own[d] - np.log(2) - total[d])
-    out, settled, left = [], None, None
+        own = estimate(zeros, ones)
+        both = own if longer is None else np.logaddexp(own, longer) - np.log(2)
+        total.insert(0, both)
+        weight.insert(0, np.ones(len(ids)) if longer is None else np.exp(own - np.log(2) - both))
+        if d:
+            longer = np.bincount(parents(ids, first + d, nodes[d - 1][0]), both, len(nodes[d - 1][0]))
+    return total, weight
+
+
+def sink(nodes: list[tuple], weight: list[np.ndarray], first: int, above: tuple | None = None) -> tuple[Nodes, tuple]:
+    """The nodes with their probabilities of a one, and for the last depth what ``above`` is for the first: the
+    ids, the probability already settled and the weight left for longer contexts."""
+    out = []
     for d, (ids, zeros, ones) in enumerate(nodes):
         here = (ones + 0.5) / (zeros + ones + 1.0)
-        if d:
-            up = parents(ids, d, nodes[d - 1][0])
-            settled, left = settled[up], left[up]
-        else:
-            settled, left = np.zeros(len(ids)), np.ones(len(ids))
+        up = parents(ids, first + d, above[0]) if above else None
+        settled, left = (above[1][up], above[2][up]) if above else (np.zeros(len(ids)), np.ones(len(ids)))
         out.append((settled + left * here).astype(np.float32))
-        settled, left = settled + left * weight[d] * here, left * (1 - weight[d])
-    return ContextTree([n[0] for n in nodes], out)
+        above = ids, settled + left * weight[d] * here, left * (1 - weight[d])
+    return Nodes([n[0] for n in nodes], out), above
+
+
+def branch(parts: int) -> Column:
+    """The part that a run's branch, its context's last two bytes, belongs to."""
+    return F.pmod(F.xxhash64(F.shiftright("run", 8).bitwiseAND(F.lit(0xFFFF))), F.lit(parts))
+
+
+@dataclass(frozen=True)
+class ContextTree:
+    """``runs``: every distinct byte run of the training texts with its count ``n``; ``top``: the nodes of
+    contexts of up to one byte; ``above``: what ``sink`` passes on from them."""
+
+    runs: DataFrame
+    depth: int
+    parts: int
+    top: Nodes
+    above: tuple
+
+    def lengths(self, asked: DataFrame) -> DataFrame:
+        """``run`` and ``bits``, the code length of its last byte, for the distinct ``run`` of ``asked``."""
+        depth, top, above = self.depth, self.top, self.above
+
+        def find(rows: pd.DataFrame) -> pd.DataFrame:
+            runs, n = rows["run"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+            wanted = runs[n == 0]
+            if not len(wanted):
+                return pd.DataFrame({"run": np.zeros(0, np.int64), "bits": np.zeros(0)})
+            nodes = levels(runs[n > 0], n[n > 0], range(2, depth + 1)) if (n > 0).any() else []
+            below = sink(nodes, rise(nodes, 2)[1], 2, above)[0] if nodes else Nodes([], [])
+            bits = Nodes(top.ids + below.ids, top.ones + below.ones).bits(wanted)
+            return pd.DataFrame({"run": wanted.view(np.int64), "bits": bits})
+
+        both = self.runs.select("run", "n").unionByName(asked.select("run", F.lit(0).cast("long").alias("n")))
+        return both.groupBy(branch(self.parts)).applyInPandas(find, "run long, bits double")
+
+    def bits(self, runs: np.ndarray) -> np.ndarray:
+        """Code length in bits of the last byte of each of ``runs``, given the bytes before it."""
+        asked = self.runs.sparkSession.createDataFrame(pd.DataFrame({"run": np.unique(runs).view(np.int64)}))
+        found = self.lengths(asked).toPandas().set_index("run")["bits"]
+        return found.loc[runs.view(np.int64)].to_numpy()
 
 
 def least_count(counts: DataFrame, limit: int, count: str = "n", rows: str | None = None) -> int:
@@ -174,18 +236,8 @@ def least_count(counts: DataFrame, limit: int, count: str = "n", rows: str | Non
     return int(values[order[fits - 1]]) if fits else int(values.max(initial=0)) + 1
 
 
-def frequent_contexts(runs: DataFrame, limit: int) -> DataFrame:
-    """All runs of the most frequent contexts that together have no more than ``limit`` runs."""
-    if runs.count() <= limit:
-        return runs
-    context = F.shiftright("run", 8)
-    contexts = runs.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("runs"))
-    kept = contexts.where(F.col("total") >= least_count(contexts, limit, "total", "runs"))
-    return runs.join(kept, context == F.col("context"), "left_semi")
-
-
-def learn(texts: DataFrame, text: str = "text", depth: int = 5, max_runs: int = 400_000) -> ContextTree:
-    """The tree of all texts; NULL counts as an empty text."""
+def learn(texts: DataFrame, text: str = "text", depth: int = 5) -> ContextTree:
+    """The tree of all texts, with contexts of up to ``depth`` bytes, 2 to 7; NULL counts as an empty text."""
     checkpoint_dir(texts.sparkSession)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,23 +246,60 @@ def learn(texts: DataFrame, text: str = "text", depth: int = 5, max_runs: int =
                 runs, n = np.unique(byte_runs(group, depth)[0], return_counts=True)
                 yield pd.DataFrame({"run": runs.view(np.int64), "n": n})
 
-    runs = texts.select(F.col(text).cast("binary")).mapInPandas(count, "run long, n long")
-    levels = []
-    for d in range(depth, -1, -1):  # each depth from the next longer contexts
-        ending = F.col("run").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1))
-        runs = runs.groupBy(ending.alias("run")).agg(F.sum("n").alias("n")).checkpoint()
-        table = frequent_contexts(runs, max_runs).toArrow()
-        order = np.argsort(table["run"].to_numpy())
-        levels.insert(0, (table["run"].to_numpy()[order].view(np.uint64), table["n"].to_numpy()[order]))
-    return weigh(levels) if len(levels[0][0]) else ContextTree([np.zeros(0, np.uint64)], [np.zeros(0, np.float32)])
-
-
-def score(docs: DataFrame, tree: ContextTree, text: str = "text", out: str = "code_length") -> DataFrame:
+    def weigh(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes = levels(rows["run"].to_numpy().view(np.uint64), rows["n"].to_numpy(), range(2, depth + 1))
+        up, where = np.unique(nodes[0][0] & np.uint64(0xFFFF), return_inverse=True)
+        return pd.DataFrame({"id": up.view(np.int64), "total": np.bincount(where, rise(nodes, 2)[0][0], len(up))})
+
+    runs = (texts.select(F.col(text).cast("binary")).mapInPandas(count, "run long, n long")
+            .groupBy("run").agg(F.sum("n").alias("n")).checkpoint())
+    parts = 1 + runs.count() // 50_000
+    short = runs.groupBy(F.col("run").bitwiseAND(F.lit(0xFFFF)).alias("run")).agg(F.sum("n").alias("n")).toPandas()
+    if short.empty:
+        return ContextTree(runs, depth, parts, Nodes([], []), (np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)))
+    nodes = levels(short["run"].to_numpy().view(np.uint64), short["n"].to_numpy(), range(2))
+    below = (runs.groupBy(branch(parts)).applyInPandas(weigh, "id long, total double")
+             .groupBy("id").agg(F.sum("total").alias("total")).toPandas().sort_values("id"))
+    top, above = sink(nodes, rise(nodes, 0, below["total"].to_numpy())[1], 0)
+    return ContextTree(runs, depth, parts, top, above)
+
+
+def settle(docs: DataFrame, tree: ContextTree, text: str = "text", out: str = "code", common: int = 400_000) -> DataFrame:
+    """``docs`` with ``out``: the ``bits`` of each text's runs that are among the ``common`` most frequent ones, and
+    the others (``rare``), for ``complete``."""
+    top = tree.lengths(tree.runs.where(F.col("n") >= least_count(tree.runs, common))).toPandas().sort_values("run")
+    order = np.argsort(top["run"].to_numpy().view(np.uint64))
+    known, depth = Lengths(top["run"].to_numpy().view(np.uint64)[order], top["bits"].to_numpy()[order]), tree.depth
+
+    @F.pandas_udf("bits double, rare array<long>")
+    def look_up(texts: pd.Series) -> pd.DataFrame:
+        bits, rare = [], []
+        for group in chunks(texts, 1 << 20):
+            runs, sizes = byte_runs(group, depth)
+            value = known.find(runs)
+            open_, starts = np.isnan(value), np.cumsum(sizes) - sizes
+            bits.extend(np.add.reduceat(np.where(open_, 0, value), starts).tolist())
+            rare.extend(np.split(runs[open_].view(np.int64), np.cumsum(np.add.reduceat(open_.astype(np.int64), starts))[:-1]))
+        return pd.DataFrame({"bits": bits, "rare": rare})
+
+    return docs.withColumn(out, look_up(F.col(text).cast("binary")))
+
+
+def complete(docs: DataFrame, tree: ContextTree, code: str = "code", out: str = "code_length") -> DataFrame:
+    """``docs`` with ``out``, the bits of each whole text, in place of what ``settle`` left in ``code``."""
+    row = spare(docs, "row_number")[0]
+    # Written once, so that a task that runs again can't number rows anew.
+    with small_batches(docs.sparkSession):
+        first = docs.withColumn(row, F.monotonically_increasing_id()).checkpoint()
+    rare = first.select(F.col(row).alias("r"), F.explode(f"{code}.rare").alias("run"))
+    rest = rare.join(tree.lengths(rare.select("run").distinct()), "run").groupBy("r").agg(F.sum("bits").alias("s"))
+    return (first.join(rest, F.col(row) == F.col("r"), "left")
+            .select(*[F.col(c) for c in docs.columns if c not in (code, out)],
+                    (F.col(code)["bits"] + F.coalesce("s", F.lit(0.0))).alias(out)))
+
+
+def score(docs: DataFrame, tree: ContextTree, text: str = "text", out: str = "code_length", common: int = 400_000) -> DataFrame:
     """``docs`` with ``out``, the bits that the tree needs for each whole text and its end. NULL counts as an
     empty text; A-Z count as lower case."""
-
-    @F.pandas_udf("double")
-    def bits(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([tree.code_lengths(group) for group in chunks(texts, 1 << 20)] or [np.zeros(0)]))
-
-    return docs.withColumn(out, bits(F.col(text).cast("binary")))
+    code = spare(docs, "code")[0]
+    return complete(settle(docs, tree, text, code, common), tree, code, out)

@@ -77,8 +77,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 7) == 2).alias("held_out"))
     known = docs.where(~F.col("held_out"))
     words = unigram.count_words(known)
-    coded = context_tree.score(docs, context_tree.learn(known))
-    return (unigram.score(coded, words)
+    tree = context_tree.learn(known)
+    coded = context_tree.settle(docs, tree)
+    return (context_tree.complete(unigram.score(coded, words), tree)  # once the texts are no longer carried along
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens"),
                     "base_score", (-F.col("code_length") * F.log10(F.lit(2.0))).alias("score")))
 

@@ -166,6 +166,41 @@ def test_context_tree_is_a_distribution(spark, docs, none):
     assert context_tree.score(none, tree).count() == 0
 
 
+def test_context_tree_keeps_rare_contexts(docs):
+    tree = context_tree.learn(docs, depth=3)
+    seen = defaultdict(Counter)  # context -> next bit, for contexts of bytes and the bits already known
+    texts = [(r.text or "").encode().lower() for r in docs.collect()]
+    steps = lambda t: [(t[i - 3:i], f"{t[i]:08b}"[:k], int(f"{t[i]:08b}"[k])) for i in range(3, len(t)) for k in range(8)]
+    for t in texts:
+        for before, known, bit in steps(bytes(3) + t + b"\0"):
+            for d in range(4):
+                seen[before[3 - d:], known][bit] += 1
+    below = defaultdict(list)
+    for before, known in seen:
+        if before:
+            below[before[1:], known].append((before, known))
+    own = lambda c: math.lgamma(c[0] + 0.5) + math.lgamma(c[1] + 0.5) - math.lgamma(c[0] + c[1] + 1) - math.log(math.pi)
+    total, weight = {}, {}
+    for node in sorted(seen, key=lambda n: -len(n[0])):
+        mine, longer = own(seen[node]), sum(total[n] for n in below[node])
+        total[node] = np.logaddexp(mine, longer) - math.log(2) if below[node] else mine
+        weight[node] = math.exp(mine - math.log(2) - total[node]) if below[node] else 1
+
+    def bits(before, known, bit):
+        settled, left = 0, 1
+        for d in range(4):
+            node = before[3 - d:], known
+            one = (seen[node][1] + 0.5) / (seen[node].total() + 1)
+            if d == 3 or (before[2 - d:], known) not in seen:
+                return -math.log2(abs(1 - bit - settled - left * one))
+            settled, left = settled + left * weight[node] * one, left * (1 - weight[node])
+
+    want = {t: sum(bits(*s) for s in steps(bytes(3) + t + b"\0")) for t in {*texts} if len(t) < 2000}
+    for common in (0, 100, 1_000_000):
+        got = {(r.text or "").encode().lower(): r.code_length for r in context_tree.score(docs, tree, common=common).collect()}
+        assert {t: got[t] for t in want} == pytest.approx(want, rel=1e-4)
+
+
 def test_word_frequencies(docs):
     texts = [r.text for r in docs.collect()]
     tokens = lambda t: [*(t or "").encode().lower().split(), None]
