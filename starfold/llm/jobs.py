@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.llm import context_tree, decontamination, language, mixing, neighbours, quality, sharding, similarity, unigram, url_rules
+from starfold.llm import (context_tree, decontamination, language, mixing, neighbours, quality, repeated_lines, sharding, similarity,
+                          source_audit, unigram, url_rules)
 from starfold.llm.columns import spare
 from starfold.sources.feeds import read_table
 
@@ -103,3 +104,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth vector."""
     return neighbours.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once lines that three or more share stay in the latest one only."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept = repeated_lines.drop_repeated_lines(docs.withColumn("n_lines", F.size(repeated_lines.split_lines("text")).cast("long")))
+    return kept.select("doc_id", "n_lines", repeated_lines.lost_lines("kept").cast("long").alias("n_dropped"),
+                       F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every two sources of a language lie apart, and the 200 terms that set each source apart most."""
+    return source_audit.audit(read_table(spark, folder, "documents"))
