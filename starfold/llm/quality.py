@@ -1,31 +1,38 @@
 """Document quality from weak labels: overlapping heuristics, weighed by how they agree.
 
 Simple labellers each flag one defect. Those of one *fault* overlap: ``junk`` is looked for as repetition,
-shouting, stray symbols and tables, ``toxic`` as insults. How often each labeller is right is not known, so
-expectation-maximisation estimates it from how they agree: which share of documents has the fault, and how
-often each labeller flags documents with and without it. The documents count by their pattern of
-flags, so the estimate covers all of them through one small table.
-
-The resulting probabilities are the training labels of a linear scorer over hashed features (flags, shares,
-words and beginnings of words). It is fitted on about ``sample`` documents picked by hash and then scores every
-document where it lies, which also finds faults that no labeller knows, such as insults of other languages.
+shouting, stray symbols and tables, ``toxic`` as insults and as telling words: words and beginnings of words that stand
+in many documents judged toxic and hardly in others, whatever the language. How often each labeller is right is not
+known, so expectation-maximisation estimates it from how they agree: which share of documents has the fault, and how
+often each labeller flags documents with and without it. The documents count by their pattern of flags, so the
+estimate covers all of them through one small table.
+
+The resulting probabilities are the training labels of a logistic scorer over hashed features (flags, shares, words
+and beginnings of words). It is fitted on about ``sample`` documents picked by hash, by gradients that the executors
+sum up, and then scores every document where it lies.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starfold.llm.columns import ALNUM, uniform
+from starfold.session import checkpoint_dir
 
-SLOTS = 1 << 16
+SLOTS = 1 << 18
 UPPER = bytes(range(65, 91))
 LETTERS = UPPER + bytes(range(97, 123))
 SYMBOLS = b"#$%&*+/<=>@[\\]^_{|}~!"
@@ -35,7 +42,9 @@ INSULTING_ADJECTIVES = frozenset(b"stupid pathetic worthless disgusting brainles
 # The labellers of junk with the share from which each flags a text.
 JUNK = {"repeated_words": 0.15, "repeated_pairs": 0.5, "capitals": 0.25, "symbols": 0.03, "symbol_runs": 0.1,
         "lone_symbols": 0.1, "bars": 0.1}
-FAULTS = {"junk": list(JUNK), "toxic": ["insulting_nouns", "insulting_adjectives", "several_insults"]}
+TELLING = 3  # labellers that each have a part of the telling words
+FAULTS = {"junk": list(JUNK), "toxic": ["insulting_nouns", "insulting_adjectives", "several_insults"]
+          + [f"telling_words_{i}" for i in range(TELLING)]}
 LABELLERS = [name for names in FAULTS.values() for name in names]
 STEPS = 32  # a share is one of so many features
 WORDS = 64 + STEPS * len(JUNK)  # the first slot of words; before it flags and shares
@@ -52,19 +61,43 @@ def measure(text: bytes) -> tuple[list[float], set[bytes]]:
             sum(map(raw.count, lone)) / n, text.count(b" | ") / n], set(text.translate(ALNUM).split())
 
 
-def flags(shares: list[float], words: set[bytes]) -> list[bool]:
+def beginnings(words: set[bytes]) -> set[bytes]:
+    """The words and their first four and six bytes."""
+    return words | {w[:4] for w in words} | {w[:6] for w in words}
+
+
+def flags(shares: list[float], words: set[bytes], telling: dict[bytes, int]) -> list[bool]:
     """What each of ``LABELLERS`` says of a text that ``measure`` gave these for."""
     nouns, adjectives = len(words & INSULTING_NOUNS), len(words & INSULTING_ADJECTIVES)
-    return [x > least for x, least in zip(shares, JUNK.values())] + [nouns > 0, adjectives > 0, nouns + adjectives > 1]
+    told = {telling[w] for w in telling.keys() & beginnings(words)} if telling else ()
+    return ([x > least for x, least in zip(shares, JUNK.values())] + [nouns > 0, adjectives > 0, nouns + adjectives > 1]
+            + [i in told for i in range(TELLING)])
 
 
-def describe(text: bytes | None) -> np.ndarray:
+def describe(text: bytes | None, telling: dict[bytes, int]) -> np.ndarray:
     """The slots of a text's features: the labellers that flag it, its shares, its words and their beginnings."""
     shares, words = measure(text or b"")
-    parts = words | {w[:4] for w in words} | {w[:6] for w in words}
-    return np.array([i for i, x in enumerate(flags(shares, words)) if x]
+    return np.array([i for i, x in enumerate(flags(shares, words, telling)) if x]
                     + [64 + STEPS * i + min(STEPS - 1, int(x * STEPS)) for i, x in enumerate(shares)]
-                    + sorted({crc32(w) % (SLOTS - WORDS) + WORDS for w in parts}), np.int32)
+                    + sorted({crc32(w) % (SLOTS - WORDS) + WORDS for w in beginnings(words)}), np.int32)
+
+
+def telling_words(judged: DataFrame, text: str, fault: str, least: int = 5, most: int = 5_000) -> dict[bytes, int]:
+    """Words and beginnings in at least ``least`` of the ``judged`` texts with the ``fault`` and in hardly any without,
+    each with the labeller it belongs to; if there are more than ``most``, the commonest."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen = [Counter(), Counter()]
+            for t, bad in zip(batch.iloc[:, 0], batch.iloc[:, 1]):
+                seen[int(bad)].update(beginnings(set((t or b"").translate(ALNUM).split())))
+            yield pd.DataFrame([(w, n, seen[0][w]) for w, n in seen[1].items()] + [(w, 0, n) for w, n in seen[0].items() if w not in seen[1]],
+                               columns=["word", "bad", "good"])
+
+    found = (judged.where(F.col(fault).isNotNull()).select(F.col(text).cast("binary"), F.col(fault))
+             .mapInPandas(count, "word binary, bad long, good long").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+             .where((F.col("bad") >= least) & (F.col("good") * 50 <= F.col("bad"))).orderBy(F.desc("bad"), "word").limit(most).collect())
+    return {bytes(r.word): crc32(r.word) % TELLING for r in found}
 
 
 @dataclass(frozen=True)
@@ -75,11 +108,10 @@ class LabelModel:
     found: np.ndarray
     false: np.ndarray
 
-    def posterior(self, votes: np.ndarray, prior: np.ndarray | None = None) -> np.ndarray:
-        """The probability of the fault for each row of 0/1 ``votes``; ``prior`` may give each row's own before them."""
-        prior = self.prior if prior is None else np.clip(prior, 1e-6, 1 - 1e-6)
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of the fault for each row of 0/1 ``votes``."""
         with_, without = ((votes * np.log(p) + (1 - votes) * np.log(1 - p)).sum(1) for p in (self.found, self.false))
-        return 1 / (1 + np.exp(np.clip(without - with_ + np.log(1 - prior) - np.log(prior), -500, 500)))
+        return 1 / (1 + np.exp(np.clip(without - with_ + np.log(1 - self.prior) - np.log(self.prior), -500, 500)))
 
 
 def fit_labels(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 200) -> LabelModel:
@@ -98,32 +130,21 @@ def fit_labels(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds:
     return model
 
 
-def fit_scorer(rows: list[np.ndarray], wanted: np.ndarray, rounds: int = 12, rate: float = 0.3, shrink: float = 1e-4) -> np.ndarray:
-    """Weights (the last is the intercept) of a logistic scorer, by adaptive gradient steps on small batches."""
-    weights, seen = np.zeros(SLOTS + 1), np.full(SLOTS + 1, 1e-8)
-    order = np.random.default_rng(0).permutation(len(rows))
-    for _ in range(rounds):
-        for at in range(0, len(order), 64):
-            batch = order[at:at + 64]
-            slots = np.concatenate([np.append(rows[i], SLOTS) for i in batch])
-            owner = np.repeat(np.arange(len(batch)), [len(rows[i]) + 1 for i in batch])
-            guess = 1 / (1 + np.exp(-np.clip(np.bincount(owner, weights[slots], len(batch)), -30, 30)))
-            touched, where = np.unique(slots, return_inverse=True)
-            slope = np.bincount(where, (guess - wanted[batch])[owner]) / len(batch) + shrink * weights[touched]
-            seen[touched] += slope**2
-            weights[touched] -= rate * slope / np.sqrt(seen[touched])
-    return weights
-
-
-def guess(rows: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """The scorer's probability for each of ``rows``."""
-    return 1 / (1 + np.exp(-np.clip(np.array([weights[x].sum() + weights[SLOTS] for x in rows]), -500, 500)))
+def fit_scorer(rows: DataFrame, wanted: str) -> np.ndarray:
+    """Weights (the last is the intercept) of a logistic scorer of ``rows``, whose labels are the probabilities
+    ``wanted``: a row counts as a case of the fault with that weight, and as none with the rest."""
+    sides = F.array(F.struct(F.lit(1.0).alias("label"), F.col(wanted).alias("weight")),
+                    F.struct(F.lit(0.0).alias("label"), (1 - F.col(wanted)).alias("weight")))
+    cases = rows.select("features", F.inline(F.filter(sides, lambda x: x["weight"] > 0.01)))
+    model = LogisticRegression(weightCol="weight", maxIter=25, regParam=1e-4, standardization=False).fit(cases)
+    return np.append(model.coefficients.toArray(), model.intercept)
 
 
 @dataclass(frozen=True)
 class QualityModel:
     labels: dict[str, LabelModel]
     weights: np.ndarray  # one row per fault
+    telling: dict[bytes, int]
 
 
 def learn(docs: DataFrame, judged: DataFrame | None = None, key: str = "doc_id", text: str = "text",
@@ -131,48 +152,44 @@ def learn(docs: DataFrame, judged: DataFrame | None = None, key: str = "doc_id",
     """Weigh the labellers on all of ``docs`` and fit the scorer on about ``sample`` of them.
 
     ``judged`` may hold judgements by people: ``key`` and, for each fault, 1, 0 or NULL. They settle the
-    labels of their documents, of which the scorer gets about ``sample`` more. A first scorer, fitted on
-    these alone, then gives each other document the prior that its labellers' flags are weighed against."""
+    labels of their documents, of which the scorer gets about ``sample`` more, and show which words tell of a fault."""
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
+    faults = list(FAULTS)
+    content = F.col(text).cast("binary")
+    if judged is None:
+        judged = spark.createDataFrame([], f"`{key}` long, " + ", ".join(f"{f} int" for f in faults))
+    known = judged.groupBy(F.col(key).alias("k")).agg(*[F.max(f).alias(f) for f in faults]).where(F.coalesce(*faults).isNotNull())
+    part = lambda n: F.lit(min(1.0, sample / max(1, n)))
+    people = known.where(uniform("k") < part(known.count()))
+    drawn = docs.select(F.col(key).alias("k")).where(uniform("k") < part(docs.count())).distinct().join(known, "k", "left_anti")
+    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("text"))
+    rows = (texts.join(F.broadcast(people), "k")  # about as many keys as the sample has documents
+            .unionByName(texts.join(F.broadcast(drawn), "k"), allowMissingColumns=True).checkpoint())
+    telling = telling_words(rows, "text", "toxic")
 
     @F.pandas_udf("long")
     def pattern(texts: pd.Series) -> pd.Series:
-        return pd.Series([sum(x << i for i, x in enumerate(flags(*measure(t or b"")))) for t in texts], dtype="int64")
-
-    @F.pandas_udf("array<int>")
-    def featurize(texts: pd.Series) -> pd.Series:
-        return pd.Series([describe(t) for t in texts])
+        return pd.Series([sum(x << i for i, x in enumerate(flags(*measure(t or b""), telling))) for t in texts], dtype="int64")
 
-    faults = list(FAULTS)
-    content = F.col(text).cast("binary")
-    if judged is None:
-        judged = docs.sparkSession.createDataFrame([], f"`{key}` long, " + ", ".join(f"{f} int" for f in faults))
-    known = judged.groupBy(F.col(key).alias("k")).agg(*[F.max(f).alias(f) for f in faults])
     seen = (docs.select(F.col(key).alias("k"), pattern(content).alias("pattern")).join(known, "k", "left")
             .groupBy("pattern", *faults).count().toPandas())  # one row per pattern
     counts = seen["count"].to_numpy(float)
-    columns = {fault: [LABELLERS.index(x) for x in names] for fault, names in FAULTS.items()}
     votes = (seen["pattern"].to_numpy(np.int64)[:, None] >> np.arange(len(LABELLERS)) & 1).astype(float)
+    columns = {fault: [LABELLERS.index(x) for x in names] for fault, names in FAULTS.items()}
     labels = {f: fit_labels(votes[:, at], counts, seen[f].to_numpy(float)) for f, at in columns.items()}
+    if not len(seen):
+        return QualityModel(labels, np.zeros((len(faults), SLOTS + 1)), telling)
+
+    def prepare(text: str | None) -> tuple:
+        slots = describe((text or "").encode(), telling)
+        said = np.isin(np.arange(len(LABELLERS)), slots).astype(float)[None]
+        return (Vectors.sparse(SLOTS, slots, np.ones(len(slots))), *[float(labels[f].posterior(said[:, at])[0]) for f, at in columns.items()])
 
-    settled = seen[faults].notna().any(axis=1).to_numpy()
-    part = lambda of: F.lit(min(1.0, sample / max(1.0, counts[of].sum())))
-    people = known.where(F.coalesce(*faults).isNotNull())
-    others = (docs.select(F.col(key).alias("k")).where(uniform("k") < part(~settled)).distinct().join(people, "k", "left_anti")
-              .select("k", *[F.lit(None).cast("int").alias(f) for f in faults]).limit(2 * sample))
-    drawn = people.where(uniform("k") < part(settled)).limit(2 * sample).unionByName(others)
-    rows = docs.join(F.broadcast(drawn), F.col(key) == F.col("k")).limit(4 * sample)
-    table = rows.select(featurize(content).alias("slots"), *[F.col(f).cast("double") for f in faults]).toArrow()
-    slots = [np.asarray(x, np.int32) for x in table["slots"].to_numpy()]
-    said = np.array([np.isin(np.arange(len(LABELLERS)), x) for x in slots], float).reshape(-1, len(LABELLERS))
-    weights = []
-    for fault, at in columns.items():
-        person = table[fault].to_numpy().astype(float)
-        features = [x[x < WORDS] if fault == "junk" else x for x in slots]  # no word is junk
-        sure = np.flatnonzero(~np.isnan(person))
-        prior = guess(features, fit_scorer([features[i] for i in sure], person[sure])) if len(sure) else None
-        wanted = np.where(np.isnan(person), labels[fault].posterior(said[:, at], prior), person)
-        weights.append(fit_scorer(features, wanted))
-    return QualityModel(labels, np.array(weights))
+    made = T.StructType([T.StructField("features", VectorUDT()), *[T.StructField(f"{f}_posterior", T.DoubleType()) for f in faults]])
+    table = (rows.select(F.udf(prepare, made)("text").alias("r"), *faults).select("r.*", *faults)
+             .select("features", *[F.coalesce(F.col(f).cast("double"), f"{f}_posterior").alias(f) for f in faults]).checkpoint())
+    return QualityModel(labels, np.array([fit_scorer(table, f) for f in faults]), telling)
 
 
 def classify(docs: DataFrame, model: QualityModel, text: str = "text", out: str = "judged",
@@ -182,7 +199,7 @@ def classify(docs: DataFrame, model: QualityModel, text: str = "text", out: str
 
     @F.pandas_udf(", ".join(f"{fault} double" for fault in FAULTS))
     def score(texts: pd.Series) -> pd.DataFrame:
-        sums = [model.weights[:, describe(t)].sum(1) + model.weights[:, SLOTS] for t in texts]
+        sums = [model.weights[:, describe(t, model.telling)].sum(1) + model.weights[:, SLOTS] for t in texts]
         return pd.DataFrame(1 / (1 + np.exp(-np.clip(np.array(sums).reshape(-1, len(FAULTS)), -500, 500))), columns=list(FAULTS))
 
     scored = docs.withColumn(out, score(F.col(text).cast("binary")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,38 +28,44 @@ from starfold.session import checkpoint_dir
 SCALE = 1_000_000_000
 # A-Z in lower case, every other ASCII character but a-z a blank; all beyond ASCII belongs to terms.
 TERMS = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in LOWER)
-HELD = 200_000  # terms that a task holds before it hands them on
+HELD = 3_000_000  # words that a task counts before it hands on what it has
 EXACT = "decimal(38,0)"
 
 
 def count_terms(docs: DataFrame, least_docs: int = 3, lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
-    """The terms in at least ``least_docs`` documents of a language: ``lang``, ``term``, ``total`` and ``sources``, an
-    array of (``source``, ``n``) for the sources that have the term. NULLs count as empty."""
+    """How often each source has the terms in at least ``least_docs`` documents of its language: ``lang``, ``source``,
+    ``term``, ``n`` and ``total``, the same for the language. NULLs count as empty.
+
+    A word that every document has makes one row per ``HELD`` words and source, so it loads no task."""
     checkpoint_dir(docs.sparkSession)
 
-    def rows(found: dict, having: dict) -> pd.DataFrame:
-        flat = [(l, s, t, n, having[l, s][t]) for (l, s), terms in found.items() for t, n in terms.items()]
-        return pd.DataFrame(flat, columns=["lang", "source", "term", "n", "docs"])
+    def rows(found: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        for (l, s), (n, having) in found.items():
+            terms = list(n)
+            yield pa.record_batch([pa.array([l] * len(terms)), pa.array([s] * len(terms)), pa.array(terms, pa.binary()),
+                                   pa.array(n.values(), pa.int64()), pa.array(map(having.__getitem__, terms), pa.int64())],
+                                  names=["lang", "source", "term", "n", "docs"])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, having = {}, {}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, words = {}, 0
         for batch in batches:
-            for l, s, t in zip(*(batch[c] for c in batch)):
+            for l, s, t in zip(*(c.to_pylist() for c in batch.columns)):
                 terms = t.translate(TERMS).split()
-                found.setdefault((l, s), Counter()).update(terms)
-                having.setdefault((l, s), Counter()).update(set(terms))
-                if len(terms) > HELD or sum(map(len, found.values())) > HELD:
-                    yield rows(found, having)
-                    found, having = {}, {}
-        yield rows(found, having)
+                n, having = found.setdefault((l, s), (Counter(), Counter()))
+                n.update(terms)
+                having.update(set(terms))
+                words += len(terms)
+                if words > HELD:  # no more terms than words are held
+                    yield from rows(found)
+                    found, words = {}, 0
+        yield from rows(found)
 
     given = docs.select(*[F.coalesce(c, F.lit("")) for c in (lang, source)], F.coalesce(text, F.lit("")).cast("binary"))
-    return (given.mapInPandas(count, "lang string, source string, term binary, n long, docs long")
-            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-            .groupBy("lang", "term").agg(F.sum("n").alias("total"), F.sum("docs").alias("docs"),
-                                         F.collect_list(F.struct("source", "n")).alias("sources"))
-            .where(F.col("docs") >= least_docs)
-            .select("lang", F.col("term").cast("string").alias("term"), "total", "sources").checkpoint())
+    everywhere = Window.partitionBy("term", "lang")
+    return (given.mapInArrow(count, "lang string, source string, term binary, n long, docs long").repartition("term", "lang")
+            .withColumns({"total": F.sum("n").over(everywhere), "docs": F.sum("docs").over(everywhere)}).where(F.col("docs") >= least_docs)
+            .groupBy("lang", "source", "term", "total").agg(F.sum("n").alias("n"))
+            .withColumn("term", F.col("term").cast("string")).checkpoint())
 
 
 def share(count: Column, size: Column, terms: Column) -> Column:
@@ -78,8 +84,9 @@ def group_sizes(docs: DataFrame, terms: DataFrame, lang: str = "lang", source: s
     """One row per language and source that occur: ``size`` and ``lang_size`` (occurrences of kept terms), ``terms``
     (kept terms of the language) and ``absent``, the share of a term that the group lacks."""
     groups = docs.select(F.coalesce(lang, F.lit("")).alias("lang"), F.coalesce(source, F.lit("")).alias("source")).distinct()
-    sizes = terms.select("lang", F.explode("sources").alias("s")).groupBy("lang", "s.source").agg(F.sum("s.n").alias("size"))
-    langs = terms.groupBy("lang").agg(F.sum("total").alias("lang_size"), F.count(F.lit(1)).alias("terms"))
+    sizes = terms.groupBy("lang", "source").agg(F.sum("n").alias("size"))
+    once = terms.groupBy("lang", "term").agg(F.first("total").alias("total"))
+    langs = once.groupBy("lang").agg(F.sum("total").alias("lang_size"), F.count(F.lit(1)).alias("terms"))
     return (groups.join(sizes, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
             .withColumn("absent", share(F.lit(0), F.col("size"), F.col("terms"))).checkpoint())
 
@@ -87,8 +94,7 @@ def group_sizes(docs: DataFrame, terms: DataFrame, lang: str = "lang", source: s
 def telling_terms(terms: DataFrame, groups: DataFrame, top: int = 200) -> DataFrame:
     """The ``top`` terms of each group by how far their share exceeds the language's: ``lang``, ``source``, ``item``,
     ``value`` and ``rank``; equal values in UTF-8 order."""
-    entries = terms.select("lang", "term", "total", F.explode("sources").alias("s")).select("lang", "s.source", "term", "s.n", "total")
-    cells = (entries.groupBy("lang", "source", "n", "total").agg(F.count(F.lit(1)).alias("many"))
+    cells = (terms.groupBy("lang", "source", "n", "total").agg(F.count(F.lit(1)).alias("many"))
              .join(small_side(groups), ["lang", "source"])
              .withColumns({"p": share(F.col("n"), F.col("size"), F.col("terms")),
                            "q": share(F.col("total"), F.col("lang_size"), F.col("terms"))})
@@ -99,7 +105,7 @@ def telling_terms(terms: DataFrame, groups: DataFrame, top: int = 200) -> DataFr
     reached = (cells.join(values.select("lang", "source", "value", "before"), ["lang", "source", "value"])
                .select("lang", "source", "n", "total", "value", "before").checkpoint())
     place = F.row_number().over(Window.partitionBy("lang", "source", "value").orderBy("term"))
-    return (entries.join(small_side(reached), ["lang", "source", "n", "total"])
+    return (terms.join(small_side(reached), ["lang", "source", "n", "total"])
             .withColumn("place", place).where(F.col("place") <= top)
             .select("lang", "source", F.col("term").alias("item"), "value", (F.col("before") + F.col("place")).cast("int").alias("rank"))
             .where(F.col("rank") <= top))
@@ -108,37 +114,32 @@ def telling_terms(terms: DataFrame, groups: DataFrame, top: int = 200) -> DataFr
 def source_distances(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """Every source's divergence from each other source of its language, summed over all kept terms: ``lang``,
     ``source``, ``item`` (the other source), ``value`` and ``rank``, farthest first."""
-    side = lambda name: groups.select("lang", *[F.col(c).alias(f"{name}_{c}") for c in ("source", "size", "terms", "absent")])
-    a, b = small_side(side("a")), small_side(side("b"))
     f = divergence
+    small = small_side(groups)
 
     def both_ways(rows: DataFrame, a_from_b: Column, b_from_a: Column) -> DataFrame:
-        """What ``rows`` add to the divergence of a from b and of b from a, summed by pair."""
-        sums = rows.groupBy("lang", "a_source", "b_source").agg(F.sum(a_from_b.cast(EXACT)).alias("ab"), F.sum(b_from_a.cast(EXACT)).alias("ba"))
-        ways = F.array(F.struct(F.col("a_source").alias("source"), F.col("b_source").alias("item"), F.col("ab").alias("value")),
-                       F.struct(F.col("b_source").alias("source"), F.col("a_source").alias("item"), F.col("ba").alias("value")))
+        """What ``rows`` add to the divergence of source a from b and of b from a, summed by pair."""
+        sums = rows.groupBy("lang", "a", "b").agg(F.sum(a_from_b).alias("ab"), F.sum(b_from_a).alias("ba"))
+        ways = F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("item"), F.col("ab").alias("value")),
+                       F.struct(F.col("b").alias("source"), F.col("a").alias("item"), F.col("ba").alias("value")))
         return sums.select("lang", F.inline(ways))
 
-    a0, b0 = F.col("a_absent"), F.col("b_absent")
-    pairs = a.join(b, "lang").where("a_source < b_source")
-    base = both_ways(pairs, F.coalesce(f(a0, b0) * F.col("a_terms").cast(EXACT), F.lit(0)), F.coalesce(f(b0, a0) * F.col("a_terms").cast(EXACT), F.lit(0)))
-
-    cells = (terms.select("lang", F.explode("sources").alias("s")).groupBy("lang", F.col("s.source").alias("a_source"), "s.n")
-             .agg(F.count(F.lit(1)).alias("many")).join(a, ["lang", "a_source"])
-             .withColumn("p", share(F.col("n"), F.col("a_size"), F.col("a_terms"))))
-    p, many = F.col("p"), F.col("many").cast(EXACT)
-    own = both_ways(cells.join(b, "lang").where("a_source <> b_source"), (f(p, b0) - f(a0, b0)) * many, (f(b0, p) - f(b0, a0)) * many)
-
-    shared = (terms.select("lang", "sources", F.explode("sources").alias("x")).select("lang", "x", F.explode("sources").alias("y"))
-              .where("x.source < y.source")
-              .select("lang", F.col("x.source").alias("a_source"), F.col("x.n").alias("a_n"), F.col("y.source").alias("b_source"), F.col("y.n").alias("b_n"))
-              .join(a, ["lang", "a_source"]).join(b, ["lang", "b_source"])
-              .withColumns({"p": share(F.col("a_n"), F.col("a_size"), F.col("a_terms")), "r": share(F.col("b_n"), F.col("b_size"), F.col("b_terms"))}))
-    r = F.col("r")
+    others = small.select("lang", F.col("source").alias("b"), F.col("absent").alias("b0"))
+    a0, b0, p, r, many = (F.col(c) for c in ("a0", "b0", "p", "r", "many"))
+    pairs = small.select("lang", F.col("source").alias("a"), F.col("absent").alias("a0"), "terms").join(others, "lang").where("a < b")
+    start = both_ways(pairs, F.coalesce(f(a0, b0) * F.col("terms"), F.lit(0)), F.coalesce(f(b0, a0) * F.col("terms"), F.lit(0)))
+
+    priced = terms.join(small, ["lang", "source"]).select(
+        "lang", "term", F.col("source").alias("a"), share(F.col("n"), F.col("size"), F.col("terms")).alias("p"), F.col("absent").alias("a0"))
+    cells = priced.groupBy("lang", "a", "p", "a0").agg(F.count(F.lit(1)).alias("many")).join(others, "lang").where("a <> b")
+    own = both_ways(cells, (f(p, b0) - f(a0, b0)) * many, (f(b0, p) - f(b0, a0)) * many)
+
+    having = priced.groupBy("lang", "term").agg(F.collect_list(F.struct("a", "p", "a0")).alias("x")).select("lang", "x", F.inline("x"))
+    shared = having.select("lang", "a", "p", "a0", F.inline("x").alias("b", "r", "b0")).where("a < b")
     common = both_ways(shared, f(p, r) - f(p, b0) - f(a0, r) + f(a0, b0), f(r, p) - f(b0, p) - f(r, a0) + f(b0, a0))
 
     farthest = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    return (base.unionByName(own).unionByName(common).groupBy("lang", "source", "item").agg(F.sum("value").cast("long").alias("value"))
+    return (start.unionByName(own).unionByName(common).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
             .withColumn("rank", F.row_number().over(farthest)))
 
 
