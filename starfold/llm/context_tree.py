@@ -180,7 +180,7 @@ def sink(nodes: list[tuple], weight: list[np.ndarray], first: int, above: tuple
         here = (ones + 0.5) / (zeros + ones + 1.0)
         up = parents(ids, first + d, above[0]) if above else None
         settled, left = (above[1][up], above[2][up]) if above else (np.zeros(len(ids)), np.ones(len(ids)))
-        out.append((settled + left * here).astype(np.float32))
+        out.append(np.minimum(settled + left * here, 1 - 2.0**-53))  # never certain, however often seen
         above = ids, settled + left * weight[d] * here, left * (1 - weight[d])
     return Nodes([n[0] for n in nodes], out), above
 

@@ -229,6 +229,16 @@ def test_token_rollup(spark, docs, tmp_path):
     assert rollup.commit("2", added.withColumn("sign", F.lit(-1))) and rollup.totals().count() == 0
 
 
+@pytest.mark.parametrize("sightings", [10**6, 10**9, 10**15])
+def test_byte_model_is_never_certain(sightings):
+    runs = np.array([ord("a") << 8 | ord("b"), ord("b") << 8 | ord("a")], np.uint64)
+    nodes = context_tree.levels(runs, np.array([sightings, 1]), range(2))
+    model = context_tree.sink(nodes, context_tree.rise(nodes, 0)[1], 0)[0]
+    after_a = (np.uint64(ord("a") << 8) | np.arange(256, dtype=np.uint64))
+    bits = model.bits(after_a)
+    assert np.isfinite(bits).all() and bits[ord("c")] > 15 and (2.0**-bits).sum() == pytest.approx(1)
+
+
 def test_quality(spark, none):
     # Made-up documents: plain ones, shouted ones, repeated ones, and ones with insults.
     plain = [sentence(i, 80).capitalize() + "." for i in range(150)]
