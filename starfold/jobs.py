@@ -13,58 +13,63 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfold.operators import cleaning
-from starfold.plans import analytics, estimates, models, pipeline, quality, reports
+from starfold.plans import analytics, answers, conforming, estimates, models, pipeline, quality, reports
 from starfold.plans.sales import money
 from starfold.plans.star import star_from_feeds
+from starfold.plans.warehouse import Warehouse
 from starfold.schemas import RAW_SCHEMAS, STAR_SOURCES
 from starfold.sources.feeds import read_feed
 from starfold.streaming import jobs as streams
 from starfold.streaming.tables import KeyedTable
 
 
-# Loads: one star table each.
+# Loads: one star table each, written to the warehouse in place of its earlier contents and returned from there.
+
+def _load(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
+    rows = pipeline.CLEANERS[table](read_feed(spark, feeds_dir, STAR_SOURCES[table]))
+    return Warehouse(spark, pipeline.warehouse_root(spark)).write(table, rows)
+
 
 def load_dim_users(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Legacy user extract cleaned into the users dimension."""
-    return cleaning.clean_users(read_feed(spark, feeds_dir, "legacy_users"))
+    return _load(spark, feeds_dir, "dim_users")
 
 
 def load_dim_card_details(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Card rows extracted from document pages cleaned into the card dimension."""
-    return cleaning.clean_cards(read_feed(spark, feeds_dir, "card_details"))
+    return _load(spark, feeds_dir, "dim_card_details")
 
 
 def load_dim_store_details(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Latest successful store API responses parsed and cleaned into the store dimension."""
-    return cleaning.clean_stores(read_feed(spark, feeds_dir, "store_responses"))
+    return _load(spark, feeds_dir, "dim_store_details")
 
 
 def load_dim_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Catalogue rows cleaned into the product dimension, weights in kg with weight classes."""
-    return cleaning.clean_products(read_feed(spark, feeds_dir, "product_rows"))
+    return _load(spark, feeds_dir, "dim_products")
 
 
 def load_orders_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Order-line extract cleaned into the fact table."""
-    return cleaning.clean_orders(read_feed(spark, feeds_dir, "orders_table"))
+    return _load(spark, feeds_dir, "orders_table")
 
 
 def load_dim_date_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Sale-time records cleaned into the date-time dimension, one row per sale."""
-    return cleaning.clean_sale_times(read_feed(spark, feeds_dir, "date_details"))
+    return _load(spark, feeds_dir, "dim_date_times")
 
 
 # The business questions.
 
 def stores_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Stores with an address per country code, most first."""
-    return reports.stores_by_country(load_dim_store_details(spark, feeds_dir))
+    return reports.stores_by_country(star_from_feeds(spark, feeds_dir).stores)
 
 
 def top_localities(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The seven localities with the most stores."""
-    return reports.top_localities(load_dim_store_details(spark, feeds_dir))
+    return reports.top_localities(star_from_feeds(spark, feeds_dir).stores)
 
 
 def top_sales_months(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -93,7 +98,7 @@ def top_year_months(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def staff_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Total staff per country over all stores."""
-    return reports.staff_by_country(load_dim_store_details(spark, feeds_dir))
+    return reports.staff_by_country(star_from_feeds(spark, feeds_dir).stores)
 
 
 def country_sales_by_store_type(spark: SparkSession, feeds_dir: str, country: str = "DE") -> DataFrame:
@@ -104,7 +109,7 @@ def country_sales_by_store_type(spark: SparkSession, feeds_dir: str, country: st
 
 def sales_velocity(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The five years with the longest mean time between consecutive sales."""
-    return reports.sales_velocity(load_dim_date_times(spark, feeds_dir))
+    return reports.sales_velocity(star_from_feeds(spark, feeds_dir).date_times)
 
 
 def best_month_per_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -140,8 +145,9 @@ def duplicate_feed_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def rejected_order_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Order lines the fact load drops, with the reasons."""
-    return quality.rejected_order_lines(read_feed(spark, feeds_dir, "orders_table"))
+    """Order lines the fact load drops, with the reasons, written to a quarantine table."""
+    rejected = quality.rejected_order_lines(read_feed(spark, feeds_dir, "orders_table"))
+    return Warehouse(spark, pipeline.warehouse_root(spark)).write("rejected_order_lines", rejected)
 
 
 def unfetched_store_ids(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -156,7 +162,7 @@ def card_page_inventory(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def phone_number_compat(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """User phone numbers as kept text beside their integer form."""
-    return quality.phone_number_compat(load_dim_users(spark, feeds_dir))
+    return quality.phone_number_compat(star_from_feeds(spark, feeds_dir).users)
 
 
 def weight_normalization_compat(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -166,12 +172,12 @@ def weight_normalization_compat(spark: SparkSession, feeds_dir: str) -> DataFram
 
 def next_sale_gap(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """For every sale, the next sale overall and the gap to it."""
-    return quality.next_sale_gap(load_dim_date_times(spark, feeds_dir))
+    return quality.next_sale_gap(star_from_feeds(spark, feeds_dir).date_times)
 
 
 def busiest_sale_days(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The ten calendar dates with the most sales."""
-    return quality.busiest_sale_days(load_dim_date_times(spark, feeds_dir))
+    return quality.busiest_sale_days(star_from_feeds(spark, feeds_dir).date_times)
 
 
 def ingest_catalog(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -184,6 +190,23 @@ def run_full_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return pipeline.run_full_load(spark, feeds_dir, pipeline.warehouse_root(spark))
 
 
+def publish_conforming_star(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Publish the part of the star that keeps every rule and quarantine the rest with reasons."""
+    return conforming.publish_conforming_star(spark, feeds_dir, pipeline.warehouse_root(spark))
+
+
+def answer_business_questions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load the six star tables, then answer the nine standing questions from them."""
+    for table in STAR_SOURCES:
+        _load(spark, feeds_dir, table)
+    return answers_from_warehouse(spark)
+
+
+def answers_from_warehouse(spark: SparkSession) -> DataFrame:
+    """The nine standing questions, answered from the tables that any earlier session loaded."""
+    return answers.business_answers(Warehouse(spark, pipeline.warehouse_root(spark)).star())
+
+
 # Extended analytics: each cleans the feeds into a star and runs one report over it.
 
 def revenue_by_store(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -345,7 +368,7 @@ def approx_distinct_users_per_month(spark: SparkSession, feeds_dir: str) -> Data
 
 def user_identity_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Users that share an email address or phone number grouped into one identity."""
-    return estimates.user_identity_clusters(load_dim_users(spark, feeds_dir))
+    return estimates.user_identity_clusters(star_from_feeds(spark, feeds_dir).users)
 
 
 def price_weight_regression(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -360,7 +383,7 @@ def monthly_revenue_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def store_location_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Stores grouped into regional clusters by latitude and longitude."""
-    return models.store_location_clusters(load_dim_store_details(spark, feeds_dir))
+    return models.store_location_clusters(star_from_feeds(spark, feeds_dir).stores)
 
 
 def customer_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -375,7 +398,7 @@ def store_type_imputation(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def sales_velocity_reference_order(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Sales velocity with sales ordered by year, month and day as text, as the legacy query asked it."""
-    return reports.sales_velocity_reference_order(load_dim_date_times(spark, feeds_dir))
+    return reports.sales_velocity_reference_order(star_from_feeds(spark, feeds_dir).date_times)
 
 
 # Streams: each runs over the feed files available now, then reads what the stream wrote. Output and
@@ -452,7 +475,7 @@ def stream_hourly_sales_watermarked(spark: SparkSession, feeds_dir: str) -> Data
 
 def order_arrival_lateness(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """How late order lines arrive relative to the latest sale already seen, by lateness band."""
-    return quality.order_arrival_lateness(read_feed(spark, feeds_dir, "orders_table"), load_dim_date_times(spark, feeds_dir))
+    return quality.order_arrival_lateness(read_feed(spark, feeds_dir, "orders_table"), star_from_feeds(spark, feeds_dir).date_times)
 
 
 def store_fetch_attempts(spark: SparkSession, feeds_dir: str) -> DataFrame:

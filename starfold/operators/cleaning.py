@@ -145,19 +145,25 @@ def order_key_checks() -> dict[str, F.Column]:
     return checks
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """Order-line extract to the ``orders_table`` fact; repeated lines stay."""
+def clean_orders_checked(raw: DataFrame) -> DataFrame:
+    """``clean_orders`` with ``quantity_fits``, false for lines whose quantity is outside smallint and so became NULL."""
     keep = None
     for check in order_key_checks().values():
         keep = check if keep is None else keep & check
-    df = raw.where(keep)
     qty = F.col("product_quantity")
-    df = df.withColumns({
+    fits = qty.isNull() | qty.between(-32768, 32767)
+    df = raw.where(keep).withColumns({
         "date_uuid": F.lower("date_uuid"),
         "user_uuid": F.lower("user_uuid"),
-        "product_quantity": F.when(qty.between(-32768, 32767), qty),
+        "product_quantity": F.when(fits, qty),
+        "quantity_fits": fits,
     })
-    return _final(df, "orders_table")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAR_SCHEMAS["orders_table"].fields], "quantity_fits")
+
+
+def clean_orders(raw: DataFrame) -> DataFrame:
+    """Order-line extract to the ``orders_table`` fact; repeated lines stay."""
+    return clean_orders_checked(raw).drop("quantity_fits")
 
 
 def clean_sale_times(raw: DataFrame) -> DataFrame:

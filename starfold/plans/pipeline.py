@@ -138,6 +138,12 @@ def latest_publication(spark: SparkSession, root: str) -> str | None:
     return latest[0].run_id if latest else None
 
 
+def publish(spark: SparkSession, root: str, run_id: str) -> None:
+    """Make a run, complete in its folder, the star that readers take."""
+    stamp = spark.createDataFrame([(run_id,)], "run_id string").withColumn("published_at", F.current_timestamp())
+    stamp.write.mode("append").parquet(f"{root}/published")
+
+
 def published_star(spark: SparkSession, root: str) -> Star:
     run_id = latest_publication(spark, root)
     if run_id is None:
@@ -165,8 +171,7 @@ def run_full_load(spark: SparkSession, feeds_dir: str, root: str) -> DataFrame:
     write_table(conform_star(star, raw_orders), f"{run_dir}/_violations")
     clean = spark.read.parquet(f"{run_dir}/_violations").limit(1).count() == 0
     if clean and not (latest_publication(spark, root) or "").startswith(content):
-        stamp = spark.createDataFrame([(run_id,)], "run_id string").withColumn("published_at", F.current_timestamp())
-        stamp.write.mode("append").parquet(f"{root}/published")
+        publish(spark, root, run_id)
     counts = [(t, star.tables()[t].count()) for t in STAR_SOURCES]
     return (spark.createDataFrame(counts, "table_name string, rows bigint")
             .withColumn("published", F.lit(clean)))

@@ -33,9 +33,11 @@ def test_forecast_is_the_least_squares_trend(spark, data_root):
     for r in models.monthly_revenue_forecast(star_from_feeds(spark, path)).collect():
         got[r.store_type][r.year * 12 + r.month - 1] = r.forecast_sales
     assert set(got) == set(series)
+    end = max(t for points in series.values() for t, _ in points)
     for store_type, points in series.items():
-        t = np.array([p[0] for p in points], dtype=float)
-        y = np.array([p[1] for p in points])
+        sales = dict(points)  # months without sales count as 0
+        t = np.arange(min(sales), end + 1, dtype=float)
+        y = np.array([sales.get(m, 0.0) for m in t])
         slope, intercept = np.polyfit(t, y, 1)
         last = int(t.max())
         assert sorted(got[store_type]) == [last + 1, last + 2, last + 3]
