@@ -187,6 +187,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, key: str
     ``component_id`` is the smallest key that links reach, the row's own included. A NULL or wordless text has
     no shingles and links with nothing. A row without key takes the component of its text, if any."""
     checkpoint_dir(docs.sparkSession)
+    docs = docs.select(key, text)
     found = summaries(docs, key, text, width, share)
     opened = open_classes(found, percent)
     linked = link_classes(load_sets(docs, opened, key, text, width), percent)

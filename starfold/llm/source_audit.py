@@ -42,7 +42,7 @@ def count_terms(docs: DataFrame, least_docs: int = 3, lang: str = "lang", source
     def rows(found: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
         for (l, s), (n, having) in found.items():
             terms = list(n)
-            yield pa.record_batch([pa.array([l] * len(terms)), pa.array([s] * len(terms)), pa.array(terms, pa.binary()),
+            yield pa.record_batch([pa.array([l] * len(terms), pa.string()), pa.array([s] * len(terms), pa.string()), pa.array(terms, pa.binary()),
                                    pa.array(n.values(), pa.int64()), pa.array(map(having.__getitem__, terms), pa.int64())],
                                   names=["lang", "source", "term", "n", "docs"])
 
