@@ -1,6 +1,8 @@
 """From raw documents to training shards, in five stages.
 
-Each stage takes the documents that the one before kept. ``run`` writes every stage's result as Parquet to a new
+Each stage takes the documents that the one before kept and returns their columns as they are, whatever their names;
+only the last adds ``shard`` and ``slot``, in place of columns of these names. NULL and empty texts are documents like
+any others, and repeated rows are judged alike. No documents give none. ``run`` writes every stage's result as Parquet to a new
 folder under the shared checkpoint folder and reads it again for the next, so a lost executor costs no more
 than the stage at hand.
 """
@@ -11,8 +13,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starfold.llm import decontamination, mixing, quality, sharding, similarity
+from starfold.llm.columns import spare
 from starfold.llm.jobs import cyclic_weights, judged_faults
 from starfold.session import scratch_dir
 from starfold.sources.feeds import read_table
@@ -21,7 +25,8 @@ from starfold.sources.feeds import read_table
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are neither junk nor toxic."""
     model = quality.learn(docs, judged_faults(spark, folder))
-    return quality.classify(docs, model, out="_judged").where("_judged.accepted").select(*docs.columns)
+    judged, = spare(docs, "judged")
+    return quality.classify(docs, model, out=judged).where(F.col(judged)["accepted"]).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +41,8 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """As many words as before, with sources repeated or thinned to their weights."""
-    return mixing.emit(mixing.plan_mix(docs, cyclic_weights(docs), share=1.0)).select(*docs.columns)
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("document"))
+    return mixing.emit(mixing.plan_mix(rows, cyclic_weights(docs), share=1.0)).select("document.*")
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
