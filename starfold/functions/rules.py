@@ -166,11 +166,14 @@ def parse_price(c: str | Column, currency: str = "£") -> Column:
     return F.round(exact, 2).try_cast("decimal(12,2)")
 
 
+SHORT_NUMBER = r"^[0-9]{0,14}(\.[0-9]{0,6})?$"  # fits decimal(20,6)
+
+
 def weight_kg(c: str | Column) -> Column:
     """Weight in kg from ``[count x] amount[unit]``: kg or no unit is kg, g and ml are grams (1 ml = 1 g).
 
     Trailing spaces and dots are ignored; other units or shapes (``16oz``, ``large``) give NULL. The
-    product is exact in decimal and cast to double last.
+    product is exact in decimal and cast to double last; numbers too long for that are multiplied as doubles.
     """
     c = col(c)
     matched = c.rlike(WEIGHT_TEXT)
@@ -178,9 +181,11 @@ def weight_kg(c: str | Column) -> Column:
     amount = F.regexp_extract(c, WEIGHT_TEXT, 2)
     unit = F.regexp_extract(c, WEIGHT_TEXT, 3)
     exact = count.try_cast("decimal(20,6)") * amount.try_cast("decimal(20,6)")
+    rough = count.try_cast("double") * amount.try_cast("double")
     grams = unit.isin("g", "ml")
     kg = F.when(grams, exact / F.lit(1000)).otherwise(exact)
-    return F.when(matched, kg.cast("double"))
+    short = count.rlike(SHORT_NUMBER) & amount.rlike(SHORT_NUMBER)
+    return F.when(matched & short, kg.cast("double")).when(matched, F.when(grams, rough / 1000).otherwise(rough))
 
 
 def weight_kg_reference(c: str | Column) -> Column:

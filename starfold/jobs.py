@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfold.plans import analytics, answers, conforming, estimates, models, pipeline, quality, reports
+from starfold.plans import analytics, answers, conforming, estimates, marts, models, pipeline, quality, reports
 from starfold.plans.sales import money
 from starfold.plans.star import star_from_feeds
 from starfold.plans.warehouse import Warehouse
@@ -344,6 +344,23 @@ def customer_age_band_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return analytics.customer_age_band_revenue(star_from_feeds(spark, feeds_dir))
 
 
+# Marts.
+
+def build_sales_mart(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every order line with its customer, card, store, product and sale time, written to the warehouse."""
+    return Warehouse(spark, pipeline.warehouse_root(spark)).write("sales_mart", marts.sales_mart(star_from_feeds(spark, feeds_dir)))
+
+
+def sales_cube(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lines, customers and revenue at every level of year, country, store type and category."""
+    return marts.sales_cube(star_from_feeds(spark, feeds_dir))
+
+
+def card_impossible_travel(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Cards used at two stores too far apart for the time between the purchases."""
+    return marts.impossible_travel(star_from_feeds(spark, feeds_dir))
+
+
 # Estimates, models and clusters.
 
 def approx_distinct_customers_per_store(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -425,6 +442,18 @@ def stream_sale_times_dedup(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def stream_timed_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Order lines paired with their sale times while both stream in; lines still waiting are listed in the warehouse
+    table ``lines_awaiting_sale_time``."""
+    table, checkpoint = _stream_dirs(spark, "timed_sales", feeds_dir, "timed_sales")
+    lines = streams.feed_stream(spark, feeds_dir, "orders_table")
+    streams.timed_sales(lines, streams.feed_stream(spark, feeds_dir, "date_details"), table, checkpoint).awaitTermination()
+    pairs = spark.read.parquet(table)
+    waiting = stream_orders_to_fact(spark, feeds_dir).join(pairs.select("date_uuid"), "date_uuid", "left_anti")
+    Warehouse(spark, pipeline.warehouse_root(spark)).write("lines_awaiting_sale_time", waiting)
+    return pairs
+
+
 def stream_store_upserts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The store dimension kept current from each store's latest successful response as they arrive."""
     table, checkpoint = _stream_dirs(spark, "store_upserts", feeds_dir, "dim_store_details")

@@ -50,6 +50,20 @@ def sale_times_dedup(records: DataFrame, table: str, checkpoint: str, available_
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def timed_sales(lines: DataFrame, records: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append every pair of an order line and a sale time of the same sale to ``table``, whichever comes first.
+
+    A line may wait for its sale time for any time, and a second, different sale time pairs with lines long gone by, so
+    both streams stay in the join's state, on disk and in the checkpoint. Repeated sale times count once."""
+    times = cleaning.clean_sale_times(records).select(
+        "date_uuid", R.sale_instant("year", "month", "day", "timestamp").alias("sold_at"), "time_period")
+    pairs = cleaning.clean_orders(lines).join(times, "date_uuid").select(
+        "date_uuid", "sold_at", "time_period", "user_uuid", "card_number", "store_code", "product_code", "product_quantity")
+    writer = (pairs.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def store_upserts(responses: DataFrame, table: KeyedTable, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Keep each store id's latest successful response; older responses never replace newer ones."""

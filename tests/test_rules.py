@@ -89,3 +89,9 @@ def test_rules_pass_null_through(spark):
     for rule in (R.uuid_shape, R.valid_email, R.valid_country_code, R.strip_digits, R.normalize_phone,
                  R.weight_kg, R.weight_kg_reference, R.parse_date, R.expiry_text, R.time_of_day, R.parse_price):
         assert df.select(rule(F.col("v")).alias("o")).first().o is None
+
+
+def test_weights_keep_all_their_digits(spark):
+    texts = ["0.1234567kg", "123456789012345678g", "8 x 100g", "2 x 0.0000005kg"]
+    got = spark.createDataFrame([(t,) for t in texts], "w string").select(R.weight_kg("w").alias("kg")).collect()
+    assert [r.kg for r in got] == pytest.approx([0.1234567, 123456789012345.678, 0.8, 0.000001], rel=1e-12)
