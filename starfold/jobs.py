@@ -13,12 +13,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfold.plans import analytics, answers, conforming, estimates, marts, models, pipeline, quality, reports
+from starfold.operators.cleaning import clean_staff_history
+from starfold.plans import analytics, answers, baskets, conforming, estimates, marts, models, pipeline, quality, reports
 from starfold.plans.sales import money
 from starfold.plans.star import star_from_feeds
 from starfold.plans.warehouse import Warehouse
 from starfold.schemas import RAW_SCHEMAS, STAR_SOURCES
-from starfold.sources.feeds import read_feed
+from starfold.sources.feeds import read_feed, read_table
 from starfold.streaming import jobs as streams
 from starfold.streaming.tables import KeyedTable
 
@@ -538,5 +539,16 @@ def basket_size_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def store_staff_productivity_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Per staffed store and sale year, revenue per staff member."""
-    return analytics.store_staff_productivity_trend(star_from_feeds(spark, feeds_dir))
+    """Per store and sale year, revenue per staff member of that year."""
+    history = clean_staff_history(read_table(spark, feeds_dir, "store_staff_history"))
+    return analytics.store_staff_productivity_trend(star_from_feeds(spark, feeds_dir), history)
+
+
+def store_staff_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One headcount per store and year from the stores' yearly returns."""
+    return clean_staff_history(read_table(spark, feeds_dir, "store_staff_history"))
+
+
+def product_copurchase_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The twenty product pairs bought by the most customers in common."""
+    return baskets.copurchase_pairs(star_from_feeds(spark, feeds_dir).orders)

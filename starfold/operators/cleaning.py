@@ -177,3 +177,15 @@ def clean_sale_times(raw: DataFrame) -> DataFrame:
         "date_uuid": F.lower(R.require_substring("date_uuid")),
     })
     return _final(df, "dim_date_times").na.drop("any").dropDuplicates()
+
+
+def clean_staff_history(raw: DataFrame) -> DataFrame:
+    """Yearly staff returns to one headcount per store and year, from the latest readable record.
+
+    Readable is a store code with a hyphen, a year of four digits and a headcount that is a smallint in digits or one of
+    the known typos. A correction that can't be read hides no earlier record."""
+    staff = R.correct_values("staff_numbers", R.STORE_NUMBER_CORRECTIONS)
+    headcount = F.when(staff.rlike(r"^[0-9]+\z"), staff.try_cast("smallint"))
+    readable = raw.where(R.require_substring("store_code").isNotNull() & F.col("year").rlike(r"^[0-9]{4}\z") & headcount.isNotNull())
+    return (readable.groupBy("store_code", F.col("year").cast("int").alias("year"))
+            .agg(F.max_by(headcount, F.struct("recorded_at", "record_id")).alias("staff_numbers")))

@@ -424,13 +424,12 @@ def basket_size_distribution(star: Star) -> DataFrame:
     return by.select("store_type", "basket_size", "baskets", money(share.cast("decimal(38,10)")).alias("share_pct"))
 
 
-def store_staff_productivity_trend(star: Star) -> DataFrame:
-    """Per staffed store row and sale year: lines, revenue and revenue per staff member, to follow
-    productivity over time (staff numbers are the store's current headcount)."""
+def store_staff_productivity_trend(star: Star, history: DataFrame) -> DataFrame:
+    """Per store and sale year with a known headcount: lines, revenue and revenue per staff member of that year.
+
+    ``history`` has one ``staff_numbers`` per ``store_code`` and ``year``; stores come from it alone."""
     per = priced_lines(star, ["store_code", "date_uuid"])
-    staffed = star.stores.where(F.col("staff_numbers") > 0)
-    with_staff = with_dimension(per, star, "dim_store_details", "store_code", ["staff_numbers"], staffed)
-    by = rollup(with_dimension(with_staff, star, "dim_date_times", "date_uuid", ["year"]),
-                ["store_code", "staff_numbers", "year"])
-    return by.select("store_code", "staff_numbers", "year", "order_lines", money("revenue").alias("total_sales"),
-                     (F.col("revenue").cast("double") / F.col("staff_numbers")).alias("sales_per_staff"))
+    by = rollup(with_dimension(per, star, "dim_date_times", "date_uuid", ["year"]), ["store_code", F.col("year").try_cast("int").alias("year")])
+    return (by.join(history.where(F.col("staff_numbers") > 0), ["store_code", "year"])
+            .select("store_code", "staff_numbers", "year", "order_lines", money("revenue").alias("total_sales"),
+                    (F.col("revenue").cast("double") / F.col("staff_numbers")).alias("sales_per_staff")))

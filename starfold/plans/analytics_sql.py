@@ -278,9 +278,26 @@ SELECT s.store_type, b.basket_size, COUNT(*) AS baskets,
 FROM baskets b JOIN dim_store_details s ON s.store_code = b.store_code GROUP BY 1, 2
 """
 
-STORE_STAFF_PRODUCTIVITY_TREND_SQL = f"""{_W}
-SELECT s.store_code, s.staff_numbers, d.year, COUNT(*) AS order_lines, {_m(_REV)} AS total_sales,
-  {_REV}::DOUBLE / s.staff_numbers AS sales_per_staff
-{_FPS} JOIN dim_date_times d ON d.date_uuid = f.date_uuid
-WHERE s.staff_numbers > 0 GROUP BY s.store_code, s.staff_numbers, d.year
+STORE_STAFF_HISTORY_SQL = """
+WITH readable AS (
+  SELECT store_code, CAST(year AS INT) AS year, recorded_at, record_id,
+    TRY_CAST(CASE staff_numbers WHEN '30e' THEN '30' WHEN '80R' THEN '80' WHEN 'A97' THEN '97' WHEN '3n9' THEN '39' WHEN 'J78' THEN '78'
+      ELSE CASE WHEN regexp_full_match(staff_numbers, '[0-9]+') THEN staff_numbers END END AS SMALLINT) AS staff
+  FROM store_staff_history WHERE contains(store_code, '-') AND regexp_full_match(year, '[0-9]{4}'))
+SELECT store_code, year, arg_max(staff, (recorded_at, record_id)) AS staff_numbers
+FROM readable WHERE staff IS NOT NULL GROUP BY store_code, year
+"""
+
+STORE_STAFF_PRODUCTIVITY_TREND_SQL = f"""{_W}, history AS ({STORE_STAFF_HISTORY_SQL})
+SELECT h.store_code, h.staff_numbers, h.year, COUNT(*) AS order_lines, {_m(_REV)} AS total_sales,
+  {_REV}::DOUBLE / h.staff_numbers AS sales_per_staff
+FROM fact f JOIN dim_products p ON p.product_code = f.product_code JOIN dim_date_times d ON d.date_uuid = f.date_uuid
+JOIN history h ON h.store_code = f.store_code AND h.year = TRY_CAST(d.year AS INT)
+WHERE h.staff_numbers > 0 GROUP BY h.store_code, h.staff_numbers, h.year
+"""
+
+PRODUCT_COPURCHASE_PAIRS_SQL = f"""{_W}, bought AS (SELECT DISTINCT user_uuid, product_code FROM fact)
+SELECT a.product_code AS product_a, b.product_code AS product_b, COUNT(*) AS customers
+FROM bought a JOIN bought b ON a.user_uuid = b.user_uuid AND a.product_code < b.product_code
+GROUP BY 1, 2 HAVING COUNT(*) > 1 ORDER BY customers DESC, product_a, product_b LIMIT 20
 """

@@ -40,6 +40,8 @@ CASES = [
     (jobs.repeat_purchase_rate, Q.REPEAT_PURCHASE_RATE_SQL, False),
     (jobs.basket_size_distribution, Q.BASKET_SIZE_DISTRIBUTION_SQL, False),
     (jobs.store_staff_productivity_trend, Q.STORE_STAFF_PRODUCTIVITY_TREND_SQL, False),
+    (jobs.store_staff_history, Q.STORE_STAFF_HISTORY_SQL, False),
+    (jobs.product_copurchase_pairs, Q.PRODUCT_COPURCHASE_PAIRS_SQL, True),
 ]
 
 
@@ -48,5 +50,5 @@ CASES = [
 def test_analytics_matches_sql(spark, data_root, folder, job, sql, ordered):
     path = f"{data_root}/{folder}"
     actual = spark_rows(job(spark, path))
-    expected = duck_rows(duck(path), sql)
+    expected = duck_rows(duck(path, ("store_staff_history",)), sql)
     assert_same_rows(actual, expected, ordered=ordered)
