@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from starfold.llm.columns import ALNUM, uniform
 from starfold.session import checkpoint_dir
 
-SLOTS = 1 << 18
+SLOTS = 1 << 16
 UPPER = bytes(range(65, 91))
 LETTERS = UPPER + bytes(range(97, 123))
 SYMBOLS = b"#$%&*+/<=>@[\\]^_{|}~!"
