@@ -66,10 +66,10 @@ def beginnings(words: set[bytes]) -> set[bytes]:
     return words | {w[:4] for w in words} | {w[:6] for w in words}
 
 
-def flags(shares: list[float], words: set[bytes], telling: dict[bytes, int]) -> list[bool]:
-    """What each of ``LABELLERS`` says of a text that ``measure`` gave these for."""
+def flags(shares: list[float], words: set[bytes], parts: set[bytes], telling: dict[bytes, int]) -> list[bool]:
+    """What each of ``LABELLERS`` says of a text that ``measure`` gave these for; ``parts`` are its ``beginnings``."""
     nouns, adjectives = len(words & INSULTING_NOUNS), len(words & INSULTING_ADJECTIVES)
-    told = {telling[w] for w in telling.keys() & beginnings(words)} if telling else ()
+    told = {telling[w] for w in telling.keys() & parts}
     return ([x > least for x, least in zip(shares, JUNK.values())] + [nouns > 0, adjectives > 0, nouns + adjectives > 1]
             + [i in told for i in range(TELLING)])
 
@@ -77,9 +77,10 @@ def flags(shares: list[float], words: set[bytes], telling: dict[bytes, int]) ->
 def describe(text: bytes | None, telling: dict[bytes, int]) -> np.ndarray:
     """The slots of a text's features: the labellers that flag it, its shares, its words and their beginnings."""
     shares, words = measure(text or b"")
-    return np.array([i for i, x in enumerate(flags(shares, words, telling)) if x]
+    parts = beginnings(words)
+    return np.array([i for i, x in enumerate(flags(shares, words, parts, telling)) if x]
                     + [64 + STEPS * i + min(STEPS - 1, int(x * STEPS)) for i, x in enumerate(shares)]
-                    + sorted({crc32(w) % (SLOTS - WORDS) + WORDS for w in beginnings(words)}), np.int32)
+                    + sorted({crc32(w) % (SLOTS - WORDS) + WORDS for w in parts}), np.int32)
 
 
 def telling_words(judged: DataFrame, text: str, fault: str, least: int = 5, most: int = 5_000) -> dict[bytes, int]:
@@ -170,7 +171,9 @@ def learn(docs: DataFrame, judged: DataFrame | None = None, key: str = "doc_id",
 
     @F.pandas_udf("long")
     def pattern(texts: pd.Series) -> pd.Series:
-        return pd.Series([sum(x << i for i, x in enumerate(flags(*measure(t or b""), telling))) for t in texts], dtype="int64")
+        measured = (measure(t or b"") for t in texts)
+        return pd.Series([sum(x << i for i, x in enumerate(flags(shares, words, beginnings(words), telling)))
+                          for shares, words in measured], dtype="int64")
 
     seen = (docs.select(F.col(key).alias("k"), pattern(content).alias("pattern")).join(known, "k", "left")
             .groupBy("pattern", *faults).count().toPandas())  # one row per pattern
