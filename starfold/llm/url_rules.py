@@ -83,32 +83,24 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", default: s
         index[min(rules[i].tokens(), key=lambda t: (counts.get(t, 0), t), default=None)].append(i)
     index = dict(index)
     patterns = [r.pattern() for r in rules]
-    lengths = [len(r.place) for r in rules]
+    named = [(r.place, r.verdict) for r in rules]
 
-    @F.pandas_udf("int")
-    def longest(places: pd.Series) -> pd.Series:
+    @F.pandas_udf("rule string, verdict string")
+    def longest(places: pd.Series) -> pd.DataFrame:
         compiled: dict[int, re.Pattern] = {}
 
-        def first(place: str) -> int | None:
+        def first(place: str) -> tuple[str | None, str]:
             found = {i for t in {None, *re.split("[./]", place)} for i in index.get(t, ())}
-            for i in sorted(found, key=lambda i: (-lengths[i], i)):
+            for i in sorted(found, key=lambda i: (-len(named[i][0]), i)):
                 if i not in compiled:
                     compiled[i] = re.compile(patterns[i], re.DOTALL)
                 if compiled[i].match(place):
-                    return i
-            return None
+                    return named[i]
+            return None, default
 
-        return pd.Series([first(p) for p in places], dtype="Int32")
+        return pd.DataFrame([first(p) for p in places], columns=["rule", "verdict"], dtype=object)
 
-    named = F.array(*[F.struct(F.lit(r.place).alias("rule"), F.lit(r.verdict).alias("verdict")) for r in rules]) \
-        if rules else None
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    if named is None:
-        fit_rule, verdict = F.lit(None).cast("string"), F.lit(default)
-        return pages.select(*kept, host.alias("host"), path.alias("path"), fit_rule.alias("rule"), verdict.alias("verdict"))
     judged, = spare(pages, "judged")
-    fitted = pages.select(*kept, F.struct(host.alias("host"), path.alias("path"),
-                                          longest(F.concat(host, path)).alias("i")).alias(judged))
-    hit = F.get(named, F.col(judged)["i"])
-    return fitted.select(*kept, f"{judged}.host", f"{judged}.path", hit["rule"].alias("rule"),
-                         F.coalesce(hit["verdict"], F.lit(default)).alias("verdict"))
+    fitted = pages.select(*kept, F.struct(host.alias("host"), path.alias("path"), longest(F.concat(host, path)).alias("hit")).alias(judged))
+    return fitted.select(*kept, f"{judged}.host", f"{judged}.path", f"{judged}.hit.rule", f"{judged}.hit.verdict")
