@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.operators.cleaning import clean_staff_history
-from starfold.plans import analytics, answers, baskets, conforming, estimates, marts, models, pipeline, quality, reports
+from starfold.plans import analytics, answers, baskets, conforming, estimates, marts, models, pipeline, quality, recommendations, reports
 from starfold.plans.sales import money
 from starfold.plans.star import star_from_feeds
 from starfold.plans.warehouse import Warehouse
@@ -552,3 +552,9 @@ def store_staff_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def product_copurchase_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The twenty product pairs bought by the most customers in common."""
     return baskets.copurchase_pairs(star_from_feeds(spark, feeds_dir).orders)
+
+
+def product_recommendations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Ten available products for each customer that they have not bought yet, best first."""
+    s = star_from_feeds(spark, feeds_dir)
+    return recommendations.recommend(s.orders, s.products)
