@@ -29,7 +29,7 @@ from xxhash import xxh3_64_intdigest
 
 from starfold.llm.columns import LOWER, small_batches, spare
 from starfold.operators.components import components
-from starfold.operators.joins import small_side
+from starfold.operators.joins import small_side, split_join
 from starfold.session import checkpoint_dir
 
 WORDS64 = 16  # the bits of a set are this many 64-bit numbers
@@ -197,7 +197,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, key: str
     copies = (found.where(F.col("n") > 0).groupBy("class").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("copies"))
               .join(linked_classes, "class", "left").where((F.col("copies") > 1) | F.col("component").isNotNull())
               .select("class", F.coalesce("component", "first").alias("component")))
-    return (found.drop("low").join(copies, "class", "left")
+    return (split_join(found.drop("low"), copies, "class", "left")  # a text may have any number of copies
             .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.coalesce("component", "doc")).otherwise(F.col("doc")).alias("component_id")))
 
