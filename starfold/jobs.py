@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.operators.cleaning import clean_staff_history
-from starfold.plans import analytics, answers, baskets, conforming, estimates, marts, models, pipeline, quality, recommendations, reports
+from starfold.plans import analytics, answers, baskets, conforming, estimates, marts, models, pipeline, quality, recommendations, repairs, reports, snapshots
 from starfold.plans.sales import money
 from starfold.plans.star import star_from_feeds
 from starfold.plans.warehouse import Warehouse
@@ -558,3 +558,19 @@ def product_recommendations(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Ten available products for each customer that they have not bought yet, best first."""
     s = star_from_feeds(spark, feeds_dir)
     return recommendations.recommend(s.orders, s.products)
+
+
+def customer_year_snapshots(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """What was known of each customer at every year's end, beside the next year's purchases."""
+    return snapshots.customer_year_snapshots(star_from_feeds(spark, feeds_dir))
+
+
+def recover_order_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Order lines the fact load drops, repaired where only one value is possible. Recovered lines go to a table like the
+    fact, the others to quarantine."""
+    s = star_from_feeds(spark, feeds_dir)
+    tables = Warehouse(spark, pipeline.warehouse_root(spark))
+    lines = tables.write("repaired_order_lines", repairs.repaired_lines(read_feed(spark, feeds_dir, "orders_table"), s.stores, s.products))
+    tables.write("recovered_order_lines", lines.where("recovered").drop("level_0", "recovered"))
+    tables.write("unrecovered_order_lines", lines.where("NOT recovered").drop("recovered"))
+    return lines
