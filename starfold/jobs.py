@@ -13,8 +13,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfold.operators.cleaning import clean_staff_history
-from starfold.plans import analytics, answers, baskets, conforming, estimates, marts, models, pipeline, quality, recommendations, repairs, reports, snapshots
+from starfold.operators.cleaning import clean_staff_history, parse_store_bodies
+from starfold.plans import analytics, answers, baskets, conforming, estimates, marts, models, pipeline, profiles, quality, recommendations, repairs, reports, snapshots
 from starfold.plans.sales import money
 from starfold.plans.star import star_from_feeds
 from starfold.plans.warehouse import Warehouse
@@ -574,3 +574,11 @@ def recover_order_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
     tables.write("recovered_order_lines", lines.where("recovered").drop("level_0", "recovered"))
     tables.write("unrecovered_order_lines", lines.where("NOT recovered").drop("recovered"))
     return lines
+
+
+def profile_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every text column of the raw feeds: missing and distinct values, the longest and the most frequent one. Stores are
+    profiled by the fields of all successful responses."""
+    feeds = {name: read_feed(spark, feeds_dir, name) for name in RAW_SCHEMAS}
+    feeds["store_responses"] = parse_store_bodies(feeds["store_responses"].where("status = 200")).drop("index")
+    return profiles.profile_text(feeds | {"store_staff_history": read_table(spark, feeds_dir, "store_staff_history")})
