@@ -14,7 +14,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.operators.cleaning import clean_staff_history, parse_store_bodies
-from starfold.plans import analytics, answers, baskets, conforming, estimates, marts, models, pipeline, profiles, quality, recommendations, repairs, reports, snapshots
+from starfold.plans import (
+    analytics, answers, baskets, conforming, estimates, marts, models, pipeline, profiles, quality, recommendations, repairs,
+    reports, snapshots, towns,
+)
 from starfold.plans.sales import money
 from starfold.plans.star import star_from_feeds
 from starfold.plans.warehouse import Warehouse
@@ -582,3 +585,8 @@ def profile_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
     feeds = {name: read_feed(spark, feeds_dir, name) for name in RAW_SCHEMAS}
     feeds["store_responses"] = parse_store_bodies(feeds["store_responses"].where("status = 200")).drop("index")
     return profiles.profile_text(feeds | {"store_staff_history": read_table(spark, feeds_dir, "store_staff_history")})
+
+
+def customer_demand_by_town(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers, their purchases and the stores of every town, to choose where to open the next one."""
+    return towns.customer_demand_by_town(star_from_feeds(spark, feeds_dir))
