@@ -3,7 +3,8 @@
 Purchases are implicit feedback: that a customer bought a product says they like it, and how often says how sure
 that is. Spark's alternating least squares factors the customer-product matrix, so customers with similar purchases get
 similar factors. Each customer's factors are then scored against the catalogue where the customer's row lies; what
-they already own is left out there, so no table of all customer-product pairs is ever made.
+they already own is left out there, so no table of all customer-product pairs is ever made. Products with long factors come
+first, and a customer's search ends when no later product can score as high as what is found.
 
 How many tastes there are to tell apart depends on the trade: with too many factors, chance purchases pass for taste, and
 with a single one everybody is offered the most popular products. So one purchase in five is held back, each of some
@@ -45,36 +46,78 @@ def numbered(rows: DataFrame, column: str, out: str) -> DataFrame:
     return placed.select(column, (F.col("position") - 1).cast("int").alias(out)).checkpoint()
 
 
+def best_of(k: int, ids: np.ndarray, factors: np.ndarray, batch: pd.DataFrame) -> pd.DataFrame:
+    """``customer``, ``item`` and ``score`` of the ``k`` best of ``ids`` outside ``owned`` for each customer of ``batch``.
+
+    ``factors`` lie in falling order of their length. No score exceeds the product of both lengths, so a customer is
+    done once their ``k``-th best exceeds it for the next item. The rest of the catalogue can't change the result."""
+    n, people = len(batch), np.stack(batch["features"].to_numpy()).astype(np.float32)
+    reach, lengths = np.linalg.norm(people, axis=1) * 1.0001, np.linalg.norm(factors, axis=1)  # more than rounding can add
+    by_id = np.argsort(ids)
+    who, what = np.repeat(np.arange(n), batch["owned"].map(len)), np.concatenate(batch["owned"].to_numpy()).astype(ids.dtype)
+    at = by_id[np.minimum(np.searchsorted(ids, what, sorter=by_id), len(ids) - 1)]
+    there = np.flatnonzero(ids[at] == what)
+    there = there[np.argsort(at[there], kind="stable")]
+    who, at = who[there], at[there]
+    best, items = np.full((n, k), -np.inf, np.float32), np.zeros((n, k), ids.dtype)
+    left, start, width = np.arange(n), 0, 256
+    while len(left) and start < len(ids):
+        stop = min(len(ids), start + max(1, min(width, CELLS // len(left))))
+        scores = people[left] @ factors[start:stop].T
+        row = np.full(n, -1)
+        row[left] = np.arange(len(left))
+        some = slice(*np.searchsorted(at, [start, stop]))
+        known = row[who[some]] >= 0
+        scores[row[who[some]][known], at[some][known] - start] = -np.inf
+        good = (scores >= best[left, -1:]) & (scores > -np.inf)
+        many = np.flatnonzero(good.sum(axis=1) > k)
+        good[many] &= scores[many] >= np.partition(scores[many], -k, axis=1)[:, -k:].min(axis=1, keepdims=True)
+        r, c = np.nonzero(good)
+        changed = np.unique(left[r])
+        whose = np.concatenate([np.repeat(changed, k), left[r]])
+        value = np.concatenate([best[changed].ravel(), scores[r, c]])
+        item = np.concatenate([items[changed].ravel(), ids[start + c]])
+        order = np.lexsort((item, -value, whose))
+        first = np.searchsorted(whose[order], changed)
+        top = order[first[:, None] + np.arange(k)]
+        best[changed], items[changed] = value[top], item[top]
+        if stop < len(ids):
+            left = left[~(best[left, -1] > reach[left] * lengths[stop])]
+        start, width = stop, 2 * width
+    r, c = np.nonzero(best > -np.inf)
+    return pd.DataFrame({"customer": batch["customer"].to_numpy()[r], "item": items[r, c], "score": best[r, c].astype(float)})
+
+
 def best_unowned(customers: DataFrame, items: DataFrame, k: int, block: int = 200_000) -> DataFrame:
     """``customer``, ``item`` and ``score`` of each customer's ``k`` best items outside their ``owned``; ties go to the
-    smaller item. Both sides have ``features``. Tasks get up to about ``block`` items at a time; a larger catalogue
-    takes several passes, whose best are ranked together."""
-    passes, found = 1 + items.count() // block, None
+    smaller item. Both sides have ``features``. Tasks get up to ``block`` items at a time, those with the longest
+    features first. A larger catalogue takes several passes over the customers that its next items can still reach; their
+    best are ranked together."""
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    items = items.select("item", "features", length.alias("length"), F.lit(1).alias("_one"))
+    passes = -(-items.count() // block)
+    if passes > 1:
+        items = running_totals(items, [F.col("length").desc(), F.col("item").asc()], "_one").checkpoint()
+    found = customers.sparkSession.createDataFrame([], "customer int, item int, score double") if not passes else None
     for turn in range(passes):
-        part = items.where(F.pmod("item", F.lit(passes)) == turn).toPandas().sort_values("item")
-        if part.empty:
-            continue
+        part = items.where(F.col("position").between(turn * block + 1, (turn + 1) * block)) if passes > 1 else items
+        part = part.select("item", "features").toPandas()
         ids, factors = part["item"].to_numpy(), np.stack(part["features"].to_numpy()).astype(np.float32)
+        order = np.lexsort((ids, -np.linalg.norm(factors, axis=1)))
+        ids, factors = ids[order], factors[order]
+        if turn:  # customers whose k-th best so far is out of reach for all that follows are done
+            kth = F.try_element_at(F.sort_array(F.collect_list("score"), asc=False), F.lit(k))
+            reached = found.groupBy("customer").agg(kth.alias("kth"))
+            longest = float(np.linalg.norm(factors[0])) * 1.0001
+            customers = (customers.join(reached, "customer", "left")
+                         .where(F.col("kth").isNull() | (F.col("kth") <= length * longest)).drop("kth").checkpoint())
 
         def score(batches: Iterator[pd.DataFrame], ids=ids, factors=factors) -> Iterator[pd.DataFrame]:
-            step = max(1, CELLS // len(ids))
-            for batch in batches:
-                for start in range(0, len(batch), step):
-                    some = batch.iloc[start:start + step]
-                    scores = np.stack(some["features"].to_numpy()).astype(np.float32) @ factors.T
-                    out = []
-                    for customer, owned, row in zip(some["customer"], some["owned"], scores):
-                        row[np.isin(ids, owned)] = -np.inf
-                        least = np.partition(row, -k)[-k] if k < len(row) else -np.inf
-                        at = np.flatnonzero((row >= least) & (row > -np.inf))
-                        at = at[np.argsort(-row[at], kind="stable")[:k]]
-                        out += zip([customer] * len(at), ids[at], row[at])
-                    yield pd.DataFrame(out, columns=["customer", "item", "score"])
+            return (best_of(k, ids, factors, batch) for batch in batches if len(batch))
 
         best = customers.mapInPandas(score, "customer int, item int, score double")
+        best = best.checkpoint() if passes > 1 else best
         found = best if found is None else found.unionByName(best)
-    if found is None:
-        return customers.sparkSession.createDataFrame([], "customer int, item int, score double")
     return found
 
 

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from starfold.plans.recommendations import TRIED, best_settings, best_unowned, recommend
+from starfold.plans.recommendations import TRIED, best_of, best_settings, best_unowned, recommend
 
 ORDERS = "user_uuid string, product_code string"
 PRODUCTS = "product_code string, still_available boolean"
@@ -27,6 +28,28 @@ def test_best_unowned_equals_scoring_every_pair(spark):
         assert {i: sorted(g, key=lambda b: (-b[1], b[0]))[:6] for i, g in got.items()} == want
 
 
+def test_search_ends_when_no_later_product_can_score_as_high():
+    """Products sell like a long tail: with a hundred times as many, a customer is still scored against the popular ones."""
+    rng = np.random.default_rng(4)
+    ids = np.arange(100_000)
+    factors = (rng.random((len(ids), 4)) / (1 + ids[:, None])).astype(np.float32)
+    order = np.argsort(-np.linalg.norm(factors, axis=1), kind="stable")
+    people = pd.DataFrame({"customer": range(50), "features": list(rng.random((50, 4))), "owned": [list(range(i)) for i in range(50)]})
+    seen = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, key):
+            seen.append(key)
+            return super().__getitem__(key)
+
+    got = best_of(5, ids[order], factors[order].view(Watched), people)
+    assert max(key.stop for key in seen if isinstance(key, slice)) < 5_000
+    for customer, rows in got.groupby("customer"):
+        scores = factors @ people["features"][customer].astype(np.float32)
+        scores[:customer] = -np.inf
+        assert rows["item"].tolist() == np.argsort(-scores, kind="stable")[:5].tolist()
+
+
 def test_suggests_what_others_of_the_same_taste_buy(spark):
     rng = random.Random(1)
     tastes = [[f"{t}-{i:02d}" for i in range(12)] for t in "abcde"]
