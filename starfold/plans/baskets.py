@@ -17,15 +17,30 @@ def basket_pairs(bought: DataFrame) -> DataFrame:
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers")))
 
 
+def in_reach(bought: DataFrame, k: int, head: int = 200) -> DataFrame:
+    """The rows of ``bought`` whose product can be in one of the ``k`` pairs with the most customers, ties included.
+
+    A pair has no more customers than either product. The ``k``-th best pair among the ``head`` most bought products
+    has at most as many customers as the ``k``-th best of all, so a product with fewer is in none of these."""
+    products = bought.groupBy("product_code").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    most = products.orderBy(F.desc("n"), "product_code").limit(head).select("product_code")
+    pairs = basket_pairs(bought.join(F.broadcast(most), "product_code", "left_semi"))
+    top = [r.customers for r in pairs.orderBy(F.desc("customers")).limit(k).select("customers").collect()]
+    if len(top) < k:
+        return bought
+    return bought.join(small_side(products.where(F.col("n") >= top[-1]).select("product_code")), "product_code", "left_semi")
+
+
 def copurchase_pairs(orders: DataFrame, k: int = 20, basket: int = 500) -> DataFrame:
     """The ``k`` product pairs with the most customers in common, two at least; ties by product codes.
 
-    Pairs are formed within baskets of up to ``basket`` products only. A larger basket adds at most one customer to
+    Products with too few customers for any of these pairs are left out first. Pairs are formed within baskets of up to
+    ``basket`` products only. A larger basket adds at most one customer to
     any pair. So once fewer such baskets exist than the k-th best pair has customers without them, a pair in none of
     the small baskets can't be among the best, and large baskets are only asked about pairs that still can. Until
     then the limit rises, which leaves fewer large ones. The result is exact."""
     checkpoint_dir(orders.sparkSession)
-    bought = orders.select("user_uuid", "product_code").distinct().checkpoint()
+    bought = in_reach(orders.select("user_uuid", "product_code").distinct().checkpoint(), k)
     sizes = bought.groupBy("user_uuid").agg(F.count(F.lit(1)).alias("n"))
     best = [F.desc("customers"), "product_a", "product_b"]
     while True:

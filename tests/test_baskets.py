@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from starfold.plans.baskets import copurchase_pairs
+from starfold.plans.baskets import copurchase_pairs, in_reach
 
 
 @pytest.mark.parametrize("large,basket", [(0, 10), (2, 10), (9, 10), (3, 2)])
@@ -20,3 +20,11 @@ def test_pairs_are_exact_whatever_the_baskets(spark, large, basket):
     orders = spark.createDataFrame(rows, "user_uuid string, product_code string")
     assert [tuple(r) for r in copurchase_pairs(orders, basket=basket).collect()] == want
     assert copurchase_pairs(orders.limit(0)).count() == 0
+
+
+def test_products_with_too_few_customers_make_no_pairs(spark):
+    rows = [(f"u{i}", p) for i in range(30) for p in ("a", "b", "c", *[f"rare-{i}-{j}" for j in range(20)])]
+    bought = spark.createDataFrame(rows, "user_uuid string, product_code string")
+    kept = in_reach(bought, 3)
+    assert {r.product_code for r in kept.collect()} == {"a", "b", "c"}
+    assert in_reach(bought.where("product_code = 'a'"), 3).count() == 30  # no pairs to compare with: all stay
