@@ -24,6 +24,11 @@ def test_mart_matches_sql(spark, data_root, folder, job, sql):
     assert_same_rows(spark_rows(job(spark, path)), want, tol=1e-6)
 
 
+def test_cube_does_not_shuffle_customers_once_for_every_subset(spark, data_root):
+    plan = jobs.sales_cube(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan  # subsets are formed where a customer's groups lie
+
+
 def test_mart_takes_only_values_that_all_rows_of_a_key_share(spark):
     rows = spark.createDataFrame([("a", 1, "x"), ("a", 1, None), ("b", None, "y"), ("b", None, "y"), ("c", 3, "z")], "k string, n int, t string")
     assert sorted(map(tuple, marts.agreed(rows, "k", ["n", "t"]).collect())) == [("a", 1, None), ("b", None, "y"), ("c", 3, "z")]
