@@ -52,3 +52,7 @@ def test_only_a_single_candidate_repairs_a_line(spark):
         (7, "d-7", "u-1", "c1", None, "p-1", 1, False),
         (8, None, None, None, None, None, None, False), (8, None, None, None, None, None, None, False)]
     assert repaired_lines(orders.limit(0), stores, products).count() == 0
+
+
+def test_customers_are_scored_without_reading_the_lines_again(spark, data_root):
+    assert jobs.customer_rfm_scores(spark, f"{data_root}/sf0.01").inputFiles() == []
