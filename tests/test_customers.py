@@ -56,3 +56,7 @@ def test_only_a_single_candidate_repairs_a_line(spark):
 
 def test_customers_are_scored_without_reading_the_lines_again(spark, data_root):
     assert jobs.customer_rfm_scores(spark, f"{data_root}/sf0.01").inputFiles() == []
+
+
+def test_segments_are_formed_without_reading_the_lines_again(spark, data_root):
+    assert jobs.customer_segments(spark, f"{data_root}/sf0.01").inputFiles() == []
