@@ -34,9 +34,9 @@ def with_reasons(rows: DataFrame, faults: list[Column]) -> DataFrame:
 def split_dimension(table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of a dimension that stay, and those that leave, with ``reasons``.
 
-    Of rows with one key the least stays, found by a partial aggregate. Only keys that do repeat are looked up again."""
+    Rows are cleaned and judged once. Of rows with one key the least stays, found by a partial aggregate. Only keys that do repeat are looked up again."""
     key = PRIMARY_KEYS[table]
-    marked = with_reasons(rows, [*value_faults(table), F.when(F.col(key).isNull(), F.lit(f"primary_key:{key}"))])
+    marked = with_reasons(rows, [*value_faults(table), F.when(F.col(key).isNull(), F.lit(f"primary_key:{key}"))]).checkpoint()
     sound = marked.where(F.size("reasons") == 0).drop("reasons")
     row = F.struct(*[F.col(f.name) for f in STAR_SCHEMAS[table].fields])
     least = sound.groupBy(key).agg(F.min(row).alias("row"), F.count(F.lit(1)).alias("n"))
@@ -49,10 +49,10 @@ def split_dimension(table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def mark_lines(raw_orders: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """Fact lines with the ``reasons`` for which they leave, given the dimension rows that stay.
 
-    The fact is never shuffled whole: its distinct keys are, and those without a dimension row, a few as a rule,
+    Lines are cleaned and judged by their values once. The fact is never shuffled whole: its distinct keys are, and those without a dimension row, a few as a rule,
     come back to the lines."""
     lines = with_reasons(cleaning.clean_orders_checked(raw_orders), [
-        *value_faults("orders_table"), F.when(~F.col("quantity_fits"), F.lit("type:product_quantity"))]).drop("quantity_fits")
+        *value_faults("orders_table"), F.when(~F.col("quantity_fits"), F.lit("type:product_quantity"))]).drop("quantity_fits").checkpoint()
     missing = integrity.foreign_key_violations(lines, integrity.key_counts(dimensions)).select("column_name", "value").checkpoint()
     for column, _ in FOREIGN_KEYS:
         lost = small_side(missing.where(F.col("column_name") == column).select(F.col("value").alias("_lost")))

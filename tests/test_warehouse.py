@@ -99,3 +99,9 @@ def test_deliveries_in_any_cut_and_order_give_the_full_load(spark, data_root, tm
         got = star.table(name)
         assert got.exceptAll(rows).count() == rows.exceptAll(got).count() == 0, name
     assert {r.table_name: r["rows"] for r in star.summary().collect()} == {n: t.count() for n, t in star.star().tables().items()}
+
+
+def test_dimension_rows_are_cleaned_once_for_both_parts(spark, data_root):
+    rows = star_from_feeds(spark, f"{data_root}/sf0.001").date_times
+    assert rows.inputFiles()
+    assert [part.inputFiles() for part in conforming.split_dimension("dim_date_times", rows)] == [[], []]
