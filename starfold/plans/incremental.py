@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starfold.operators import cleaning
-from starfold.operators.joins import small_side
+from starfold.operators.joins import has_at_most
 from starfold.plans.pipeline import CLEANERS
 from starfold.plans.star import Star
 from starfold.schemas import PRIMARY_KEYS, RAW_SCHEMAS, STAR_SCHEMAS, STAR_SOURCES
-from starfold.session import checkpoint_dir
+from starfold.session import broadcast_row_limit, checkpoint_dir
 
 LEDGER = "delivery string, load string, position bigint"
 RESPONSES = "latest_responses"
@@ -89,12 +89,13 @@ class IncrementalStar:
         return True
 
     def _new_rows(self, name: str, rows: DataFrame) -> DataFrame:
-        """The distinct ``rows`` that table ``name`` lacks; NULL equals NULL."""
+        """Those of ``rows``, which must be distinct, that table ``name`` lacks; NULL equals NULL."""
         held = self.table(name)
         rows = rows.checkpoint()
-        side = small_side(rows.toDF(*[f"_{c}" for c in rows.columns]))
         same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns])
-        return rows.subtract(held.join(side, same, "left_semi"))
+        if has_at_most(rows, broadcast_row_limit(self.spark)):
+            held = held.join(F.broadcast(rows.toDF(*[f"_{c}" for c in rows.columns])), same, "left_semi")
+        return rows.join(held.toDF(*[f"_{c}" for c in held.columns]), same, "left_anti")
 
     def summary(self) -> DataFrame:
         """Rows and distinct keys of each star table."""

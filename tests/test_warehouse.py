@@ -10,6 +10,7 @@ from starfold.plans.incremental import IncrementalStar
 from starfold.plans.star import star_from_feeds
 from starfold.plans.warehouse import Warehouse
 from starfold.schemas import RAW_SCHEMAS
+from starfold.session import BROADCAST_ROWS_CONF
 from starfold.sources.feeds import read_feed
 from tests.compare import assert_same_rows, spark_rows
 
@@ -105,3 +106,20 @@ def test_dimension_rows_are_cleaned_once_for_both_parts(spark, data_root):
     rows = star_from_feeds(spark, f"{data_root}/sf0.001").date_times
     assert rows.inputFiles()
     assert [part.inputFiles() for part in conforming.split_dimension("dim_date_times", rows)] == [[], []]
+
+
+def test_a_large_delivery_is_joined_to_the_table_once(spark, tmp_path, monkeypatch):
+    star = IncrementalStar(spark, str(tmp_path))
+    held = spark.createDataFrame([("a", None), ("b", "x")], "k string, t string")
+    monkeypatch.setattr(star, "table", lambda name: held)
+    rows = spark.createDataFrame([("a", None), ("b", None), ("b", "x"), (None, "y")], "k string, t string")
+    joins = []
+    for limit in ("0", "100"):
+        spark.conf.set(BROADCAST_ROWS_CONF, limit)
+        try:
+            new = star._new_rows("t", rows)
+        finally:
+            spark.conf.unset(BROADCAST_ROWS_CONF)
+        assert {tuple(r) for r in new.collect()} == {("b", None), (None, "y")}
+        joins.append(new._jdf.queryExecution().optimizedPlan().toString().count("Join Left"))
+    assert joins == [1, 2]  # a small one first picks its rows out of the table
