@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from starfold.functions import rules as R
 from starfold.operators import cleaning
 from starfold.plans.star import Star
-from starfold.schemas import RAW_SCHEMAS
+from starfold.schemas import RAW_SCHEMAS, STAR_SCHEMAS
 from starfold.sources.feeds import feed_path, is_folder
-from starfold.streaming.tables import KeyedTable
+from starfold.streaming.tables import KeyedTable, append_once
 
 
 def feed_stream(spark: SparkSession, folder: str, feed: str, file_glob: str | None = None,
@@ -54,13 +54,29 @@ def timed_sales(lines: DataFrame, records: DataFrame, table: str, checkpoint: st
     """Append every pair of an order line and a sale time of the same sale to ``table``, whichever comes first.
 
     A line may wait for its sale time for any time, and a second, different sale time pairs with lines long gone by, so
-    both streams stay in the join's state, on disk and in the checkpoint. Repeated sale times count once."""
-    times = cleaning.clean_sale_times(records).select(
-        "date_uuid", R.sale_instant("year", "month", "day", "timestamp").alias("sold_at"), "time_period")
-    pairs = cleaning.clean_orders(lines).join(times, "date_uuid").select(
-        "date_uuid", "sold_at", "time_period", "user_uuid", "card_number", "store_code", "product_code", "product_quantity")
-    writer = (pairs.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
+    all cleaned rows of both streams are kept, as files in ``arrived`` of the checkpoint folder. A batch is joined with
+    the kept rows of its sales. That reads the kept rows once a batch, so few large batches cost less than many small
+    ones. Repeated sale times count once."""
+    spark, arrived = lines.sparkSession, f"{checkpoint.rstrip('/')}/arrived"
+    rows = cleaning.clean_orders(lines).withColumn("is_line", F.lit(True)).unionByName(
+        cleaning.clean_sale_time_records(records).withColumn("is_line", F.lit(False)), allowMissingColumns=True)
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        # Read before this batch is written, so that a checkpoint without kept rows fails instead of losing pairs.
+        earlier = spark.read.parquet(arrived).where(F.col("batch") < batch_id) if batch_id else None
+        own = f"{arrived}/batch={batch_id}"
+        batch.write.mode("overwrite").option("compression", "zstd").parquet(own)
+        known = spark.read.schema(batch.schema).parquet(own).withColumn("batch", F.lit(batch_id))
+        if earlier is not None:
+            known = earlier.join(known.select("date_uuid").distinct(), "date_uuid", "left_semi").unionByName(known)
+        times = (known.where("NOT is_line").groupBy(*STAR_SCHEMAS["dim_date_times"].names).agg(F.min("batch").alias("since"))
+                 .select("date_uuid", R.sale_instant("year", "month", "day", "timestamp").alias("sold_at"), "time_period", "since"))
+        sold = known.where("is_line").select(*STAR_SCHEMAS["orders_table"].names, "batch").join(times, "date_uuid")
+        append_once(sold.where(F.greatest("batch", "since") == batch_id).select(
+            "date_uuid", "sold_at", "time_period", "user_uuid", "card_number", "store_code", "product_code", "product_quantity"),
+            table, batch_id)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(pair)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

@@ -1,6 +1,6 @@
-"""A keyed table updated by streaming micro-batches.
+"""Tables written by streaming micro-batches: a keyed one that they update, and one that they append to.
 
-Each batch writes a complete new version ``v=<batch id>`` (the previous version with the batch's keys
+In the keyed table, each batch writes a complete new version ``v=<batch id>`` (the previous version with the batch's keys
 replaced by the batch's rows), then appends its id to the ``commits`` log. Readers take the newest
 committed version. A replayed batch id reads the version committed before it and rewrites its own
 version identically, so a restart neither loses nor doubles rows.
@@ -52,3 +52,20 @@ class KeyedTable:
         merged.write.mode("overwrite").parquet(self._version_path(batch_id))
         if self._committed(spark) != batch_id:
             spark.createDataFrame([(batch_id,)], "version bigint").write.mode("append").parquet(f"{self.root}/commits")
+
+
+def append_once(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Append the rows of a batch to the Parquet folder ``table``; a batch that runs again adds nothing twice.
+
+    The batch is first written whole to a folder of its own that readers of the table skip, then its files are moved. A
+    batch that was interrupted while they moved goes on with the files that are left."""
+    spark = rows.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    own = f"{table.rstrip('/')}/_batches/{batch_id:012d}"
+    files = path(own).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path(own, "_SUCCESS")):
+        rows.write.mode("overwrite").parquet(own)
+    for file in files.listStatus(path(own)):
+        name = file.getPath().getName()
+        if name.startswith("part-") and not files.exists(path(table, name)) and not files.rename(file.getPath(), path(table, name)):
+            raise OSError(f"could not move {name} of batch {batch_id} to {table}")

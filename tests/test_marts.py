@@ -10,6 +10,7 @@ from starfold.plans.star import Star
 from starfold.schemas import RAW_SCHEMAS, STAR_SCHEMAS
 from starfold.sources.feeds import read_feed
 from starfold.streaming import jobs as streams
+from starfold.streaming.tables import append_once
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [(jobs.build_sales_mart, Q.SALES_MART_SQL), (jobs.sales_cube, Q.SALES_CUBE_SQL), (jobs.card_impossible_travel, Q.IMPOSSIBLE_TRAVEL_SQL)]
@@ -74,3 +75,24 @@ def test_timed_sales_do_not_depend_on_batches_or_restarts(spark, data_root, tmp_
         assert_same_rows(spark_rows(got), want)
     waiting = jobs.Warehouse(spark, jobs.pipeline.warehouse_root(spark)).read("lines_awaiting_sale_time")
     assert waiting.count() == fact.join(times, "date_uuid", "left_anti").count() > 0
+
+
+def test_timed_sales_hold_no_rows_in_memory(spark, data_root, tmp_path):
+    feeds = [streams.feed_stream(spark, f"{data_root}/sf0.001", f) for f in ("orders_table", "date_details")]
+    query = streams.timed_sales(*feeds, f"{tmp_path}/pairs", f"{tmp_path}/state")
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] > 0 and query.lastProgress["stateOperators"] == []
+
+
+def test_a_batch_that_runs_again_is_appended_once(spark, tmp_path):
+    table, rows = f"{tmp_path}/table", spark.range(10, numPartitions=3)
+    append_once(rows, table, 0)
+    append_once(rows, table, 1)
+    moved = next((tmp_path / "table").glob("part-*.parquet"))
+    ids = [r.id for r in spark.read.parquet(str(moved)).collect()]
+    batch = next(d for d in (tmp_path / "table/_batches").iterdir() if d.name.endswith("0"))
+    moved.rename(batch / moved.name)  # as if the batch had been interrupted before its last file moved
+    assert ids and spark.read.parquet(table).count() == 20 - len(ids)
+    for _ in range(2):
+        append_once(rows, table, 0)
+        assert sorted(r.id for r in spark.read.parquet(table).collect()) == sorted([*range(10)] * 2)
